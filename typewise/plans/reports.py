@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -40,6 +41,17 @@ class ReportOutputs:
         ]
 
 
+def run_concurrently(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions from separate threads; results in task order.
+
+    Spark schedules the jobs side by side, so small outputs do not wait for
+    each other and the cluster stays busy while one job finishes its tail.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [future.result() for future in futures]
+
+
 def build_reports(
     lessons: DataFrame,
     keys: DataFrame,
@@ -51,28 +63,34 @@ def build_reports(
 ) -> ReportOutputs:
     """Build the daily report, key report and weak-key list; write all five outputs.
 
-    Each report is computed once: both are persisted while the tables and CSV
-    files are written and the weak keys are derived from the persisted key
-    report. Every output replaces its earlier version; the weak-key CSV is
-    only written when the list has rows.
+    Each report is computed once: both are persisted (computed side by side),
+    the weak keys are derived from the persisted key report, and the five
+    outputs are then written side by side from the cached rows. Every output
+    replaces its earlier version; the weak-key CSV is only written when the
+    list has rows.
     """
     by = list(by)
     out_root = out_root.rstrip("/")
     daily = daily_report(lessons, keys, by).persist(StorageLevel.MEMORY_AND_DISK)
     report = key_report(keys, by).persist(StorageLevel.MEMORY_AND_DISK)
+    weak = weak_keys(report, by, min_attempts, top_n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.write_daily_table(daily, f"{out_root}/{DAILY_TABLE}", by)
-        sinks.write_key_table(report, f"{out_root}/{KEY_TABLE}", by)
-        sinks.export_csv(daily, f"{out_root}/{DAILY_CSV}", single_file_csv)
-        sinks.export_csv(report, f"{out_root}/{KEY_CSV}", single_file_csv)
-        weak = weak_keys(report, by, min_attempts, top_n).persist(StorageLevel.MEMORY_AND_DISK)
-        written = sinks.export_weak_keys_csv(weak, f"{out_root}/{WEAK_KEYS_CSV}", single_file_csv)
-        outputs = ReportOutputs(out_root, daily.count(), report.count(), weak.count(), written is not None)
-        weak.unpersist()
+        daily_rows, key_rows = run_concurrently([daily.count, report.count])
+        weak_rows = weak.count()
+        written = run_concurrently(
+            [
+                lambda: sinks.write_daily_table(daily, f"{out_root}/{DAILY_TABLE}", by),
+                lambda: sinks.write_key_table(report, f"{out_root}/{KEY_TABLE}", by),
+                lambda: sinks.export_csv(daily, f"{out_root}/{DAILY_CSV}", single_file_csv),
+                lambda: sinks.export_csv(report, f"{out_root}/{KEY_CSV}", single_file_csv),
+                lambda: sinks.export_weak_keys_csv(weak, f"{out_root}/{WEAK_KEYS_CSV}", single_file_csv),
+            ]
+        )
     finally:
+        weak.unpersist()
         daily.unpersist()
         report.unpersist()
-    return outputs
+    return ReportOutputs(out_root, daily_rows, key_rows, weak_rows, written[-1] is not None)
 
 
 def read_daily_csv(spark: SparkSession, out_root: str, by: Sequence[str] = TYPIST) -> DataFrame:
