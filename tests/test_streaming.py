@@ -85,12 +85,12 @@ def _rows(df):
 def test_import_stream_with_restart_equals_importing_files_one_by_one(spark, scratch):
     from tests.builders import export_rows
 
-    # Reference: each file imported on its own, in order.
-    reference = _store(spark, f"{scratch}/ref")
+    # Expected: each file imported on its own, in order.
+    one_by_one = _store(spark, f"{scratch}/ref")
     for user, export_id, day, stamps in FILES:
         at = datetime.datetime(2025, 4, day)
         rows = [(export_id, user, at, ts, None, None, 10, None, 1, 200.0, [("97", 3, 1, 120)]) for ts in stamps]
-        incremental_import(reference, export_rows(spark, rows))
+        incremental_import(one_by_one, export_rows(spark, rows))
 
     streamed = _store(spark, f"{scratch}/stream")
     src, checkpoint = f"{scratch}/exports", f"{scratch}/checkpoint"
@@ -102,5 +102,5 @@ def test_import_stream_with_restart_equals_importing_files_one_by_one(spark, scr
     start_import_stream(spark, src, streamed, checkpoint, max_files_per_trigger=2)
     # A third run finds nothing new and appends nothing.
     start_import_stream(spark, src, streamed, checkpoint, max_files_per_trigger=2)
-    assert _rows(streamed.appended_lessons()) == _rows(reference.appended_lessons())
-    assert streamed.appended_keys().count() == reference.appended_keys().count()
+    assert _rows(streamed.appended_lessons()) == _rows(one_by_one.appended_lessons())
+    assert streamed.appended_keys().count() == one_by_one.appended_keys().count()
