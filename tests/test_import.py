@@ -120,3 +120,36 @@ def test_refresh_rebuilds_after_import(spark, scratch):
     assert result.reports.counts()[0] == ("daily_table", 1)
     assert result.reports.counts()[2] == ("key_table", 1)
     assert result.reports.weak_written
+
+
+def test_changed_typists_refresh_equals_full_rebuild_and_keeps_others(spark, scratch):
+    from tests.builders import key_rows
+    from tests.compare import mismatches
+    from typewise.operators.keys import key_report
+    from typewise.plans.imports import build_key_reports, read_key_reports, refresh_changed_typists
+
+    base_l, base_k = f"{scratch}/base_l", f"{scratch}/base_k"
+    lesson_rows(spark, [
+        (1, 1, "2025-03-10T00:00:00.000Z", "us", "words", 10, 1000, 1, 200.0),
+        (2, 2, "2025-03-10T00:00:00.000Z", "us", "words", 10, 1000, 1, 200.0),
+    ]).write.parquet(base_l)
+    key_rows(spark, [
+        (1, 1, "2025-03-10T00:00:00.000Z", 97, "a", 300, 3, 150),
+        (2, 1, "2025-03-10T00:00:00.000Z", 98, "b", 10, 0, None),
+        (3, 2, "2025-03-10T00:00:00.000Z", 97, "a", 50, 5, 90),
+    ]).write.parquet(base_k)
+    store = RawStore(spark, f"{scratch}/store", [base_l], [base_k])
+    state, reports = f"{scratch}/state", f"{scratch}/reports"
+    build_key_reports(store.keys(), state, reports)
+    before = [tuple(r) for r in read_key_reports(spark, reports).where("user_id = 2").collect()]
+    exports = export_rows(spark, export(5, 1, T0, [
+        ("2025-03-11T00:00:00.000Z", [("97", 10, 2, 80), ("99", 1, 1, 0)]),
+        ("2025-03-12T00:00:00.000Z", [("98", 5, 1, 300)]),
+    ]))
+    _, written = refresh_changed_typists(store, exports, state, reports)
+    assert {r.user_id for r in spark.read.parquet(written).collect()} == {1}
+    current = [tuple(r) for r in read_key_reports(spark, reports).collect()]
+    full = [tuple(r) for r in key_report(store.keys(), sort=False).collect()]
+    assert not mismatches(current, full)
+    after = [tuple(r) for r in read_key_reports(spark, reports).where("user_id = 2").collect()]
+    assert after == before

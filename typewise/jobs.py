@@ -428,12 +428,16 @@ def refresh_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_changed_typists(spark: SparkSession, root: str) -> DataFrame:
-    """Key reports rebuilt only for the typists the import touched."""
+    """Key reports rebuilt only for the typists the import touched.
+
+    A full build of key state and reports comes first (standing in for the
+    previous refresh); the incremental refresh then rewrites touched typists only.
+    """
     data = _data(spark, root)
     store, run = _store(spark, root, "refresh_changed_typists")
-    parent = f"{run}/{P.KEY_REPORTS}"
-    P.write_key_reports(K.key_report(store.keys(), TYPIST, sort=False), parent)
-    _, written = P.refresh_changed_typists(store, data.exports(), parent)
+    state_parent, reports_parent = f"{run}/{P.KEY_STATE}", f"{run}/{P.KEY_REPORTS}"
+    P.build_key_reports(store.keys(), state_parent, reports_parent)
+    _, written = P.refresh_changed_typists(store, data.exports(), state_parent, reports_parent)
     if written is None:
         return spark.createDataFrame([], S.key_report_schema(TYPIST))
     return spark.read.schema(S.key_report_schema(TYPIST)).parquet(written)

@@ -63,17 +63,56 @@ def missed_entries(keys: DataFrame) -> DataFrame:
     return keys.where(F.col("missCount") > 0)
 
 
-def _total_aggregates() -> list[Column]:
-    return [
-        F.sum(keystrokes()).alias("attempts"),
-        F.sum("missCount").alias("errors"),
-        F.avg("timeToType_ms").alias("avg_latency"),
-        F.max("timeStamp").alias("last_timestamp"),
-    ]
+def key_state(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
+    """Mergeable per-key totals of the valid key rows.
+
+    Columns: *by, key, attempts, errors, latency_sum, latency_count,
+    last_timestamp, ttke. Two states of disjoint key rows merge exactly with
+    `merge_key_states`, so a stored state can absorb a new import batch
+    without rereading older rows.
+    """
+    missed = F.col("missCount") > 0
+    return (
+        valid_keys(keys)
+        .groupBy(*by, "key")
+        .agg(
+            F.sum(keystrokes()).alias("attempts"),
+            F.sum("missCount").alias("errors"),
+            F.sum("timeToType_ms").alias("latency_sum"),
+            F.count("timeToType_ms").alias("latency_count"),
+            F.max("timeStamp").alias("last_timestamp"),
+            F.min(F.when(missed, F.col("timeToType_ms"))).alias("ttke"),
+        )
+    )
 
 
-def _ttke_aggregate() -> Column:
-    return F.min(F.when(F.col("missCount") > 0, F.col("timeToType_ms"))).alias("ttke")
+def merge_key_states(states: Sequence[DataFrame], by: Sequence[str] = TYPIST) -> DataFrame:
+    """One state from several states of disjoint key rows (sums add, extremes combine)."""
+    union = states[0]
+    for state in states[1:]:
+        union = union.unionByName(state)
+    return union.groupBy(*by, "key").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("errors").alias("errors"),
+        F.sum("latency_sum").alias("latency_sum"),
+        F.sum("latency_count").alias("latency_count"),
+        F.max("last_timestamp").alias("last_timestamp"),
+        F.min("ttke").alias("ttke"),
+    )
+
+
+def summary_from_state(state: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
+    """Key totals and least latency on misses from a state; the mean latency is sum / count."""
+    count = F.col("latency_count")
+    return state.select(
+        *by,
+        "key",
+        "attempts",
+        "errors",
+        F.when(count > 0, F.col("latency_sum") / count).alias("avg_latency"),
+        "last_timestamp",
+        "ttke",
+    )
 
 
 def key_totals(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
@@ -82,7 +121,7 @@ def key_totals(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     attempts sums hits plus misses, so a row with a NULL hit count adds nothing
     to it while its misses still count in errors.
     """
-    return valid_keys(keys).groupBy(*by, "key").agg(*_total_aggregates())
+    return summary_from_state(key_state(keys, by), by).drop("ttke")
 
 
 def key_ttke(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
@@ -96,7 +135,7 @@ def key_ttke(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
 
 def key_summary(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """Key totals with the least latency on misses attached (NULL for keys never missed)."""
-    return valid_keys(keys).groupBy(*by, "key").agg(*_total_aggregates(), _ttke_aggregate())
+    return summary_from_state(key_state(keys, by), by)
 
 
 def impute_latency(totals: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
@@ -134,14 +173,10 @@ def score_keys(summary: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     )
 
 
-def key_report(keys: DataFrame, by: Sequence[str] = TYPIST, sort: bool = True) -> DataFrame:
-    """The key report: totals, mean latency, least latency on misses, miss rate, weak score.
-
-    Columns: *by, key, attempts, errors, avg_latency, last_timestamp, ttke,
-    miss_rate, weak_score; sorted by typist and key (code-point order) when `sort`.
-    """
+def report_from_state(state: DataFrame, by: Sequence[str] = TYPIST, sort: bool = True) -> DataFrame:
+    """The key report from a key state (see `key_report`)."""
     by = list(by)
-    summary = key_summary(keys, by)
+    summary = summary_from_state(state, by)
     if by:
         # Range partitioning on the typist serves the per-typist windows and the
         # final (typist, key) order with a single exchange of aggregated rows.
@@ -152,6 +187,15 @@ def key_report(keys: DataFrame, by: Sequence[str] = TYPIST, sort: bool = True) -
     return report.select(*by, *REPORT_COLUMNS)
 
 
+def key_report(keys: DataFrame, by: Sequence[str] = TYPIST, sort: bool = True) -> DataFrame:
+    """The key report: totals, mean latency, least latency on misses, miss rate, weak score.
+
+    Columns: *by, key, attempts, errors, avg_latency, last_timestamp, ttke,
+    miss_rate, weak_score; sorted by typist and key (code-point order) when `sort`.
+    """
+    return report_from_state(key_state(keys, by), by, sort)
+
+
 def practised_keys(report: DataFrame, min_attempts: int = MIN_ATTEMPTS) -> DataFrame:
     """Keys with at least `min_attempts` attempts; NULL attempts never qualify."""
     return report.where(F.col("attempts") >= min_attempts)

@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
+from typewise import schemas
 from typewise.operators.ingest import (
     flatten_keystats,
     flatten_lessons,
     newest_export_rows,
     rows_to_import,
 )
-from typewise.operators.keys import key_report
+from typewise.operators.keys import key_state, merge_key_states, report_from_state
 from typewise.plans.reports import ReportOutputs, build_reports
 from typewise.sources import folders
 from typewise.sources.backfill import import_keystats_csv, import_lessons_csv
@@ -90,56 +92,98 @@ def touched_typists(store: RawStore, batch: Batch | None) -> DataFrame:
 
 
 KEY_REPORTS = "key_reports"
+KEY_STATE = "key_state"
 VERSION = "version"
 
 
-def write_key_reports(report: DataFrame, parent: str) -> str:
-    """Write key report rows of some typists as a new version of the per-typist report table.
+def write_typist_version(rows: DataFrame, parent: str) -> str:
+    """Write rows of some typists as a new version of a per-typist table; returns its folder.
 
-    Each version holds complete reports of the typists it contains; a typist's
-    current report is the one in the newest version containing them, so
-    writing a version replaces exactly its typists' rows and leaves everyone
-    else's untouched.
+    Each version holds the complete rows of the typists it contains; a
+    typist's current rows are those in the newest version containing them,
+    so writing a version replaces exactly its typists' rows and leaves
+    everyone else's untouched, without rewriting or deleting anything.
     """
-    _, name = folders.next_name(report.sparkSession, parent, VERSION)
+    _, name = folders.next_name(rows.sparkSession, parent, VERSION)
     path = f"{parent.rstrip('/')}/{name}"
-    report.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
     return path
 
 
-def read_key_reports(spark: SparkSession, parent: str) -> DataFrame:
-    """Current key report rows of every typist: each from the newest version containing them."""
+def read_typist_versions(spark: SparkSession, parent: str, schema) -> DataFrame:
+    """Current rows of every typist: each typist's rows from the newest version containing them.
+
+    The window holds one typist's rows across versions (keys x versions).
+    """
     versions = folders.committed(spark, parent, VERSION)
-    schema = key_report_schema(OWNER)
     if not versions:
         return spark.createDataFrame([], schema)
-    frames = [spark.read.schema(schema).parquet(v.path).withColumn("_version", F.lit(v.seq)) for v in versions]
-    rows = frames[0]
-    for frame in frames[1:]:
-        rows = rows.unionByName(frame)
+    rows = None
+    for v in versions:
+        frame = spark.read.schema(schema).parquet(v.path).withColumn("_version", F.lit(v.seq))
+        rows = frame if rows is None else rows.unionByName(frame)
     newest = F.max("_version").over(Window.partitionBy("user_id"))
     return rows.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest")).drop(
         "_version", "_newest"
     )
 
 
+def read_key_reports(spark: SparkSession, parent: str) -> DataFrame:
+    """Current key report rows of every typist."""
+    return read_typist_versions(spark, parent, key_report_schema(OWNER))
+
+
+def build_key_reports(keys: DataFrame, state_parent: str, reports_parent: str) -> None:
+    """Full build: the key state and key reports of every typist, as new versions."""
+    state = key_state(keys, OWNER).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_typist_version(state, state_parent)
+        write_typist_version(report_from_state(state, OWNER, sort=False), reports_parent)
+    finally:
+        state.unpersist()
+
+
 def refresh_changed_typists(
-    store: RawStore, exports: DataFrame, reports_parent: str
+    store: RawStore, exports: DataFrame, state_parent: str, reports_parent: str
 ) -> tuple[ImportResult, str | None]:
     """Import, then rebuild key reports only for the typists the import touched.
 
-    The touched typists' key rows are picked from the whole store with a
-    semi-join against the (small) set of touched typists before aggregating,
-    so only their rows are shuffled; their rebuilt reports are written as a
-    new version of the per-typist report table. Returns the import and the
-    written version (None when nothing was imported).
+    The touched typists' stored key state is merged with the state of the new
+    batch's key rows alone, so older key rows are never read again; merging
+    sums, counts and extremes is exact, so the result equals a full rebuild
+    for them. Their new state and reports are written as new versions that
+    replace only their rows. Returns the import and the written report
+    version (None when nothing was imported).
     """
     imported = incremental_import(store, exports)
     if imported.batch is None:
         return imported, None
+    spark = store.spark
     touched = touched_typists(store, imported.batch)
-    keys = store.keys().join(touched, "user_id", "left_semi")
-    return imported, write_key_reports(key_report(keys, OWNER), reports_parent)
+    stored = read_typist_versions(spark, state_parent, key_state_schema()).join(touched, OWNER[0], "left_semi")
+    fresh = key_state(store.batch_keys(imported.batch), OWNER)
+    state = merge_key_states([stored, fresh], OWNER).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_typist_version(state, state_parent)
+        written = write_typist_version(report_from_state(state, OWNER, sort=False), reports_parent)
+    finally:
+        state.unpersist()
+    return imported, written
+
+
+def key_state_schema():
+    return schemas.with_by(
+        OWNER,
+        [
+            ("key", StringType()),
+            ("attempts", LongType()),
+            ("errors", LongType()),
+            ("latency_sum", LongType()),
+            ("latency_count", LongType()),
+            ("last_timestamp", StringType()),
+            ("ttke", LongType()),
+        ],
+    )
 
 
 def newest_export_sizes(exports: DataFrame) -> DataFrame:
