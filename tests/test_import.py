@@ -108,7 +108,7 @@ def test_files_imported_in_order_equal_one_at_a_time(spark, scratch):
     expected = lesson_ts(one_by_one.appended_lessons())
     all_rows = [row for export_id, user, at, stamps in files for row in export(export_id, user, at, [(t, None) for t in stamps])]
     together = store_with(spark, f"{scratch}/b", stored)
-    got = rows_after_file_marks(export_rows(spark, all_rows), together.lessons())
+    got = rows_after_file_marks(export_rows(spark, all_rows), together.marks())
     assert lesson_ts(got) == expected
 
 

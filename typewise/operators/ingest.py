@@ -146,13 +146,14 @@ def new_lessons(exports: DataFrame, stored_lessons: DataFrame, by: Sequence[str]
     return flatten_lessons(fresh)
 
 
-def rows_to_import(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
+def rows_to_import(exports: DataFrame, marks: DataFrame) -> DataFrame:
     """Export rows the import appends: each typist's newest export, after their mark.
 
+    `marks` has one row per typist with a stored lesson (user_id, mark).
     Returns export rows (with histogram) so lesson and key rows can both be
     derived from them.
     """
-    return after_mark(newest_export_rows(exports), high_water_mark(stored_lessons))
+    return after_mark(newest_export_rows(exports), marks)
 
 
 def dropped_late_lessons(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
@@ -194,12 +195,15 @@ def file_marks(files: DataFrame, stored_marks: DataFrame) -> DataFrame:
     )
 
 
-def rows_after_file_marks(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
-    """Rows of every export file that an in-order import of the files appends."""
+def rows_after_file_marks(exports: DataFrame, stored_marks: DataFrame) -> DataFrame:
+    """Rows of every export file that an in-order import of the files appends.
+
+    `stored_marks` has one row per typist with a stored lesson (user_id, mark).
+    """
     files = exports.groupBy("user_id", "export_id").agg(
         F.max("exported_at").alias("exported_at"), F.max("timeStamp").alias("max_ts")
     )
-    marks = file_marks(files, high_water_mark(stored_lessons))
+    marks = file_marks(files, stored_marks)
     return (
         exports.join(marks, ["user_id", "export_id"], "left")
         .where(F.col("mark").isNull() | (F.col("timeStamp") > F.col("mark")))

@@ -46,8 +46,8 @@ def incremental_import(store: RawStore, exports: DataFrame) -> ImportResult:
     dropped, repeats above it are all kept. Nothing is written when no
     lesson is new, so a repeat run appends nothing.
     """
-    stored = store.lessons(store.batches())
-    rows = rows_to_import(exports, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    marks = store.marks(store.batches())
+    rows = rows_to_import(exports, marks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.isEmpty():
             return ImportResult(None)

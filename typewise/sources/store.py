@@ -4,8 +4,12 @@ Layout under the store's root:
 
     lesson_log/batch=<n>-<token>/   lesson rows of import batch n
     key_log/batch=<n>-<token>/      key rows of the same batch (same folder name)
+    mark_log/batch=<n>-<token>/     each typist's newest lesson timestamp in the batch
+    mark_log/base=<n>-<token>/      the same over the base tables, computed once
 
-An import writes its key rows first and its lesson rows last. A batch is
+An import writes its key rows and marks first and its lesson rows last. The
+high-water marks of the whole store are the greatest of the per-batch marks,
+one row per typist and batch, so an import never rescans stored lessons. A batch is
 complete once its lesson folder is committed (Spark's `_SUCCESS`), so a crash
 between the two writes leaves a batch readers skip, and the high-water mark,
 which comes from the lessons, does not move. A retry takes the same batch
@@ -22,13 +26,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from typewise import schemas
 from typewise.sources import folders
 
 LESSONS = "lesson_log"
 KEYS = "key_log"
+MARKS = "mark_log"
 BATCH = "batch"
+BASE = "base"
+MARK_SCHEMA = "user_id long, mark string"
 
 
 @dataclass(frozen=True)
@@ -95,16 +103,51 @@ class RawStore:
     def batch_keys(self, batch: Batch) -> DataFrame:
         return self.spark.read.schema(schemas.KEY_ROW).parquet(batch.keys_path)
 
+    def _base_marks(self) -> list[str]:
+        """Folder of the base tables' marks, computed and written on first use."""
+        if not self.base_lessons:
+            return []
+        done = folders.latest(self.spark, self._table(MARKS), BASE)
+        if done is not None:
+            return [done.path]
+        _, name = folders.next_name(self.spark, self._table(MARKS), BASE)
+        path = f"{self._table(MARKS)}/{name}"
+        base = self.spark.read.schema(schemas.LESSON_LOG).parquet(*self.base_lessons)
+        _marks_of(base).write.mode("errorifexists").parquet(path)
+        return [path]
+
+    def marks(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """Per typist: the greatest non-null stored timestamp as text (no row for none).
+
+        Taken over the base tables and the given (default: all complete)
+        batches from their small per-batch mark tables.
+        """
+        batches = self.batches() if batches is None else batches
+        paths = self._base_marks() + [f"{self._table(MARKS)}/{b.name}" for b in batches]
+        if not paths:
+            return self.spark.createDataFrame([], MARK_SCHEMA)
+        per_batch = self.spark.read.schema(MARK_SCHEMA).parquet(*paths)
+        return per_batch.groupBy("user_id").agg(F.max("mark").alias("mark"))
+
     def append(self, lessons: DataFrame, keys: DataFrame) -> Batch:
-        """Write one import batch: key rows first, then lesson rows, which commit it.
+        """Write one import batch: key rows and marks first, then lesson rows, which commit it.
 
         Both frames must be fixed before the call (computed from complete
         batches only), so that writing does not change what they contain.
         """
         seq, name = folders.next_name(self.spark, self._table(LESSONS), BATCH)
         batch = Batch(seq, name, f"{self._table(LESSONS)}/{name}", f"{self._table(KEYS)}/{name}")
+        rows = schemas.conform(lessons, schemas.LESSON_ROW)
         schemas.conform(keys, schemas.KEY_ROW).write.mode("errorifexists").parquet(batch.keys_path)
-        schemas.conform(lessons, schemas.LESSON_ROW).write.mode("errorifexists").parquet(
-            batch.lessons_path
-        )
+        _marks_of(rows).write.mode("errorifexists").parquet(f"{self._table(MARKS)}/{name}")
+        rows.write.mode("errorifexists").parquet(batch.lessons_path)
         return batch
+
+
+def _marks_of(lessons: DataFrame) -> DataFrame:
+    """Per typist with a non-null timestamp: the greatest one as text."""
+    return (
+        lessons.where(F.col("timeStamp").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max("timeStamp").alias("mark"))
+    )

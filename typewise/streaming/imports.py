@@ -36,8 +36,8 @@ def import_micro_batch(store: RawStore, rows: DataFrame) -> None:
     """Import one micro-batch of export rows into the store (key rows, then lessons)."""
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = store.lessons(store.batches())
-        fresh = rows_after_file_marks(rows, stored).persist(StorageLevel.MEMORY_AND_DISK)
+        marks = store.marks(store.batches())
+        fresh = rows_after_file_marks(rows, marks).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if not fresh.isEmpty():
                 append_export_rows(store, fresh)
