@@ -23,6 +23,7 @@ they are, as batch 0; they are never rewritten.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,8 +139,13 @@ class RawStore:
         seq, name = folders.next_name(self.spark, self._table(LESSONS), BATCH)
         batch = Batch(seq, name, f"{self._table(LESSONS)}/{name}", f"{self._table(KEYS)}/{name}")
         rows = schemas.conform(lessons, schemas.LESSON_ROW)
-        schemas.conform(keys, schemas.KEY_ROW).write.mode("errorifexists").parquet(batch.keys_path)
-        _marks_of(rows).write.mode("errorifexists").parquet(f"{self._table(MARKS)}/{name}")
+        first = [
+            lambda: schemas.conform(keys, schemas.KEY_ROW).write.mode("errorifexists").parquet(batch.keys_path),
+            lambda: _marks_of(rows).write.mode("errorifexists").parquet(f"{self._table(MARKS)}/{name}"),
+        ]
+        with ThreadPoolExecutor(max_workers=len(first)) as pool:
+            for done in [pool.submit(write) for write in first]:
+                done.result()
         rows.write.mode("errorifexists").parquet(batch.lessons_path)
         return batch
 
