@@ -153,3 +153,14 @@ def test_changed_typists_refresh_equals_full_rebuild_and_keeps_others(spark, scr
     assert not mismatches(current, full)
     after = [tuple(r) for r in read_key_reports(spark, reports).where("user_id = 2").collect()]
     assert after == before
+
+
+def test_import_quarantines_entries_without_key(spark, scratch):
+    store = store_with(spark, scratch, [])
+    exports = export_rows(spark, export(1, 1, T0, [
+        ("2025-03-01T00:00:00.000Z", [entry("97"), entry("-1"), entry("97.5"), entry(None), entry("55296")]),
+    ]))
+    result = incremental_import(store, exports)
+    keys = store.batch_keys(result.batch).collect()
+    assert len(keys) == 5 and sum(r.key is None for r in keys) == 4
+    assert sorted(r.code_point_text or "" for r in store.quarantined().collect()) == ["", "-1", "55296", "97.5"]

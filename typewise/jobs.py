@@ -286,8 +286,10 @@ def decode_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_code_points(spark: SparkSession, root: str) -> DataFrame:
-    """Histogram entries whose code point gives no key."""
-    return I.invalid_code_points(_data(spark, root).exports())
+    """Histogram entries whose code point gives no key, written apart and read back."""
+    parent = f"{run_folder(spark, 'invalid_code_points')}/invalid_code_points"
+    S.replace_parquet(I.invalid_code_points(_data(spark, root).exports()), parent)
+    return S.read_parquet_output(spark, parent, schemas.INVALID_ENTRY)
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
@@ -355,13 +357,19 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_lessons_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Typed lesson rows from the lesson backfill lines."""
-    return B.import_lessons_csv(_data(spark, root).lesson_csv())
+    """Typed lesson rows from the lesson backfill lines, appended to the lesson store; read back."""
+    store, _ = _store(spark, root, "import_lessons_csv")
+    lessons = B.import_lessons_csv(_data(spark, root).lesson_csv())
+    batch = store.append(lessons, spark.createDataFrame([], schemas.KEY_ROW))
+    return store.batch_lessons(batch)
 
 
 def import_keystats_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Typed key rows from the key backfill lines."""
-    return B.import_keystats_csv(_data(spark, root).key_csv())
+    """Typed key rows from the key backfill lines, appended to the key store; read back."""
+    store, _ = _store(spark, root, "import_keystats_csv")
+    keys = B.import_keystats_csv(_data(spark, root).key_csv())
+    batch = store.append(spark.createDataFrame([], schemas.LESSON_ROW), keys)
+    return store.batch_keys(batch)
 
 
 # Report outputs ---------------------------------------------------------------

@@ -13,6 +13,7 @@ from typewise import schemas
 from typewise.operators.ingest import (
     flatten_keystats,
     flatten_lessons,
+    invalid_code_points,
     newest_export_rows,
     rows_to_import,
 )
@@ -34,8 +35,14 @@ class ImportResult:
 
 
 def append_export_rows(store: RawStore, rows: DataFrame) -> Batch:
-    """Append the lesson rows and key rows of export rows as one batch (key rows first)."""
-    return store.append(flatten_lessons(rows, OWNER), flatten_keystats(rows, OWNER))
+    """Append the lesson rows and key rows of export rows as one batch (key rows first).
+
+    Histogram entries whose code point gives no key stay in the key rows with
+    a NULL key and are also written apart, to the batch's quarantine.
+    """
+    return store.append(
+        flatten_lessons(rows, OWNER), flatten_keystats(rows, OWNER), quarantine=invalid_code_points(rows)
+    )
 
 
 def incremental_import(store: RawStore, exports: DataFrame) -> ImportResult:

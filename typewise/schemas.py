@@ -95,6 +95,19 @@ EXPORT_ROWS = _struct(
     + [(f.name, f.dataType) for f in EXPORT_LESSON.fields]
 )
 
+# Quarantined histogram entries: those whose code point gives no key.
+INVALID_ENTRY = _struct(
+    [
+        ("export_id", LongType()),
+        ("user_id", LongType()),
+        ("timeStamp", StringType()),
+        ("code_point_text", StringType()),
+        ("hitCount", LongType()),
+        ("missCount", LongType()),
+        ("timeToType", LongType()),
+    ]
+)
+
 # Backfill CSV lines, every cell as text.
 LESSON_CSV = _struct(
     [("user_id", LongType())] + [(name, StringType()) for name, _ in _LESSON_FIELDS]

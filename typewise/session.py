@@ -21,9 +21,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "typewise") -> SparkSession:
-    """A local session with the recommended settings, for tests and single-machine runs."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "typewise", memory: str = "16g"
+) -> SparkSession:
+    """A local session with the recommended settings, for tests and single-machine runs.
+
+    In local mode the driver's heap is the only executor memory, so `memory`
+    sets it (the default 1 GB makes parallel tasks spend their time in GC).
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = builder.config("spark.driver.memory", memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

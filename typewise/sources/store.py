@@ -6,6 +6,7 @@ Layout under the store's root:
     key_log/batch=<n>-<token>/      key rows of the same batch (same folder name)
     mark_log/batch=<n>-<token>/     each typist's newest lesson timestamp in the batch
     mark_log/base=<n>-<token>/      the same over the base tables, computed once
+    invalid_code_points/batch=<n>-<token>/   quarantined histogram entries of the batch
 
 An import writes its key rows and marks first and its lesson rows last. The
 high-water marks of the whole store are the greatest of the per-batch marks,
@@ -35,6 +36,7 @@ from typewise.sources import folders
 LESSONS = "lesson_log"
 KEYS = "key_log"
 MARKS = "mark_log"
+QUARANTINE = "invalid_code_points"
 BATCH = "batch"
 BASE = "base"
 MARK_SCHEMA = "user_id long, mark string"
@@ -130,10 +132,18 @@ class RawStore:
         per_batch = self.spark.read.schema(MARK_SCHEMA).parquet(*paths)
         return per_batch.groupBy("user_id").agg(F.max("mark").alias("mark"))
 
-    def append(self, lessons: DataFrame, keys: DataFrame) -> Batch:
-        """Write one import batch: key rows and marks first, then lesson rows, which commit it.
+    def quarantined(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """Histogram entries the given (default: all complete) batches set aside."""
+        batches = self.batches() if batches is None else batches
+        paths = [f"{self._table(QUARANTINE)}/{b.name}" for b in batches]
+        paths = [p for p in paths if folders.exists(self.spark, p)]
+        return self._read(schemas.INVALID_ENTRY, paths)
+
+    def append(self, lessons: DataFrame, keys: DataFrame, quarantine: DataFrame | None = None) -> Batch:
+        """Write one import batch: key rows, marks and quarantine first, then lesson rows,
+        which commit it.
 
-        Both frames must be fixed before the call (computed from complete
+        The frames must be fixed before the call (computed from complete
         batches only), so that writing does not change what they contain.
         """
         seq, name = folders.next_name(self.spark, self._table(LESSONS), BATCH)
@@ -143,6 +153,11 @@ class RawStore:
             lambda: schemas.conform(keys, schemas.KEY_ROW).write.mode("errorifexists").parquet(batch.keys_path),
             lambda: _marks_of(rows).write.mode("errorifexists").parquet(f"{self._table(MARKS)}/{name}"),
         ]
+        if quarantine is not None:
+            entries = schemas.conform(quarantine, schemas.INVALID_ENTRY)
+            first.append(
+                lambda: entries.write.mode("errorifexists").parquet(f"{self._table(QUARANTINE)}/{name}")
+            )
         with ThreadPoolExecutor(max_workers=len(first)) as pool:
             for done in [pool.submit(write) for write in first]:
                 done.result()
