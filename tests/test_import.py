@@ -164,3 +164,30 @@ def test_import_quarantines_entries_without_key(spark, scratch):
     keys = store.batch_keys(result.batch).collect()
     assert len(keys) == 5 and sum(r.key is None for r in keys) == 4
     assert sorted(r.code_point_text or "" for r in store.quarantined().collect()) == ["", "-1", "55296", "97.5"]
+
+
+def test_changed_typists_daily_refresh_equals_full_rebuild_and_keeps_others(spark, scratch):
+    from tests.builders import key_rows
+    from tests.compare import mismatches
+    from typewise.operators.daily import daily_report
+    from typewise.plans.imports import read_daily_reports, refresh_daily_changed_typists, write_typist_version
+
+    base_l, base_k = f"{scratch}/base_l", f"{scratch}/base_k"
+    lesson_rows(spark, [
+        (1, 1, "2025-03-10T00:00:00.000Z", "us", "words", 10, 1000, 1, 200.0),
+        (2, 2, "2025-03-10T00:00:00.000Z", "us", "words", 20, 1000, 3, 250.0),
+    ]).write.parquet(base_l)
+    key_rows(spark, [(1, 1, "2025-03-10T00:00:00.000Z", 97, "a", 30, 3, 150)]).write.parquet(base_k)
+    store = RawStore(spark, f"{scratch}/store", [base_l], [base_k])
+    parent = f"{scratch}/daily"
+    write_typist_version(daily_report(store.lessons(), store.keys(), sort=False), parent)
+    before = [tuple(r) for r in read_daily_reports(spark, parent).where("user_id = 2").collect()]
+    exports = export_rows(spark, export(5, 1, T0, [
+        ("2025-03-11T00:00:00.000Z", [("97", 10, 2, 80)]), ("2025-03-13T00:00:00.000Z", None),
+    ]))
+    _, written = refresh_daily_changed_typists(store, exports, parent)
+    assert {r.user_id for r in spark.read.parquet(written).collect()} == {1}
+    current = [tuple(r) for r in read_daily_reports(spark, parent).collect()]
+    full = [tuple(r) for r in daily_report(store.lessons(), store.keys(), sort=False).collect()]
+    assert not mismatches(current, full)
+    assert [tuple(r) for r in read_daily_reports(spark, parent).where("user_id = 2").collect()] == before

@@ -30,12 +30,6 @@ def whole_number(text: str | Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER_TEXT), digits.try_cast("long"))
 
 
-def integer_text(text: str | Column) -> Column:
-    """A whole number written without a decimal part ('97', '-1'); else NULL."""
-    text = _col(text)
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
-
-
 def decimal_number(text: str | Column) -> Column:
     """A finite decimal number written as text; anything else, NaN included, is NULL."""
     text = _col(text)

@@ -451,6 +451,18 @@ def refresh_changed_typists(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(S.key_report_schema(TYPIST)).parquet(written)
 
 
+def refresh_daily_changed_typists(spark: SparkSession, root: str) -> DataFrame:
+    """Daily reports rebuilt only for the typists the import touched."""
+    data = _data(spark, root)
+    store, run = _store(spark, root, "refresh_daily_changed_typists")
+    parent = f"{run}/{P.DAILY_REPORTS}"
+    P.write_typist_version(D.daily_report(store.lessons(), store.keys(), TYPIST, sort=False), parent)
+    _, written = P.refresh_daily_changed_typists(store, data.exports(), parent)
+    if written is None:
+        return spark.createDataFrame([], S.daily_report_schema(TYPIST))
+    return spark.read.schema(S.daily_report_schema(TYPIST)).parquet(written)
+
+
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of one refresh per typist with exports."""
     data = _data(spark, root)

@@ -30,7 +30,6 @@ LATENCY_SCALE_PERCENTILE = 0.95
 MIN_ATTEMPTS = 200
 TOP_N = 20
 
-TOTAL_COLUMNS = ("attempts", "errors", "avg_latency", "last_timestamp")
 REPORT_COLUMNS = (
     "key",
     "attempts",

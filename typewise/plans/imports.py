@@ -17,11 +17,12 @@ from typewise.operators.ingest import (
     newest_export_rows,
     rows_to_import,
 )
+from typewise.operators.daily import daily_report
 from typewise.operators.keys import key_state, merge_key_states, report_from_state
 from typewise.plans.reports import ReportOutputs, build_reports
 from typewise.sources import folders
 from typewise.sources.backfill import import_keystats_csv, import_lessons_csv
-from typewise.sources.reports import key_report_schema
+from typewise.sources.reports import daily_report_schema, key_report_schema
 from typewise.sources.store import Batch, RawStore
 
 OWNER = ("user_id",)
@@ -178,6 +179,35 @@ def refresh_changed_typists(
     return imported, written
 
 
+DAILY_REPORTS = "daily_reports"
+
+
+def refresh_daily_changed_typists(
+    store: RawStore, exports: DataFrame, reports_parent: str
+) -> tuple[ImportResult, str | None]:
+    """Import, then rebuild the daily report only for the typists the import touched.
+
+    Their lesson and key rows are picked from the store with a semi-join
+    against the (small) touched set before any aggregation, so only their
+    rows are shuffled; every rolling mean is recomputed over their whole
+    history, so the rows equal a full rebuild for them. They are written as a
+    new version of the per-typist daily table, leaving other typists' rows.
+    """
+    imported = incremental_import(store, exports)
+    if imported.batch is None:
+        return imported, None
+    touched = touched_typists(store, imported.batch)
+    lessons = store.lessons().join(touched, OWNER[0], "left_semi")
+    keys = store.keys().join(touched, OWNER[0], "left_semi")
+    report = daily_report(lessons, keys, OWNER, sort=False)
+    return imported, write_typist_version(report, reports_parent)
+
+
+def read_daily_reports(spark: SparkSession, parent: str) -> DataFrame:
+    """Current daily report rows of every typist."""
+    return read_typist_versions(spark, parent, daily_report_schema(OWNER))
+
+
 def key_state_schema():
     return schemas.with_by(
         OWNER,

@@ -62,15 +62,6 @@ HISTOGRAM_ENTRY_TEXT = _struct(
         ("timeToType", LongType()),
     ]
 )
-HISTOGRAM_ENTRY = _struct(
-    [
-        ("codePoint", LongType()),
-        ("hitCount", LongType()),
-        ("missCount", LongType()),
-        ("timeToType", LongType()),
-    ]
-)
-
 # One lesson object inside an export file's top-level JSON array.
 EXPORT_LESSON = _struct(
     [

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typewise import schemas
 from typewise.functions.keys import decimal_number, whole_number
 
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
@@ -76,10 +75,3 @@ def import_keystats_csv(lines: DataFrame) -> DataFrame:
         whole_number("timeToType_ms").alias("timeToType_ms"),
     )
 
-
-def conform_lessons(rows: DataFrame) -> DataFrame:
-    return schemas.conform(rows, schemas.LESSON_ROW)
-
-
-def conform_keys(rows: DataFrame) -> DataFrame:
-    return schemas.conform(rows, schemas.KEY_ROW)
