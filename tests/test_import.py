@@ -71,7 +71,7 @@ def test_partial_batch_is_skipped_and_retry_replaces_it(spark, scratch):
     stored = [(1, 1, "2025-03-10T00:00:00.000Z", "us", "words", 10, 1000, 1, 200.0)]
     store = store_with(spark, scratch, stored)
     exports = export_rows(spark, export(10, 1, T0, [("2025-03-11T00:00:00.000Z", [entry("97")])]))
-    # An interrupted import: key rows of batch 1 written, lessons never committed.
+    # A made-up interrupted import for the test: key rows of batch 1 written, lessons never committed.
     partial = f"{store.root}/key_log/batch=000001-deadbeef0000"
     spark.createDataFrame([(1, "2025-03-11T00:00:00.000Z", 97, "a", 1, 0, 100)], schemas.KEY_ROW).write.parquet(partial)
     assert store.batches() == []
