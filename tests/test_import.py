@@ -191,3 +191,9 @@ def test_changed_typists_daily_refresh_equals_full_rebuild_and_keeps_others(spar
     full = [tuple(r) for r in daily_report(store.lessons(), store.keys(), sort=False).collect()]
     assert not mismatches(current, full)
     assert [tuple(r) for r in read_daily_reports(spark, parent).where("user_id = 2").collect()] == before
+    # Compacting writes one complete version that reads back the same rows.
+    from typewise.plans.imports import compact_typist_versions
+    from typewise.sources.reports import daily_report_schema
+
+    compact_typist_versions(spark, parent, daily_report_schema(("user_id",)))
+    assert not mismatches([tuple(r) for r in read_daily_reports(spark, parent).collect()], full)

@@ -456,7 +456,8 @@ def refresh_daily_changed_typists(spark: SparkSession, root: str) -> DataFrame:
     data = _data(spark, root)
     store, run = _store(spark, root, "refresh_daily_changed_typists")
     parent = f"{run}/{P.DAILY_REPORTS}"
-    P.write_typist_version(D.daily_report(store.lessons(), store.keys(), TYPIST, sort=False), parent)
+    full = D.daily_report(store.lessons(), store.keys(), TYPIST, sort=False)
+    P.write_typist_version(full, parent, complete=True)
     _, written = P.refresh_daily_changed_typists(store, data.exports(), parent)
     if written is None:
         return spark.createDataFrame([], S.daily_report_schema(TYPIST))

@@ -104,38 +104,56 @@ KEY_STATE = "key_state"
 VERSION = "version"
 
 
-def write_typist_version(rows: DataFrame, parent: str) -> str:
+COMPLETE = "_COMPLETE"
+
+
+def write_typist_version(rows: DataFrame, parent: str, complete: bool = False) -> str:
     """Write rows of some typists as a new version of a per-typist table; returns its folder.
 
     Each version holds the complete rows of the typists it contains; a
     typist's current rows are those in the newest version containing them,
     so writing a version replaces exactly its typists' rows and leaves
-    everyone else's untouched, without rewriting or deleting anything.
+    everyone else's untouched, without rewriting or deleting anything. A
+    `complete` version holds every typist, so readers start from the newest
+    one and never look further back.
     """
     _, name = folders.next_name(rows.sparkSession, parent, VERSION)
     path = f"{parent.rstrip('/')}/{name}"
     rows.write.mode("errorifexists").parquet(path)
+    if complete:
+        folders.mark(rows.sparkSession, path, COMPLETE)
     return path
 
 
 def read_typist_versions(spark: SparkSession, parent: str, schema) -> DataFrame:
     """Current rows of every typist: each typist's rows from the newest version containing them.
 
-    The window holds one typist's rows across versions (keys x versions).
+    Only versions from the newest complete one on are read. The window holds
+    one typist's rows across those versions (keys or days x versions).
     """
     versions = folders.committed(spark, parent, VERSION)
+    complete = [i for i, v in enumerate(versions) if folders.has_mark(spark, v.path, COMPLETE)]
+    if complete:
+        versions = versions[complete[-1]:]
     if not versions:
         return spark.createDataFrame([], schema)
     rows = None
     for v in versions:
         frame = spark.read.schema(schema).parquet(v.path).withColumn("_version", F.lit(v.seq))
         rows = frame if rows is None else rows.unionByName(frame)
+    if len(versions) == 1:
+        return rows.drop("_version")
     newest = F.max("_version").over(Window.partitionBy("user_id"))
     return rows.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest")).drop(
         "_version", "_newest"
     )
 
 
+def compact_typist_versions(spark: SparkSession, parent: str, schema) -> str:
+    """Write the current rows of every typist as one complete version."""
+    return write_typist_version(read_typist_versions(spark, parent, schema), parent, complete=True)
+
+
 def read_key_reports(spark: SparkSession, parent: str) -> DataFrame:
     """Current key report rows of every typist."""
     return read_typist_versions(spark, parent, key_report_schema(OWNER))
@@ -145,8 +163,8 @@ def build_key_reports(keys: DataFrame, state_parent: str, reports_parent: str) -
     """Full build: the key state and key reports of every typist, as new versions."""
     state = key_state(keys, OWNER).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_typist_version(state, state_parent)
-        write_typist_version(report_from_state(state, OWNER, sort=False), reports_parent)
+        write_typist_version(state, state_parent, complete=True)
+        write_typist_version(report_from_state(state, OWNER, sort=False), reports_parent, complete=True)
     finally:
         state.unpersist()
 
