@@ -6,14 +6,18 @@ commit has written its `_SUCCESS` file; a folder without it is an attempt that
 failed part-way and is ignored by readers. A retry takes the same number with
 a fresh token, so it never writes into, or removes, earlier output: the
 newest complete folder wins. Listing goes through the Hadoop FileSystem of
-the path, so the same code works on local disk, HDFS or an object store.
+the path, so the same code works on local disk, HDFS or an object store; a
+session without a JVM (Spark Connect) can list local folders only.
 """
 
 from __future__ import annotations
 
+import glob
+import os
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -31,33 +35,61 @@ class Folder:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
+def _jvm_fs(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of `path`, or None when the session has no JVM (Spark Connect)."""
+    try:
+        context = spark.sparkContext
+        jvm = context._jvm
+    except Exception:
+        return None
+    if jvm is None:
+        return None
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+    return jpath.getFileSystem(context._jsc.hadoopConfiguration()), jpath
+
+
+def _local(path: str) -> str:
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        raise RuntimeError(f"listing {path} needs a classic Spark session")
+    return unquote(parsed.path) if parsed.scheme else path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    found = _jvm_fs(spark, path)
+    if found is None:
+        return os.path.exists(_local(path))
+    fs, jpath = found
     return bool(fs.exists(jpath))
 
 
+def _success_folders(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    found = _jvm_fs(spark, pattern)
+    if found is None:
+        return [(os.path.basename(os.path.dirname(p)), os.path.dirname(p)) for p in glob.glob(_local(pattern))]
+    fs, jpattern = found
+    return [(s.getPath().getParent().getName(), s.getPath().getParent().toString()) for s in fs.globStatus(jpattern) or []]
+
+
 def committed(spark: SparkSession, parent: str, prefix: str) -> list[Folder]:
     """Complete numbered folders under `parent`, oldest first."""
-    fs, pattern = _fs(spark, f"{parent.rstrip('/')}/{prefix}=*/_SUCCESS")
-    statuses = fs.globStatus(pattern) or []
     found = []
-    for status in statuses:
-        folder = status.getPath().getParent()
-        match = _NAME.match(folder.getName())
+    for name, path in _success_folders(spark, f"{parent.rstrip('/')}/{prefix}=*/_SUCCESS"):
+        match = _NAME.match(name)
         if match and match.group("prefix") == prefix:
-            found.append(Folder(int(match.group("seq")), match.group("token"), folder.toString()))
+            found.append(Folder(int(match.group("seq")), match.group("token"), path))
     return sorted(found)
 
 
 def mark(spark: SparkSession, folder: str, name: str) -> None:
     """Create an empty marker file `name` in `folder`."""
-    fs, jpath = _fs(spark, f"{folder.rstrip('/')}/{name}")
+    target = f"{folder.rstrip('/')}/{name}"
+    found = _jvm_fs(spark, target)
+    if found is None:
+        with open(_local(target), "w", encoding="utf-8"):
+            pass
+        return
+    fs, jpath = found
     fs.create(jpath, True).close()
 
 
