@@ -171,6 +171,20 @@ def daily_metrics_global(spark: SparkSession, root: str) -> DataFrame:
     return D.daily_report(data.lessons(), data.keys(), POOLED)
 
 
+def sort_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report in typist and date order, invalid and missing days last."""
+    data = _data(spark, root)
+    return D.daily_report(data.lessons(), data.keys(), TYPIST, sort=True)
+
+
+def conform_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report rows conformed to the stored daily table's columns (absent ttke as NULL)."""
+    data = _data(spark, root)
+    return schemas.conform_columns(
+        D.daily_report(data.lessons(), data.keys(), TYPIST, sort=False), S.daily_table_schema(TYPIST)
+    )
+
+
 # Key aggregates -------------------------------------------------------------
 
 
@@ -252,6 +266,11 @@ def key_metrics_global(spark: SparkSession, root: str) -> DataFrame:
     return K.key_report(_data(spark, root).keys(), POOLED)
 
 
+def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The key report in typist and key (code-point) order."""
+    return K.key_report(_data(spark, root).keys(), TYPIST, sort=True)
+
+
 def practised_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key report rows with at least 200 attempts."""
     return K.practised_keys(K.key_report(_data(spark, root).keys(), TYPIST, sort=False))

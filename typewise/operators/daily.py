@@ -202,6 +202,11 @@ def add_rolling_means(daily: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame
     return with_date
 
 
+def sort_by_date(daily: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
+    """Daily rows in typist and date order, NULL dates (invalid or missing days) last, ties by day."""
+    return daily.orderBy(*by, F.col("date").asc_nulls_last(), F.col("day").asc_nulls_last())
+
+
 def daily_report(
     lessons: DataFrame, keys: DataFrame, by: Sequence[str] = TYPIST, sort: bool = True
 ) -> DataFrame:
@@ -214,7 +219,7 @@ def daily_report(
     by = list(by)
     daily = add_rolling_means(add_day_rates(fill_daily_totals(daily_base(lessons, keys, by))), by)
     if sort:
-        daily = daily.orderBy(*by, F.col("date").asc_nulls_last(), F.col("day").asc_nulls_last())
+        daily = sort_by_date(daily, by)
     return daily.select(
         *by,
         "date",

@@ -172,6 +172,11 @@ def score_keys(summary: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     )
 
 
+def sort_by_key(report: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
+    """Key rows in typist and key order; keys compare by code point (UTF-8 bytes)."""
+    return report.orderBy(*by, "key")
+
+
 def report_from_state(state: DataFrame, by: Sequence[str] = TYPIST, sort: bool = True) -> DataFrame:
     """The key report from a key state (see `key_report`)."""
     by = list(by)
@@ -182,7 +187,7 @@ def report_from_state(state: DataFrame, by: Sequence[str] = TYPIST, sort: bool =
         summary = summary.repartitionByRange(*by).sortWithinPartitions(*by, "key")
     report = score_keys(summary, by)
     if sort:
-        report = report.orderBy(*by, "key")
+        report = sort_by_key(report, by)
     return report.select(*by, *REPORT_COLUMNS)
 
 

@@ -168,7 +168,7 @@ def with_by(by: tuple[str, ...], columns: list[tuple[str, object]]) -> StructTyp
     return _struct([(name, LongType()) for name in by] + list(columns))
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Select `schema`'s columns in order, casting each and adding absent ones as NULL."""
     present = set(df.columns)
     cols: list[Column] = []

@@ -90,17 +90,17 @@ def read_csv_output(spark: SparkSession, parent: str, schema: StructType) -> Dat
     # An explicit schema would bind CSV columns by position; read text by
     # header name instead and cast.
     text = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", False).csv(path)
-    return schemas.conform(text, schema)
+    return schemas.conform_columns(text, schema)
 
 
 def write_daily_table(daily: DataFrame, parent: str, by: Sequence[str]) -> str:
     """Replace the stored daily table (10 columns after `by`; daily ttke is always NULL)."""
-    return replace_parquet(schemas.conform(daily, daily_table_schema(by)), parent)
+    return replace_parquet(schemas.conform_columns(daily, daily_table_schema(by)), parent)
 
 
 def write_key_table(report: DataFrame, parent: str, by: Sequence[str]) -> str:
     """Replace the stored key table (6 columns after `by`; ttke and weak_score are dropped)."""
-    return replace_parquet(schemas.conform(report, key_table_schema(by)), parent)
+    return replace_parquet(schemas.conform_columns(report, key_table_schema(by)), parent)
 
 
 def export_csv(report: DataFrame, parent: str, single_file: bool = False) -> str:

@@ -148,13 +148,14 @@ class RawStore:
         """
         seq, name = folders.next_name(self.spark, self._table(LESSONS), BATCH)
         batch = Batch(seq, name, f"{self._table(LESSONS)}/{name}", f"{self._table(KEYS)}/{name}")
-        rows = schemas.conform(lessons, schemas.LESSON_ROW)
+        rows = schemas.conform_columns(lessons, schemas.LESSON_ROW)
+        key_rows = schemas.conform_columns(keys, schemas.KEY_ROW)
         first = [
-            lambda: schemas.conform(keys, schemas.KEY_ROW).write.mode("errorifexists").parquet(batch.keys_path),
+            lambda: key_rows.write.mode("errorifexists").parquet(batch.keys_path),
             lambda: _marks_of(rows).write.mode("errorifexists").parquet(f"{self._table(MARKS)}/{name}"),
         ]
         if quarantine is not None:
-            entries = schemas.conform(quarantine, schemas.INVALID_ENTRY)
+            entries = schemas.conform_columns(quarantine, schemas.INVALID_ENTRY)
             first.append(
                 lambda: entries.write.mode("errorifexists").parquet(f"{self._table(QUARANTINE)}/{name}")
             )
