@@ -26,3 +26,11 @@ def test_query_matches_reference_sql(spark, data_dir, name, tables):
     assert df.columns == columns
     problems = mismatches(actual, expected)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name,keys", [("sort_by_date", 2), ("sort_by_key", 2)])
+def test_sorted_queries_keep_the_reference_order(spark, data_dir, name, keys):
+    folder = f"{data_dir}/odd"
+    actual = [tuple(r)[:keys] for r in getattr(jobs, name)(spark, folder).collect()]
+    _, expected = duckdb_rows(folder, SQL[name])
+    assert actual == [tuple(r)[:keys] for r in expected]
