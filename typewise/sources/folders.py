@@ -71,6 +71,15 @@ def _success_folders(spark: SparkSession, pattern: str) -> list[tuple[str, str]]
     return [(s.getPath().getParent().getName(), s.getPath().getParent().toString()) for s in fs.globStatus(jpattern) or []]
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern, sorted."""
+    found = _jvm_fs(spark, pattern)
+    if found is None:
+        return sorted(glob.glob(_local(pattern)))
+    fs, jpattern = found
+    return sorted(s.getPath().toString() for s in fs.globStatus(jpattern) or [])
+
+
 def committed(spark: SparkSession, parent: str, prefix: str) -> list[Folder]:
     """Complete numbered folders under `parent`, oldest first."""
     found = []
