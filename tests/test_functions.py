@@ -60,7 +60,7 @@ def test_whole_number(spark, text, expected):
 @pytest.mark.parametrize(
     "text,expected",
     [("234.991", 234.991), ("12", 12.0), ("-0.5", -0.5), (".5", 0.5), ("1e3", 1000.0),
-     ("NaN", None), ("Infinity", None), ("", None), (None, None), ("x1", None)],
+     ("NaN", None), ("Infinity", None), ("1E310", None), ("", None), (None, None), ("x1", None)],
 )
 def test_decimal_number(spark, text, expected):
     got = spark.createDataFrame([(text,)], "t string").select(decimal_number("t").alias("v")).first()["v"]

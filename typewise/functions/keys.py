@@ -31,9 +31,10 @@ def whole_number(text: str | Column) -> Column:
 
 
 def decimal_number(text: str | Column) -> Column:
-    """A finite decimal number written as text; anything else, NaN included, is NULL."""
+    """A finite decimal number written as text; anything else, NaN and overflow included, is NULL."""
     text = _col(text)
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def code_point_to_key(cp: str | Column = "codePoint") -> Column:
