@@ -104,3 +104,32 @@ def test_import_stream_with_restart_equals_importing_files_one_by_one(spark, scr
     start_import_stream(spark, src, streamed, checkpoint, max_files_per_trigger=2)
     assert _rows(streamed.appended_lessons()) == _rows(one_by_one.appended_lessons())
     assert streamed.appended_keys().count() == one_by_one.appended_keys().count()
+
+
+def test_bad_export_file_fails_the_stream_and_appends_nothing(spark, scratch):
+    import json
+
+    import pytest
+
+    store = _store(spark, f"{scratch}/s")
+    src = f"{scratch}/exports"
+    # Made-up malformed export for the test: a lesson object where an array belongs.
+    write_export(src, 1, 99, "2025-04-01T00:00:00.000Z", json.dumps({"timeStamp": "2025-03-20T00:00:00.000Z"}))
+    with pytest.raises(Exception, match="not a JSON array"):
+        start_import_stream(spark, src, store, f"{scratch}/ck")
+    assert store.batches() == []
+
+
+def test_stream_command(spark, scratch, capsys):
+    import json
+
+    from typewise.__main__ import main
+
+    store = _store(spark, f"{scratch}/s")
+    src = f"{scratch}/exports"
+    _export_file(src, *FILES[0])
+    args = ["stream", "--store", store.root, "--base-lessons", *store.base_lessons,
+            "--base-keys", *store.base_keys, "--export-files", src, "--checkpoint", f"{scratch}/ck"]
+    assert main(args) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["command"] == "stream"
+    assert _rows(store.appended_lessons()) == [(1, "2025-03-12T00:00:00.000Z")]
