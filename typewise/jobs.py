@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 from typewise import schemas
 from typewise.functions import calendar_date, keystrokes as keystroke_count, lesson_day as day_of
 from typewise.functions import words_per_minute as wpm_of
-from typewise.operators import daily as D
-from typewise.operators import ingest as I
-from typewise.operators import keys as K
-from typewise.operators import quality as Q
-from typewise.plans import imports as P
-from typewise.plans import reports as R
+from typewise.operators import daily as daily_ops
+from typewise.operators import ingest as ingest_ops
+from typewise.operators import keys as key_ops
+from typewise.operators import quality as quality_ops
+from typewise.plans import imports as import_plans
+from typewise.plans import reports as report_plans
 from typewise.session import run_folder
-from typewise.sources import backfill as B
-from typewise.sources import reports as S
+from typewise.sources import backfill as csv_backfill
+from typewise.sources import reports as outputs
 from typewise.sources.store import RawStore
 from typewise.sources.tables import Dataset
-from typewise.streaming import aggregates as SA
+from typewise.streaming import aggregates as stream_aggs
 
 TYPIST = ("user_id",)
 POOLED: tuple[str, ...] = ()
@@ -55,45 +55,45 @@ def _store(spark: SparkSession, root: str, job: str) -> tuple[RawStore, str]:
 
 def daily_lessons(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and day: lesson count, characters, errors, mean words per minute."""
-    return D.daily_lessons(_data(spark, root).lessons())
+    return daily_ops.daily_lessons(_data(spark, root).lessons())
 
 
 def daily_keystrokes(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and day of the key rows: keystrokes and mean latency."""
-    return D.daily_keystrokes(_data(spark, root).keys())
+    return daily_ops.daily_keystrokes(_data(spark, root).keys())
 
 
 def join_daily_sources(spark: SparkSession, root: str) -> DataFrame:
     """Daily lesson and key aggregates side by side, a day on either side kept."""
     data = _data(spark, root)
-    return D.join_daily_sources(data.lessons(), data.keys())
+    return daily_ops.join_daily_sources(data.lessons(), data.keys())
 
 
 def lesson_ttfe(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and lesson timestamp with a miss: least latency on missed keys."""
-    return D.lesson_ttfe(_data(spark, root).keys())
+    return daily_ops.lesson_ttfe(_data(spark, root).keys())
 
 
 def daily_ttfe(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and day: mean of the lessons' least latencies on missed keys."""
-    return D.daily_ttfe(_data(spark, root).keys())
+    return daily_ops.daily_ttfe(_data(spark, root).keys())
 
 
 def join_daily_ttfe(spark: SparkSession, root: str) -> DataFrame:
     """Joined daily rows with the day's mean first-error latency."""
     data = _data(spark, root)
-    return D.join_daily_ttfe(data.lessons(), data.keys())
+    return daily_ops.join_daily_ttfe(data.lessons(), data.keys())
 
 
 def fill_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Joined daily rows with missing totals set to zero."""
     data = _data(spark, root)
-    return D.fill_daily_totals(D.join_daily_sources(data.lessons(), data.keys()))
+    return daily_ops.fill_daily_totals(daily_ops.join_daily_sources(data.lessons(), data.keys()))
 
 
 def _rated_days(spark: SparkSession, root: str) -> DataFrame:
     data = _data(spark, root)
-    return D.add_day_rates(D.fill_daily_totals(D.join_daily_sources(data.lessons(), data.keys())))
+    return daily_ops.add_day_rates(daily_ops.fill_daily_totals(daily_ops.join_daily_sources(data.lessons(), data.keys())))
 
 
 def error_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +131,7 @@ def normalise_date(spark: SparkSession, root: str) -> DataFrame:
 
 def _rolling(spark: SparkSession, root: str, column: str) -> DataFrame:
     data = _data(spark, root)
-    return D.rolling_daily(data.lessons(), data.keys()).select("user_id", "day", "date", column)
+    return daily_ops.rolling_daily(data.lessons(), data.keys()).select("user_id", "day", "date", column)
 
 
 def rolling_7d_wpm(spark: SparkSession, root: str) -> DataFrame:
@@ -162,26 +162,26 @@ def rolling_7d_latency(spark: SparkSession, root: str) -> DataFrame:
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The daily report per typist."""
     data = _data(spark, root)
-    return D.daily_report(data.lessons(), data.keys(), TYPIST)
+    return daily_ops.daily_report(data.lessons(), data.keys(), TYPIST)
 
 
 def daily_metrics_global(spark: SparkSession, root: str) -> DataFrame:
     """The daily report over all rows pooled as one typist."""
     data = _data(spark, root)
-    return D.daily_report(data.lessons(), data.keys(), POOLED)
+    return daily_ops.daily_report(data.lessons(), data.keys(), POOLED)
 
 
 def sort_by_date(spark: SparkSession, root: str) -> DataFrame:
     """The daily report in typist and date order, invalid and missing days last."""
     data = _data(spark, root)
-    return D.daily_report(data.lessons(), data.keys(), TYPIST, sort=True)
+    return daily_ops.daily_report(data.lessons(), data.keys(), TYPIST, sort=True)
 
 
 def conform_columns(spark: SparkSession, root: str) -> DataFrame:
     """Daily report rows conformed to the stored daily table's columns (absent ttke as NULL)."""
     data = _data(spark, root)
     return schemas.conform_columns(
-        D.daily_report(data.lessons(), data.keys(), TYPIST, sort=False), S.daily_table_schema(TYPIST)
+        daily_ops.daily_report(data.lessons(), data.keys(), TYPIST, sort=False), outputs.daily_table_schema(TYPIST)
     )
 
 
@@ -190,12 +190,12 @@ def conform_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key rows with a usable key."""
-    return K.valid_keys(_data(spark, root).keys())
+    return key_ops.valid_keys(_data(spark, root).keys())
 
 
 def missed_entries(spark: SparkSession, root: str) -> DataFrame:
     """Key rows with at least one miss."""
-    return K.missed_entries(_data(spark, root).keys())
+    return key_ops.missed_entries(_data(spark, root).keys())
 
 
 def keystrokes(spark: SparkSession, root: str) -> DataFrame:
@@ -205,21 +205,21 @@ def keystrokes(spark: SparkSession, root: str) -> DataFrame:
 
 def key_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and valid key: attempts, misses, mean latency, last timestamp."""
-    return K.key_totals(_data(spark, root).keys())
+    return key_ops.key_totals(_data(spark, root).keys())
 
 
 def key_ttke(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and valid key with a miss: least latency on misses."""
-    return K.key_ttke(_data(spark, root).keys())
+    return key_ops.key_ttke(_data(spark, root).keys())
 
 
 def join_key_ttke(spark: SparkSession, root: str) -> DataFrame:
     """Key totals with the least latency on misses attached."""
-    return K.key_summary(_data(spark, root).keys())
+    return key_ops.key_summary(_data(spark, root).keys())
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    return K.score_keys(K.key_summary(_data(spark, root).keys()))
+    return key_ops.score_keys(key_ops.key_summary(_data(spark, root).keys()))
 
 
 def miss_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -229,13 +229,13 @@ def miss_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and key: mean latency, or the typist's median where missing."""
-    return K.impute_latency(K.key_totals(_data(spark, root).keys())).select("user_id", "key", "lat")
+    return key_ops.impute_latency(key_ops.key_totals(_data(spark, root).keys())).select("user_id", "key", "lat")
 
 
 def latency_p95(spark: SparkSession, root: str) -> DataFrame:
     """Per typist: exact 95th percentile of the imputed key latencies (1.0 if <= 0)."""
-    imputed = K.impute_latency(K.key_totals(_data(spark, root).keys()))
-    raw = F.percentile("lat", K.LATENCY_SCALE_PERCENTILE)
+    imputed = key_ops.impute_latency(key_ops.key_totals(_data(spark, root).keys()))
+    raw = F.percentile("lat", key_ops.LATENCY_SCALE_PERCENTILE)
     return imputed.groupBy("user_id").agg(
         F.when(raw <= 0, F.lit(1.0)).otherwise(raw).alias("p95")
     )
@@ -258,32 +258,32 @@ def weak_score(spark: SparkSession, root: str) -> DataFrame:
 
 def key_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The key report per typist."""
-    return K.key_report(_data(spark, root).keys(), TYPIST)
+    return key_ops.key_report(_data(spark, root).keys(), TYPIST)
 
 
 def key_metrics_global(spark: SparkSession, root: str) -> DataFrame:
     """The key report over all rows pooled as one typist."""
-    return K.key_report(_data(spark, root).keys(), POOLED)
+    return key_ops.key_report(_data(spark, root).keys(), POOLED)
 
 
 def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
     """The key report in typist and key (code-point) order."""
-    return K.key_report(_data(spark, root).keys(), TYPIST, sort=True)
+    return key_ops.key_report(_data(spark, root).keys(), TYPIST, sort=True)
 
 
 def practised_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key report rows with at least 200 attempts."""
-    return K.practised_keys(K.key_report(_data(spark, root).keys(), TYPIST, sort=False))
+    return key_ops.practised_keys(key_ops.key_report(_data(spark, root).keys(), TYPIST, sort=False))
 
 
 def weak_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per typist: the 20 weakest keys among keys with at least 200 attempts."""
-    return K.weak_keys(K.key_report(_data(spark, root).keys(), TYPIST, sort=False), TYPIST)
+    return key_ops.weak_keys(key_ops.key_report(_data(spark, root).keys(), TYPIST, sort=False), TYPIST)
 
 
 def weak_keys_global(spark: SparkSession, root: str) -> DataFrame:
     """The 20 weakest keys over all rows pooled as one typist."""
-    return K.weak_keys(K.key_report(_data(spark, root).keys(), POOLED, sort=False), POOLED)
+    return key_ops.weak_keys(key_ops.key_report(_data(spark, root).keys(), POOLED, sort=False), POOLED)
 
 
 # Exports and the import ------------------------------------------------------
@@ -291,54 +291,54 @@ def weak_keys_global(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_lessons(spark: SparkSession, root: str) -> DataFrame:
     """One stored-lesson row per export row."""
-    return I.flatten_lessons(_data(spark, root).exports())
+    return ingest_ops.flatten_lessons(_data(spark, root).exports())
 
 
 def flatten_keystats(spark: SparkSession, root: str) -> DataFrame:
     """One key row per histogram entry of every export row."""
-    return I.flatten_keystats(_data(spark, root).exports())
+    return ingest_ops.flatten_keystats(_data(spark, root).exports())
 
 
 def decode_key(spark: SparkSession, root: str) -> DataFrame:
     """Each code point text of the exports with its number and key."""
-    return I.decode_key_table(_data(spark, root).exports())
+    return ingest_ops.decode_key_table(_data(spark, root).exports())
 
 
 def invalid_code_points(spark: SparkSession, root: str) -> DataFrame:
     """Histogram entries whose code point gives no key, written apart and read back."""
     parent = f"{run_folder(spark, 'invalid_code_points')}/invalid_code_points"
-    S.replace_parquet(I.invalid_code_points(_data(spark, root).exports()), parent)
-    return S.read_parquet_output(spark, parent, schemas.INVALID_ENTRY)
+    outputs.replace_parquet(ingest_ops.invalid_code_points(_data(spark, root).exports()), parent)
+    return outputs.read_parquet_output(spark, parent, schemas.INVALID_ENTRY)
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     """Per typist: the newest stored lesson timestamp."""
-    return I.high_water_mark(_data(spark, root).lessons())
+    return ingest_ops.high_water_mark(_data(spark, root).lessons())
 
 
 def new_lessons(spark: SparkSession, root: str) -> DataFrame:
     """Export rows of any export after the typist's mark."""
     data = _data(spark, root)
-    return I.new_lessons(data.exports(), data.lessons())
+    return ingest_ops.new_lessons(data.exports(), data.lessons())
 
 
 def dropped_late_lessons(spark: SparkSession, root: str) -> DataFrame:
     """Lessons of the newest export at or before the mark that were never stored."""
     data = _data(spark, root)
-    return I.dropped_late_lessons(data.exports(), data.lessons())
+    return ingest_ops.dropped_late_lessons(data.exports(), data.lessons())
 
 
-def _imported(spark: SparkSession, root: str, job: str) -> tuple[RawStore, P.ImportResult]:
+def _imported(spark: SparkSession, root: str, job: str) -> tuple[RawStore, import_plans.ImportResult]:
     store, _ = _store(spark, root, job)
-    return store, P.incremental_import(store, _data(spark, root).exports())
+    return store, import_plans.incremental_import(store, _data(spark, root).exports())
 
 
 def _lesson_rows(df: DataFrame) -> DataFrame:
-    return df.select("user_id", *I.STORED_LESSON_FIELDS)
+    return df.select("user_id", *ingest_ops.STORED_LESSON_FIELDS)
 
 
 def _key_rows(df: DataFrame) -> DataFrame:
-    return df.select("user_id", *I.STORED_KEY_FIELDS)
+    return df.select("user_id", *ingest_ops.STORED_KEY_FIELDS)
 
 
 def incremental_import(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +367,7 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
     """Cast and append both CSV backfills as one batch; rows appended per table."""
     data = _data(spark, root)
     store, _ = _store(spark, root, "backfill")
-    batch = P.backfill(store, data.lesson_csv(), data.key_csv())
+    batch = import_plans.backfill(store, data.lesson_csv(), data.key_csv())
     counts = [
         ("lesson_log", store.batch_lessons(batch).count()),
         ("key_log", store.batch_keys(batch).count()),
@@ -378,7 +378,7 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
 def import_lessons_csv(spark: SparkSession, root: str) -> DataFrame:
     """Typed lesson rows from the lesson backfill lines, appended to the lesson store; read back."""
     store, _ = _store(spark, root, "import_lessons_csv")
-    lessons = B.import_lessons_csv(_data(spark, root).lesson_csv())
+    lessons = csv_backfill.import_lessons_csv(_data(spark, root).lesson_csv())
     batch = store.append(lessons, spark.createDataFrame([], schemas.KEY_ROW))
     return store.batch_lessons(batch)
 
@@ -386,7 +386,7 @@ def import_lessons_csv(spark: SparkSession, root: str) -> DataFrame:
 def import_keystats_csv(spark: SparkSession, root: str) -> DataFrame:
     """Typed key rows from the key backfill lines, appended to the key store; read back."""
     store, _ = _store(spark, root, "import_keystats_csv")
-    keys = B.import_keystats_csv(_data(spark, root).key_csv())
+    keys = csv_backfill.import_keystats_csv(_data(spark, root).key_csv())
     batch = store.append(spark.createDataFrame([], schemas.LESSON_ROW), keys)
     return store.batch_keys(batch)
 
@@ -394,64 +394,64 @@ def import_keystats_csv(spark: SparkSession, root: str) -> DataFrame:
 # Report outputs ---------------------------------------------------------------
 
 
-def _built(spark: SparkSession, root: str, job: str) -> R.ReportOutputs:
+def _built(spark: SparkSession, root: str, job: str) -> report_plans.ReportOutputs:
     data = _data(spark, root)
-    return R.build_reports(data.lessons(), data.keys(), f"{run_folder(spark, job)}/reports")
+    return report_plans.build_reports(data.lessons(), data.keys(), f"{run_folder(spark, job)}/reports")
 
 
 def build_reports(spark: SparkSession, root: str) -> DataFrame:
     """Build and write all five report outputs; rows written per output."""
-    outputs = _built(spark, root, "build_reports")
-    return spark.createDataFrame(outputs.counts(), "output string, rows long")
+    built = _built(spark, root, "build_reports")
+    return spark.createDataFrame(built.counts(), "output string, rows long")
 
 
 def write_daily_table(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored daily table; read back."""
     data = _data(spark, root)
-    parent = f"{run_folder(spark, 'write_daily_table')}/{R.DAILY_TABLE}"
-    S.write_daily_table(D.daily_report(data.lessons(), data.keys(), TYPIST, sort=False), parent, TYPIST)
-    return S.read_parquet_output(spark, parent, S.daily_table_schema(TYPIST))
+    parent = f"{run_folder(spark, 'write_daily_table')}/{report_plans.DAILY_TABLE}"
+    outputs.write_daily_table(daily_ops.daily_report(data.lessons(), data.keys(), TYPIST, sort=False), parent, TYPIST)
+    return outputs.read_parquet_output(spark, parent, outputs.daily_table_schema(TYPIST))
 
 
 def write_key_table(spark: SparkSession, root: str) -> DataFrame:
     """Replace the stored key table; read back."""
-    parent = f"{run_folder(spark, 'write_key_table')}/{R.KEY_TABLE}"
-    S.write_key_table(K.key_report(_data(spark, root).keys(), TYPIST, sort=False), parent, TYPIST)
-    return S.read_parquet_output(spark, parent, S.key_table_schema(TYPIST))
+    parent = f"{run_folder(spark, 'write_key_table')}/{report_plans.KEY_TABLE}"
+    outputs.write_key_table(key_ops.key_report(_data(spark, root).keys(), TYPIST, sort=False), parent, TYPIST)
+    return outputs.read_parquet_output(spark, parent, outputs.key_table_schema(TYPIST))
 
 
 def export_reports_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily and key report CSVs; the key CSV read back."""
     data = _data(spark, root)
     out = f"{run_folder(spark, 'export_reports_csv')}"
-    S.export_csv(D.daily_report(data.lessons(), data.keys(), TYPIST), f"{out}/{R.DAILY_CSV}")
-    S.export_csv(K.key_report(data.keys(), TYPIST), f"{out}/{R.KEY_CSV}")
-    return R.read_key_csv(spark, out)
+    outputs.export_csv(daily_ops.daily_report(data.lessons(), data.keys(), TYPIST), f"{out}/{report_plans.DAILY_CSV}")
+    outputs.export_csv(key_ops.key_report(data.keys(), TYPIST), f"{out}/{report_plans.KEY_CSV}")
+    return report_plans.read_key_csv(spark, out)
 
 
 def export_weak_keys_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the weak-key CSV unless empty; read back."""
     out = f"{run_folder(spark, 'export_weak_keys_csv')}"
-    report = K.key_report(_data(spark, root).keys(), TYPIST, sort=False)
-    S.export_weak_keys_csv(K.weak_keys(report, TYPIST), f"{out}/{R.WEAK_KEYS_CSV}")
-    return R.read_weak_keys_csv(spark, out)
+    report = key_ops.key_report(_data(spark, root).keys(), TYPIST, sort=False)
+    outputs.export_weak_keys_csv(key_ops.weak_keys(report, TYPIST), f"{out}/{report_plans.WEAK_KEYS_CSV}")
+    return report_plans.read_weak_keys_csv(spark, out)
 
 
-def _refreshed(spark: SparkSession, root: str, job: str) -> tuple[RawStore, P.RefreshResult]:
+def _refreshed(spark: SparkSession, root: str, job: str) -> tuple[RawStore, import_plans.RefreshResult]:
     store, run = _store(spark, root, job)
-    return store, P.refresh(store, _data(spark, root).exports(), f"{run}/reports")
+    return store, import_plans.refresh(store, _data(spark, root).exports(), f"{run}/reports")
 
 
 def refresh(spark: SparkSession, root: str) -> DataFrame:
     """Import, rebuild every report; the rebuilt key report as written."""
     _, result = _refreshed(spark, root, "refresh")
-    return R.read_key_csv(spark, result.reports.root)
+    return report_plans.read_key_csv(spark, result.reports.root)
 
 
 def refresh_daily(spark: SparkSession, root: str) -> DataFrame:
     """Import, rebuild every report; the rebuilt daily report as written."""
     _, result = _refreshed(spark, root, "refresh")
-    return R.read_daily_csv(spark, result.reports.root)
+    return report_plans.read_daily_csv(spark, result.reports.root)
 
 
 def refresh_changed_typists(spark: SparkSession, root: str) -> DataFrame:
@@ -462,25 +462,25 @@ def refresh_changed_typists(spark: SparkSession, root: str) -> DataFrame:
     """
     data = _data(spark, root)
     store, run = _store(spark, root, "refresh_changed_typists")
-    state_parent, reports_parent = f"{run}/{P.KEY_STATE}", f"{run}/{P.KEY_REPORTS}"
-    P.build_key_reports(store.keys(), state_parent, reports_parent)
-    _, written = P.refresh_changed_typists(store, data.exports(), state_parent, reports_parent)
+    state_parent, reports_parent = f"{run}/{import_plans.KEY_STATE}", f"{run}/{import_plans.KEY_REPORTS}"
+    import_plans.build_key_reports(store.keys(), state_parent, reports_parent)
+    _, written = import_plans.refresh_changed_typists(store, data.exports(), state_parent, reports_parent)
     if written is None:
-        return spark.createDataFrame([], S.key_report_schema(TYPIST))
-    return spark.read.schema(S.key_report_schema(TYPIST)).parquet(written)
+        return spark.createDataFrame([], outputs.key_report_schema(TYPIST))
+    return spark.read.schema(outputs.key_report_schema(TYPIST)).parquet(written)
 
 
 def refresh_daily_changed_typists(spark: SparkSession, root: str) -> DataFrame:
     """Daily reports rebuilt only for the typists the import touched."""
     data = _data(spark, root)
     store, run = _store(spark, root, "refresh_daily_changed_typists")
-    parent = f"{run}/{P.DAILY_REPORTS}"
-    full = D.daily_report(store.lessons(), store.keys(), TYPIST, sort=False)
-    P.write_typist_version(full, parent, complete=True)
-    _, written = P.refresh_daily_changed_typists(store, data.exports(), parent)
+    parent = f"{run}/{import_plans.DAILY_REPORTS}"
+    full = daily_ops.daily_report(store.lessons(), store.keys(), TYPIST, sort=False)
+    import_plans.write_typist_version(full, parent, complete=True)
+    _, written = import_plans.refresh_daily_changed_typists(store, data.exports(), parent)
     if written is None:
-        return spark.createDataFrame([], S.daily_report_schema(TYPIST))
-    return spark.read.schema(S.daily_report_schema(TYPIST)).parquet(written)
+        return spark.createDataFrame([], outputs.daily_report_schema(TYPIST))
+    return spark.read.schema(outputs.daily_report_schema(TYPIST)).parquet(written)
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -488,7 +488,7 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
     data = _data(spark, root)
     store, result = _refreshed(spark, root, "run_counts")
     batch = result.imported.batch
-    seen = P.newest_export_sizes(data.exports())
+    seen = import_plans.newest_export_sizes(data.exports())
 
     def per_typist(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
@@ -497,8 +497,8 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
     if batch is not None:
         counts.append(per_typist(store.batch_lessons(batch), "new_lessons"))
         counts.append(per_typist(store.batch_keys(batch), "new_key_rows"))
-    counts.append(per_typist(R.read_daily_csv(spark, result.reports.root), "daily_rows"))
-    counts.append(per_typist(R.read_key_csv(spark, result.reports.root), "keys"))
+    counts.append(per_typist(report_plans.read_daily_csv(spark, result.reports.root), "daily_rows"))
+    counts.append(per_typist(report_plans.read_key_csv(spark, result.reports.root), "keys"))
     out = counts[0]
     for extra in counts[1:]:
         out = out.join(extra, "user_id", "left")
@@ -514,19 +514,19 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_lesson_rows(spark: SparkSession, root: str) -> DataFrame:
     """Stored lesson content that appears more than once."""
-    return Q.duplicate_lesson_rows(_data(spark, root).lessons())
+    return quality_ops.duplicate_lesson_rows(_data(spark, root).lessons())
 
 
 def orphan_keystats(spark: SparkSession, root: str) -> DataFrame:
     """Stored key rows whose lesson is missing."""
     data = _data(spark, root)
-    return Q.orphan_keystats(data.keys(), data.lessons())
+    return quality_ops.orphan_keystats(data.keys(), data.lessons())
 
 
 def lessons_without_keystats(spark: SparkSession, root: str) -> DataFrame:
     """Stored lessons without key rows."""
     data = _data(spark, root)
-    return Q.lessons_without_keystats(data.lessons(), data.keys())
+    return quality_ops.lessons_without_keystats(data.lessons(), data.keys())
 
 
 # Streams ----------------------------------------------------------------------
@@ -535,10 +535,10 @@ def lessons_without_keystats(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_lessons(spark: SparkSession, root: str) -> DataFrame:
     """Daily lesson aggregates kept current over the lesson store read as a stream."""
     work = run_folder(spark, "streaming_daily_lessons")
-    return SA.run_daily_lessons_stream(spark, root, "lesson_log.parquet", work)
+    return stream_aggs.run_daily_lessons_stream(spark, root, "lesson_log.parquet", work)
 
 
 def streaming_key_totals(spark: SparkSession, root: str) -> DataFrame:
     """Key totals kept current over the key store read as a stream."""
     work = run_folder(spark, "streaming_key_totals")
-    return SA.run_key_totals_stream(spark, root, "key_log.parquet", work)
+    return stream_aggs.run_key_totals_stream(spark, root, "key_log.parquet", work)
