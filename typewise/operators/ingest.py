@@ -109,10 +109,15 @@ def high_water_mark(lessons: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame
 
 
 def newest_exports(exports: DataFrame) -> DataFrame:
-    """Per typist: the export with the greatest exported_at, ties by greatest export_id."""
+    """Per typist: the export with the greatest exported_at, ties by greatest export_id.
+
+    Export rows are first folded to one row per file with a hash aggregate;
+    the (exported_at, export_id) comparison then runs over files only.
+    """
+    files = exports.groupBy("user_id", "export_id").agg(F.max("exported_at").alias("exported_at"))
     newest = F.max(F.struct("exported_at", "export_id"))
     return (
-        exports.groupBy("user_id")
+        files.groupBy("user_id")
         .agg(newest.alias("newest"))
         .select("user_id", F.col("newest.export_id").alias("export_id"))
     )
