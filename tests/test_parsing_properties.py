@@ -27,7 +27,7 @@ def python_decimal(text):
     return value if math.isfinite(value) else None
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.one_of(st.none(), CELL), min_size=1, max_size=300))
 def test_cells_parse_like_python(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "t string")
