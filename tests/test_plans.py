@@ -52,3 +52,18 @@ def test_weak_keys_limit_each_typist_before_ranking(data):
     plan = plan_of(weak_keys(key_report(data.keys(), sort=False)))
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def test_small_side_is_broadcast_only_within_its_bound(spark):
+    from typewise.operators.joins import join_small
+
+    large = spark.range(10_000).selectExpr("id % 100 AS user_id", "id")
+    small = spark.range(100).selectExpr("id AS user_id", "id * 2 AS mark")
+    assert "BroadcastHashJoin" in plan_of(join_small(large, small, "user_id", "left"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(join_small(large, small, "user_id", "left", max_rows=10))
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

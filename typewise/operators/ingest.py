@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typewise.functions import code_point_to_key, nan_to_null, whole_number
+from typewise.operators.joins import join_small
 
 TYPIST: tuple[str, ...] = ("user_id",)
 
@@ -128,21 +129,22 @@ def newest_export_rows(exports: DataFrame) -> DataFrame:
     return exports.join(newest_exports(exports), ["user_id", "export_id"], "left_semi")
 
 
-def after_mark(rows: DataFrame, marks: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
+def after_mark(
+    rows: DataFrame, marks: DataFrame, by: Sequence[str] = TYPIST, check_size: bool = False
+) -> DataFrame:
     """Rows strictly after their typist's mark as text; every row of a typist without a mark.
 
-    A NULL timestamp is kept only while the typist has no mark.
+    A NULL timestamp is kept only while the typist has no mark. With
+    `check_size` (for marks that are cheap to count, such as the store's mark
+    tables), the marks are broadcast when they are counted to be small.
     """
     by = list(by)
     if not by:
         # Pooled rows have one mark: a single aggregated value, used as a literal.
         mark = marks.first()["mark"]
         return rows if mark is None else rows.where(F.col("timeStamp") > F.lit(mark))
-    return (
-        rows.join(marks, by, "left")
-        .where(F.col("mark").isNull() | (F.col("timeStamp") > F.col("mark")))
-        .drop("mark")
-    )
+    joined = join_small(rows, marks, by, "left") if check_size else rows.join(marks, by, "left")
+    return joined.where(F.col("mark").isNull() | (F.col("timeStamp") > F.col("mark"))).drop("mark")
 
 
 def new_lessons(exports: DataFrame, stored_lessons: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
@@ -158,7 +160,7 @@ def rows_to_import(exports: DataFrame, marks: DataFrame) -> DataFrame:
     Returns export rows (with histogram) so lesson and key rows can both be
     derived from them.
     """
-    return after_mark(newest_export_rows(exports), marks)
+    return after_mark(newest_export_rows(exports), marks, check_size=True)
 
 
 def dropped_late_lessons(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
@@ -210,7 +212,7 @@ def rows_after_file_marks(exports: DataFrame, stored_marks: DataFrame) -> DataFr
     )
     marks = file_marks(files, stored_marks)
     return (
-        exports.join(marks, ["user_id", "export_id"], "left")
+        join_small(exports, marks, ["user_id", "export_id"], "left")
         .where(F.col("mark").isNull() | (F.col("timeStamp") > F.col("mark")))
         .drop("mark")
     )

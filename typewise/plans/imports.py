@@ -18,6 +18,7 @@ from typewise.operators.ingest import (
     rows_to_import,
 )
 from typewise.operators.daily import daily_report
+from typewise.operators.joins import join_small
 from typewise.operators.keys import key_state, merge_key_states, report_from_state
 from typewise.plans.reports import ReportOutputs, build_reports
 from typewise.sources import folders
@@ -186,7 +187,7 @@ def refresh_changed_typists(
         return imported, None
     spark = store.spark
     touched = touched_typists(store, imported.batch)
-    stored = read_typist_versions(spark, state_parent, key_state_schema()).join(touched, OWNER[0], "left_semi")
+    stored = join_small(read_typist_versions(spark, state_parent, key_state_schema()), touched, OWNER, "left_semi")
     fresh = key_state(store.batch_keys(imported.batch), OWNER)
     state = merge_key_states([stored, fresh], OWNER).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -215,8 +216,8 @@ def refresh_daily_changed_typists(
     if imported.batch is None:
         return imported, None
     touched = touched_typists(store, imported.batch)
-    lessons = store.lessons().join(touched, OWNER[0], "left_semi")
-    keys = store.keys().join(touched, OWNER[0], "left_semi")
+    lessons = join_small(store.lessons(), touched, OWNER, "left_semi")
+    keys = join_small(store.keys(), touched, OWNER, "left_semi")
     report = daily_report(lessons, keys, OWNER, sort=False)
     return imported, write_typist_version(report, reports_parent)
 
