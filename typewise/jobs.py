@@ -208,6 +208,11 @@ def key_totals(spark: SparkSession, root: str) -> DataFrame:
     return key_ops.key_totals(_data(spark, root).keys())
 
 
+def key_state(spark: SparkSession, root: str) -> DataFrame:
+    """Per typist and valid key: mergeable totals (sums, latency sum and count, extremes)."""
+    return key_ops.key_state(_data(spark, root).keys())
+
+
 def key_ttke(spark: SparkSession, root: str) -> DataFrame:
     """Per typist and valid key with a miss: least latency on misses."""
     return key_ops.key_ttke(_data(spark, root).keys())
