@@ -197,3 +197,22 @@ def test_changed_typists_daily_refresh_equals_full_rebuild_and_keeps_others(spar
 
     compact_typist_versions(spark, parent, daily_report_schema(("user_id",)))
     assert not mismatches([tuple(r) for r in read_daily_reports(spark, parent).collect()], full)
+
+
+def test_store_marks_equal_marks_of_all_stored_lessons(spark, scratch):
+    from typewise.operators.ingest import high_water_mark
+
+    stored = [
+        (1, 1, "2025-03-10T00:00:00.000Z", "us", "words", 10, 1000, 1, 200.0),
+        (2, 3, None, "us", "words", 10, 1000, 1, 200.0),
+        (3, 4, "2025-01-16T17:52:04-05:00", "us", "words", 10, 1000, 1, 200.0),
+    ]
+    store = store_with(spark, scratch, stored)
+    for export_id, (user, ts) in enumerate([(1, "2025-03-12T00:00:00.000Z"), (2, None), (4, "2025-01-17T00:00:00.000Z"),
+                                            (5, "2024-12-31T23:59:59.999Z")], start=1):
+        incremental_import(store, export_rows(spark, export(export_id, user, T0, [(ts, None)])))
+    lines = spark.createDataFrame([(6, "2018-01-01T00:00:00.000Z", "us", "words", "1", "1", "0", "1")], schemas.LESSON_CSV)
+    backfill(store, lines, spark.createDataFrame([], schemas.KEY_CSV))
+    expected = {r.user_id: r.mark for r in high_water_mark(store.lessons()).collect() if r.mark is not None}
+    assert {r.user_id: r.mark for r in store.marks().collect()} == expected
+    assert expected[4] == "2025-01-17T00:00:00.000Z" and 3 not in expected
