@@ -67,3 +67,16 @@ def test_small_side_is_broadcast_only_within_its_bound(spark):
         assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def exchanges(plan: str) -> list[str]:
+    return re.findall(r"Arguments: (\w+partitioning)\(", plan)
+
+
+def test_reports_shuffle_only_aggregated_rows(data):
+    daily = exchanges(plan_of(daily_report(data.lessons(), data.keys())))
+    # Lesson groups, then days, then one range exchange for the windows and the order.
+    assert daily == ["hashpartitioning", "hashpartitioning", "rangepartitioning"]
+    keys = exchanges(plan_of(key_report(data.keys())))
+    # Keys, then one range exchange for the per-typist windows and the order.
+    assert keys == ["hashpartitioning", "rangepartitioning"]
