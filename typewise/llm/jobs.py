@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typewise.llm.benchmark_overlap import benchmark_overlap
+from typewise.llm.language_id import predicted_languages
+from typewise.llm.language_model import text_scores
 from typewise.llm.pieces import decode_pieces, encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.similar_sets import similar_set_groups
@@ -81,3 +83,19 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", F.expr("int(score >= 0.7)").alias("predicted")
     )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability by a language model that learned from six sevenths of them."""
+    docs = texts(spark, folder)
+    scored = text_scores(docs, docs.where(fold(7) != 2), stager(spark, "document-scores"))
+    return scored.select("row.doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score").withColumn(
+        "held_out", fold(7) == 2
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    examples = table(spark, folder, "documents").where(fold(4) != 2).select("text", "lang")
+    found = predicted_languages(texts(spark, folder), examples).select("row.doc_id", "lang_pred", "score")
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
