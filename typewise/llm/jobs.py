@@ -8,14 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typewise.llm.benchmark_overlap import benchmark_overlap
+from typewise.llm.host_reputation import judged_addresses
 from typewise.llm.language_id import predicted_languages
 from typewise.llm.language_model import text_scores
+from typewise.llm.page_text import with_main_text
 from typewise.llm.pieces import decode_pieces, encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.similar_sets import similar_set_groups
 from typewise.llm.staging import stager
 from typewise.llm.toxicity import toxicity_scores
 
+ADDRESS_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -99,3 +109,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     examples = table(spark, folder, "documents").where(fold(4) != 2).select("text", "lang")
     found = predicted_languages(texts(spark, folder), examples).select("row.doc_id", "lang_pred", "score")
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by its host's reputation.
+
+    A page counts as good or bad by the quality label that has its id.
+    """
+    outcomes = table(spark, folder, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("good"))
+    return judged_addresses(table(spark, folder, "pages"), outcomes, ADDRESS_RULES, stager(spark, "address-verdicts"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    found = with_main_text(pages, stager(spark, "page-texts")).select("row.page_id", "row.url", "text")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
