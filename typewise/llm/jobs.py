@@ -11,6 +11,7 @@ from typewise.llm.benchmark_overlap import benchmark_overlap
 from typewise.llm.host_reputation import judged_addresses
 from typewise.llm.language_id import predicted_languages
 from typewise.llm.language_model import text_scores
+from typewise.llm.neighbours import nearest_vectors
 from typewise.llm.page_text import with_main_text
 from typewise.llm.pieces import decode_pieces, encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
@@ -125,3 +126,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", "html")
     found = with_main_text(pages, stager(spark, "page-texts")).select("row.page_id", "row.url", "text")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), stager(spark, "similar-vectors"))
