@@ -111,13 +111,13 @@ def _nearest(edges: DataFrame, most: int = DEGREE) -> DataFrame:
     return edges.withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= most).drop("rank")
 
 
-def neighbour_graph(nodes: DataFrame, stage: Stage, rounds: int = 3, still: float = 0.05) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, stage: Stage, rounds: int = 6, still: float = 0.05) -> DataFrame:
     """(node, other, squared distance) of about DEGREE near nodes for each row of `nodes` (node, vector).
 
     Rounds end early once fewer than the share `still` of the edges change.
     """
     count = max(nodes.count(), 1)
-    bits = max(0, ceil(log2(count / CELL_NODES)) + 1)
+    bits = max(0, ceil(log2(count / CELL_NODES)))
     size = nodes.select(F.size("vector")).first()
 
     def in_cells(dealing: int) -> DataFrame:
@@ -171,7 +171,7 @@ def _measured(pairs: DataFrame) -> DataFrame:
     return pairs.select("query", "node", "query_vector", "vector").mapInArrow(measure, "query long, node long, distance double")
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, stage: Stage, count: int = 10, width: int = 96) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, stage: Stage, count: int = 10, width: int = 160) -> DataFrame:
     """query_id, rank, vec_id and score: the `count` vectors found nearest to each query, by Euclidean distance.
 
     `vectors` has vec_id and embedding, `queries` vec_id; each query is one of the vectors and isn't its own
