@@ -24,6 +24,7 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre ti tú usted ustedes vos".split()
 NEAR_WORDS = 5
 LEXICON_WORDS = 200
+LEAST_RATIO = 20
 
 
 def _hashes(words: list[str]) -> np.ndarray:
@@ -85,8 +86,8 @@ def _features(lexicon: np.ndarray, pronouns: np.ndarray):
 def insult_lexicon(examples: DataFrame) -> list[str]:
     """The words that mark toxic rows of `examples` (text, toxic) most clearly, at most LEXICON_WORDS.
 
-    A word counts once a text. It is listed if it is in three toxic texts or more and its share of
-    toxic texts is ten times its share of the others or more.
+    A word counts once a text. It is listed if its share of toxic texts is ten times its share of the
+    others or more, and if chance can't explain this: a likelihood ratio of LEAST_RATIO or more.
     """
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")
     counts = (
@@ -94,11 +95,15 @@ def insult_lexicon(examples: DataFrame) -> list[str]:
         .where("word <> ''")
         .groupBy("word")
         .agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
-        .where("bad >= 3")
+        .where("bad > 0")
     )
     sizes = examples.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     odds = F.expr(f"(bad / {max(sizes[0], 1)}) / ((good + 0.5) / {max(sizes[1], 1)})")
-    top = counts.withColumn("odds", odds).where("odds >= 10").orderBy(F.desc("odds"), F.desc("bad"), "word").limit(LEXICON_WORDS)
+    rate = min(max(sizes[0] / max(sum(sizes), 1), 1e-6), 1 - 1e-6)
+    ratio = F.expr(
+        f"2 * (bad * ln(bad / ((bad + good) * {rate})) + good * ln(greatest(good, 1) / ((bad + good) * {1 - rate})))"
+    )
+    top = counts.withColumn("odds", odds).where((F.col("odds") >= 10) & (ratio >= LEAST_RATIO)).orderBy(F.desc("odds"), F.desc("bad"), "word").limit(LEXICON_WORDS)
     return [x.word for x in top.collect()]
 
 
