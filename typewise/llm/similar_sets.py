@@ -31,6 +31,8 @@ from typewise.llm.words import NOT_SPACE, Words, list_column, list_rows, mix, ru
 
 # Sets that are compared with each other in one task; larger groups are split into pairs of blocks.
 BLOCK_SETS = 2048
+# Pairs that are compared in one task.
+CELL_PAIRS = 8192
 
 
 def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -140,22 +142,28 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare_with_leader(percent: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            mine, my_bounds = list_rows(batch.column("shingles"))
-            theirs, their_bounds = list_rows(batch.column("leader_shingles"))
-            gaps = [
-                np.setxor1d(mine[a:b], theirs[c:d], assume_unique=True)
-                for a, b, c, d in zip(my_bounds[:-1], my_bounds[1:], their_bounds[:-1], their_bounds[1:], strict=True)
-            ]
-            lengths, sizes = np.array([len(x) for x in gaps], np.int64), np.diff(my_bounds)
-            linked = lengths * (100 + percent) <= (100 - percent) * (sizes + np.diff(their_bounds))
-            columns = [batch.column(x) for x in ("leader", "block", "member")]
-            gap_column = list_column(np.concatenate([*gaps, np.zeros(0, np.int64)]), lengths)
-            yield pa.record_batch(
-                [*columns, pa.array(sizes), pa.array(linked), gap_column],
-                ["leader", "block", "member", "size", "linked", "gap"],
-            )
+    """From a cell's pairs and the sets they need: each pair's answer and what its sets differ in."""
+
+    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        ids = np.asarray(sets.column("id"))
+        values, bounds = list_rows(sets.column("shingles").combine_chunks())
+        order = np.argsort(ids)
+        one, other = (order[np.searchsorted(ids, np.asarray(pairs.column(x)), sorter=order)] for x in ("member", "leader"))
+        gaps = [
+            np.setxor1d(values[bounds[a] : bounds[a + 1]], values[bounds[b] : bounds[b + 1]], assume_unique=True)
+            for a, b in zip(one, other, strict=True)
+        ]
+        sizes, lengths = np.diff(bounds), np.array([len(x) for x in gaps], np.int64)
+        linked = lengths * (100 + percent) <= (100 - percent) * (sizes[one] + sizes[other])
+        return pa.table(
+            {
+                "leader": pairs.column("leader"),
+                "member": pairs.column("member"),
+                "size": pa.array(sizes[one]),
+                "linked": pa.array(linked),
+                "gap": list_column(np.concatenate([*gaps, np.zeros(0, np.int64)]), lengths),
+            }
+        )
 
     return compare
 
@@ -263,32 +271,31 @@ def similar_set_groups(docs: DataFrame, stage: Stage, words: int = 3, percent: i
     )
     pairs = stage(lists.mapInArrow(_leaders, "leader long, member long").distinct())
 
-    blocks = stage(pairs.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")))
-    ids = stage(pairs.select("member").union(pairs.select("leader")).distinct())
-    sets = stage(
-        docs.join(ids, docs.doc_id == ids.member, "left_semi").mapInArrow(_whole_sets(words), "id long, shingles array<long>")
-    )
-    leader_sets = blocks.join(sets, blocks.leader == sets.id).select(
-        "leader", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("shingles").alias("leader_shingles")
-    )
-    placed = pairs.join(blocks, "leader").withColumn("block", F.expr("pmod(xxhash64(member), blocks)"))
+    # Leaders that are members of the same list mostly share their members. They are dealt to the same
+    # cell, to which each set travels once; groups of any size are spread over many cells.
+    above = pairs.groupBy("member").agg(F.min("leader").alias("root")).select(F.col("member").alias("leader"), "root")
+    rooted = stage(pairs.join(above, "leader", "left").select("leader", "member", F.coalesce("root", "leader").alias("root")))
+    parts = rooted.groupBy("root").agg(F.ceil(F.count("*") / CELL_PAIRS).alias("parts"))
+    cells = rooted.count() // CELL_PAIRS + 1
+    cell = F.expr(f"pmod(xxhash64(root, pmod(xxhash64(member), parts)), {cells})").alias("cell")
+    placed = stage(rooted.join(parts, "root").select("leader", "member", cell))
+    needed = stage(placed.select("cell", "member").union(placed.select("cell", "leader")).distinct().toDF("cell", "id"))
+    ids = needed.select(F.col("id").alias("doc_id")).distinct()
+    sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_whole_sets(words), "id long, shingles array<long>")
     compared = stage(
-        placed.join(sets, placed.member == sets.id)
-        .select("leader", "block", "member", "shingles")
-        .join(leader_sets, ["leader", "block"])
-        .mapInArrow(
-            _compare_with_leader(percent),
-            "leader long, block long, member long, size long, linked boolean, gap array<long>",
-        )
+        placed.groupBy("cell")
+        .cogroup(needed.join(sets, "id").select("cell", "id", "shingles").groupBy("cell"))
+        .applyInArrow(_compare_with_leader(percent), "leader long, member long, size long, linked boolean, gap array<long>")
     )
 
+    groups = compared.groupBy("leader").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all_linked"))
     open_groups = stage(
-        compared.groupBy("leader").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all_linked")).where("n > 1 and not all_linked").join(blocks, "leader").select("leader", "blocks")
+        groups.where("n > 1 and not all_linked").select("leader", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
     )
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     grouped = (
         compared.join(open_groups, "leader")
-        .withColumn("other", other)
+        .withColumn("block", F.expr("pmod(xxhash64(member), blocks)"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
         .select("leader", "low", "high", "member", "size", "linked", "gap")
