@@ -7,8 +7,10 @@ How the join stays exact without comparing all pairs:
    shingles than there are parts, so at least one part is equal. Index lists keyed by whole parts
    therefore bring every similar pair together, while a phrase that many documents share doesn't
    make a long list: the rest of a part would have to be equal as well.
-3. In each list the smallest set is the leader. Only the leader is compared with the whole sets of
-   the others; what remains is derived from these answers. Sets linked with the leader are linked
+3. Similar sets share several lists. Two sets that only meet in short lists are compared if they meet
+   often enough.
+4. In each long list the set of the smallest document is the leader. Only the leader is compared with the
+   whole sets of the others; what remains is derived from these answers. Sets linked with the leader are linked
    through it. For the others it is enough to compare their differences from the leader, which are
    short for similar sets, in blocks ordered by length; blocks whose lengths lie too far apart to
    hold a link are skipped.
@@ -31,6 +33,8 @@ from typewise.llm.words import NOT_SPACE, Words, list_column, list_rows, mix, ru
 
 # Sets that are compared with each other in one task; larger groups are split into pairs of blocks.
 BLOCK_SETS = 2048
+# All pairs of a list of this length or less are looked at; in longer lists the leader stands for them.
+SHORT_LIST = 16
 # Pairs that are compared in one task.
 CELL_PAIRS = 8192
 
@@ -71,11 +75,14 @@ def _size_classes(percent: int) -> tuple[list[int], list[int], list[int]]:
     return lows, parts, spare
 
 
-def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the index lists that a set stands in: one for each part, in each class of sizes."""
+def _part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the index lists that a set stands in: one for each part, in each class of sizes.
+
+    With each key stands in how many lists a similar set meets this one at least.
+    """
     lows, parts, spare = _size_classes(percent)
     own = int(np.searchsorted(lows, len(shingles), "right")) - 1
-    keys = []
+    keys, needs = [], []
     for level in (own, own + 1):
         if level > own and len(shingles) * 100 // percent < lows[level]:
             continue
@@ -86,12 +93,14 @@ def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         sums = np.add.reduceat(mix(shingles[order] + np.uint64(level)), first)
         used = part[first]
+        need = max(spare[level] + 1 - count + len(used), 1)
         if count - len(used) > spare[level]:
             empty = np.setdiff1d(np.arange(count), used)
             used = np.concatenate([used, empty])
             sums = np.concatenate([sums, np.zeros(len(empty), np.uint64)])
         keys.append(mix(sums ^ mix((used * 1024 + level + 1).astype(np.uint64))))
-    return np.concatenate(keys)
+        needs.append(np.full(len(used), min(need, 100), np.int8))
+    return np.concatenate(keys), np.concatenate(needs)
 
 
 def _summaries(size: int, percent: int):
@@ -99,16 +108,18 @@ def _summaries(size: int, percent: int):
         for batch in batches:
             for row, end, words in word_chunks(batch.column(1), NOT_SPACE, lower=True):
                 sets = _shingle_sets(words, size)
-                keys = [_part_keys(x, percent) if len(x) else x for x in sets]
+                keys, needs = zip(*[_part_keys(x, percent) if len(x) else (x, x.astype(np.int8)) for x in sets], strict=True)
+                lengths = np.array([len(x) for x in keys])
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(row, end - row),
                         pa.array([len(x) for x in sets], pa.int64()),
                         pa.array(np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)),
                         pa.array(np.array([mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64)),
-                        list_column(np.concatenate(keys).view(np.int64), np.array([len(x) for x in keys])),
+                        list_column(np.concatenate(keys).view(np.int64), lengths),
+                        list_column(np.concatenate(needs), lengths),
                     ],
-                    ["doc_id", "n_shingles", "sum_a", "sum_b", "keys"],
+                    ["doc_id", "n_shingles", "sum_a", "sum_b", "keys", "needs"],
                 )
 
     return summarise
@@ -125,20 +136,45 @@ def _whole_sets(size: int):
     return sets_of
 
 
-def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (key, doc_id) in that order: each list's smallest set with every other one."""
-    last_key, leader = None, 0
+def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (key, doc_id, need) in that order: all pairs of each short list, with the lists they have to share.
+
+    Of a long list each set comes with the leader only, as a pair marked `led`. The last list of a batch
+    waits for the next one while it is short; of a long one the leader is kept.
+    """
+
+    def pairs(keys, ids, needs, long_key) -> pa.RecordBatch:
+        new = np.concatenate([[True], keys[1:] != keys[:-1]])
+        first = np.flatnonzero(new)
+        group = np.cumsum(new) - 1
+        size = np.diff(np.append(first, len(keys)))[group]
+        led = (size > SHORT_LIST) | (keys == long_key if long_key is not None else False)
+        leader = ids[first][group]
+        rest = led & (leader != ids)
+        found = [(leader[rest], ids[rest], np.ones(rest.sum(), np.int8), np.ones(rest.sum(), bool))]
+        for step in range(1, SHORT_LIST):
+            at = np.flatnonzero((keys[step:] == keys[:-step]) & ~led[step:])
+            need = np.maximum(needs[at], needs[at + step])
+            found.append((ids[at], ids[at + step], need, np.zeros(len(at), bool)))
+        return pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["leader", "member", "need", "led"])
+
+    held, long_key = None, None
     for batch in batches:
-        keys, ids = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-        if not len(keys):
+        rows = [np.asarray(x) for x in batch.columns]
+        if held:
+            rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
+        if not len(rows[0]):
             continue
-        first = np.concatenate([[last_key is None or keys[0] != last_key], keys[1:] != keys[:-1]])
-        at = np.cumsum(first) - 1
-        heads = ids[first]
-        leaders = np.where(at < 0, leader, heads[np.maximum(at, 0)] if len(heads) else leader)
-        last_key, leader = keys[-1], leaders[-1]
-        pairs = np.unique(np.stack([leaders, ids])[:, leaders != ids], axis=1)
-        yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["leader", "member"])
+        start = int(np.searchsorted(rows[0], rows[0][-1]))
+        if len(rows[0]) - start > SHORT_LIST or rows[0][-1] == long_key:
+            yield pairs(*rows, long_key)
+            long_key, held = rows[0][-1], [x[start : start + 1] for x in rows]
+        else:
+            if start:
+                yield pairs(*(x[:start] for x in rows), long_key)
+            long_key, held = None, [x[start:] for x in rows]
+    if held:
+        yield pairs(*held, long_key)
 
 
 def _compare_with_leader(percent: int):
@@ -155,13 +191,16 @@ def _compare_with_leader(percent: int):
         ]
         sizes, lengths = np.diff(bounds), np.array([len(x) for x in gaps], np.int64)
         linked = lengths * (100 + percent) <= (100 - percent) * (sizes[one] + sizes[other])
+        led = np.asarray(pairs.column("led"))
+        kept = [x for x, keep in zip(gaps, led, strict=True) if keep]
         return pa.table(
             {
                 "leader": pairs.column("leader"),
                 "member": pairs.column("member"),
                 "size": pa.array(sizes[one]),
                 "linked": pa.array(linked),
-                "gap": list_column(np.concatenate([*gaps, np.zeros(0, np.int64)]), lengths),
+                "led": pairs.column("led"),
+                "gap": list_column(np.concatenate([*kept, np.zeros(0, np.int64)]), lengths * led),
             }
         )
 
@@ -257,43 +296,50 @@ def similar_set_groups(docs: DataFrame, stage: Stage, words: int = 3, percent: i
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summary = stage(
         docs.mapInArrow(
-            _summaries(words, percent), "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>"
+            _summaries(words, percent), "doc_id long, n_shingles long, sum_a long, sum_b long, keys array<long>, needs array<tinyint>"
         )
     )
     same = ["n_shingles", "sum_a", "sum_b"]
     distinct = stage(summary.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("set_id")))
     lists = (
-        summary.select("doc_id", "keys")
+        summary.select("doc_id", "keys", "needs")
         .join(distinct.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
-        .select(F.explode("keys").alias("key"), "doc_id")
+        .select(F.explode(F.arrays_zip("keys", "needs")).alias("x"), "doc_id")
+        .select(F.col("x.keys").alias("key"), "doc_id", F.col("x.needs").alias("need"))
         .repartition("key")
         .sortWithinPartitions("key", "doc_id")
     )
-    pairs = stage(lists.mapInArrow(_leaders, "leader long, member long").distinct())
+    pairs = stage(
+        lists.mapInArrow(_list_pairs, "leader long, member long, need tinyint, led boolean")
+        .groupBy("leader", "member")
+        .agg(F.count_if(~F.col("led")).alias("shared"), F.min("need").alias("need"), F.bool_or("led").alias("led"))
+        .where("led or shared >= need")
+        .select("leader", "member", "led")
+    )
 
     # Leaders that are members of the same list mostly share their members. They are dealt to the same
     # cell, to which each set travels once; groups of any size are spread over many cells.
     above = pairs.groupBy("member").agg(F.min("leader").alias("root")).select(F.col("member").alias("leader"), "root")
-    rooted = stage(pairs.join(above, "leader", "left").select("leader", "member", F.coalesce("root", "leader").alias("root")))
+    rooted = stage(pairs.join(above, "leader", "left").select("leader", "member", "led", F.coalesce("root", "leader").alias("root")))
     parts = rooted.groupBy("root").agg(F.ceil(F.count("*") / CELL_PAIRS).alias("parts"))
     cells = rooted.count() // CELL_PAIRS + 1
     cell = F.expr(f"pmod(xxhash64(root, pmod(xxhash64(member), parts)), {cells})").alias("cell")
-    placed = stage(rooted.join(parts, "root").select("leader", "member", cell))
+    placed = stage(rooted.join(parts, "root").select("leader", "member", "led", cell))
     needed = stage(placed.select("cell", "member").union(placed.select("cell", "leader")).distinct().toDF("cell", "id"))
     ids = needed.select(F.col("id").alias("doc_id")).distinct()
     sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_whole_sets(words), "id long, shingles array<long>")
     compared = stage(
         placed.groupBy("cell")
         .cogroup(needed.join(sets, "id").select("cell", "id", "shingles").groupBy("cell"))
-        .applyInArrow(_compare_with_leader(percent), "leader long, member long, size long, linked boolean, gap array<long>")
+        .applyInArrow(_compare_with_leader(percent), "leader long, member long, size long, linked boolean, led boolean, gap array<long>")
     )
 
-    groups = compared.groupBy("leader").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all_linked"))
+    groups = compared.where("led").groupBy("leader").agg(F.count("*").alias("n"), F.bool_and("linked").alias("all_linked"))
     open_groups = stage(
         groups.where("n > 1 and not all_linked").select("leader", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
     )
     grouped = (
-        compared.join(open_groups, "leader")
+        compared.where("led").join(open_groups, "leader")
         .withColumn("block", F.expr("pmod(xxhash64(member), blocks)"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
