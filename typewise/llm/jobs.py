@@ -13,7 +13,7 @@ from typewise.llm.language_id import predicted_languages
 from typewise.llm.language_model import text_scores
 from typewise.llm.neighbours import nearest_vectors
 from typewise.llm.page_text import with_main_text
-from typewise.llm.pieces import decode_pieces, encode_pieces
+from typewise.llm.pieces import encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.similar_sets import similar_set_groups
 from typewise.llm.staging import stager
@@ -75,12 +75,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as ids of SentencePiece pieces, and the text that these decode to."""
-    model = piece_model()
-    encoded = encode_pieces(texts(spark, folder), model).select("row.doc_id", "ids")
-    return decode_pieces(encoded, model).select(
+    return encode_pieces(texts(spark, folder), piece_model()).select(
         "row.doc_id",
-        F.size("row.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("row.ids", ","), 256).alias("ids_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

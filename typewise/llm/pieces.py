@@ -27,7 +27,7 @@ from typewise.llm.words import CHUNK_BYTES, text_bytes
 SPACE = "▁"
 LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"
 # Encoded words remembered by each Python worker; the memory starts anew when it is full.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -171,6 +171,8 @@ def piece_table(model: bytes) -> PieceTable:
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Each row of `docs` (text and any other columns) as `row`, with the ids of its text as `ids`.
 
+    `decoded` holds the text that the ids decode to, made on the spot so that ids needn't travel twice.
+
     `model` holds the bytes of a SentencePiece model file. The ids are those of the sentencepiece
     library without begin and end marks. A null or empty text has none.
     """
@@ -183,10 +185,11 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
             end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + CHUNK_BYTES, "right")) - 1)
             ids = [table.encode(x or "") for x in column.slice(first, end - first).to_pylist()]
             offsets = np.fromiter(chain([0], map(len, ids)), np.int64).cumsum().astype(np.int32)
-            yield first, end, [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
+            decoded = pa.array([table.decode(x.tolist()) for x in ids], pa.string())
+            yield first, end, [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))), decoded]
             first = end
 
-    return beside_rows(docs, "text", "ids array<int>", encode)
+    return beside_rows(docs, "text", "ids array<int>, decoded string", encode)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -36,7 +36,7 @@ BLOCK_SETS = 2048
 # All pairs of a list of this length or less are looked at; in longer lists the leader stands for them.
 SHORT_LIST = 16
 # Pairs that are compared in one task.
-CELL_PAIRS = 8192
+CELL_PAIRS = 4096
 
 
 def _shingle_sets(words: Words, size: int) -> list[np.ndarray]:
