@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from typewise.llm.benchmark_overlap import benchmark_overlap
 from typewise.llm.jobs import piece_model, table
-from typewise.llm.pieces import decode_pieces, encode_pieces
+from typewise.llm.pieces import encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.similar_sets import similar_set_groups
 from typewise.llm.staging import stager
@@ -49,9 +49,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their token ids, and the text that these decode to as `decoded`."""
-    model = piece_model()
-    encoded = encode_pieces(docs, model).select("row.*", "ids")
-    return decode_pieces(encoded, model).select("row.*", "decoded")
+    return encode_pieces(docs, piece_model()).select("row.*", "ids", "decoded")
 
 
 STAGES = [
