@@ -108,3 +108,10 @@ def test_rates(spark):
 def test_clip_keeps_null(spark):
     df = spark.createDataFrame([(-0.5,), (0.3,), (1.7,), (None,)], "x double")
     assert [r[0] for r in df.select(clip_unit("x")).collect()] == [0.0, 0.3, 1.0, None]
+
+
+def test_cells_with_a_final_newline_are_no_numbers(spark):
+    from typewise.functions.keys import decimal_number, whole_number
+
+    row = spark.createDataFrame([("112\n",)], "cell string").select(whole_number("cell").alias("a"), decimal_number("cell").alias("b")).first()
+    assert (row.a, row.b) == (None, None)

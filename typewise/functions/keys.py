@@ -14,9 +14,9 @@ SURROGATE_LAST = 57343
 RARE_KEY_ATTEMPTS = 200
 
 # A count cell: optional sign, digits, optionally a decimal part of zeros ('112.0').
-_WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
+_WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
 # A decimal number cell such as '234.991', '-1', '.5' or '1e3'.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

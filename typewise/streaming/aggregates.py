@@ -98,7 +98,7 @@ KEY_TOTALS = schemas.with_by(
 
 
 def lesson_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.LESSON_LOG)
+    reader = spark.readStream.schema(schemas.LESSON_LOG).option("maxFileAge", "36500d")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files:
@@ -107,7 +107,7 @@ def lesson_stream(spark: SparkSession, folder: str, pattern: str | None = None,
 
 
 def key_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.KEY_LOG)
+    reader = spark.readStream.schema(schemas.KEY_LOG).option("maxFileAge", "36500d")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files:

@@ -26,6 +26,8 @@ from typewise.sources.store import RawStore
 def export_file_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Export rows of the files arriving under `root` (laid out as in `typewise.sources.exports`)."""
     reader = spark.readStream.schema(export_files_schema()).option("wholetext", True)
+    # Files count however much older they are than the newest one.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(root).withColumn("file_path", F.col("_metadata.file_path"))
