@@ -108,7 +108,7 @@ def test_files_imported_in_order_equal_one_at_a_time(spark, scratch):
     expected = lesson_ts(one_by_one.appended_lessons())
     all_rows = [row for export_id, user, at, stamps in files for row in export(export_id, user, at, [(t, None) for t in stamps])]
     together = store_with(spark, f"{scratch}/b", stored)
-    got = rows_after_file_marks(export_rows(spark, all_rows), together.marks())
+    got = rows_after_file_marks(export_rows(spark, all_rows), together.export_marks(""))
     assert lesson_ts(got) == expected
 
 
@@ -126,7 +126,7 @@ def test_changed_typists_refresh_equals_full_rebuild_and_keeps_others(spark, scr
     from tests.builders import key_rows
     from tests.compare import mismatches
     from typewise.operators.keys import key_report
-    from typewise.plans.imports import build_key_reports, read_key_reports, refresh_changed_typists
+    from typewise.plans.imports import catch_up_key_reports, read_key_reports, refresh_changed_typists
 
     base_l, base_k = f"{scratch}/base_l", f"{scratch}/base_k"
     lesson_rows(spark, [
@@ -140,7 +140,7 @@ def test_changed_typists_refresh_equals_full_rebuild_and_keeps_others(spark, scr
     ]).write.parquet(base_k)
     store = RawStore(spark, f"{scratch}/store", [base_l], [base_k])
     state, reports = f"{scratch}/state", f"{scratch}/reports"
-    build_key_reports(store.keys(), state, reports)
+    catch_up_key_reports(store, state, reports)
     before = [tuple(r) for r in read_key_reports(spark, reports).where("user_id = 2").collect()]
     exports = export_rows(spark, export(5, 1, T0, [
         ("2025-03-11T00:00:00.000Z", [("97", 10, 2, 80), ("99", 1, 1, 0)]),

@@ -69,6 +69,34 @@ def test_small_side_is_broadcast_only_within_its_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_join_beyond_the_bound_spreads_one_typist_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from typewise.operators.joins import join_small
+
+    large = spark.range(2_000).selectExpr("7L AS user_id", "id")
+    small = spark.range(20).selectExpr("id AS user_id").groupBy("user_id").agg(F.max("user_id").alias("mark"))
+    previous = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = join_small(large, small, "user_id", "left", max_rows=10)
+        assert joined.columns == ["user_id", "id", "mark"]
+        tasks = joined.groupBy(F.spark_partition_id(), "mark").count().collect()
+        assert len(tasks) > 3 and sum(r["count"] for r in tasks) == 2_000 and {r.mark for r in tasks} == {7}
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+def test_import_filters_exports_without_shuffling_histograms(data):
+    from typewise.operators.ingest import high_water_mark, rows_to_import
+
+    plan = plan_of(rows_to_import(data.exports(), high_water_mark(data.lessons())))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("histogram" in columns for columns in shuffled)
+
+
 def exchanges(plan: str) -> list[str]:
     return re.findall(r"Arguments: (\w+partitioning)\(", plan)
 

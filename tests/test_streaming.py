@@ -32,10 +32,10 @@ def test_daily_lessons_stream_restarts_without_double_counting(spark, scratch):
     for part, (a, b) in enumerate([(0, 30), (30, 60), (60, 90)]):
         if part == 2:
             # First run takes the first two files, the restart the third one.
-            first = run_daily_lessons_stream(spark, src, None, f"{scratch}/work", max_files=1)
+            first = run_daily_lessons_stream(spark, src, f"{scratch}/work", max_files=1)
             assert first.count() > 0
         lesson_rows(spark, all_rows[a:b]).coalesce(1).write.mode("append").parquet(src)
-    result = run_daily_lessons_stream(spark, src, None, f"{scratch}/work", max_files=1)
+    result = run_daily_lessons_stream(spark, src, f"{scratch}/work", max_files=1)
     expected = daily_lessons(lesson_rows(spark, all_rows))
     assert not mismatches([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()])
 
@@ -45,13 +45,22 @@ def test_key_totals_stream_matches_batch(spark, scratch):
     rows = [(i, 1 + i % 2, f"2025-03-0{1 + i % 3}T00:00:00.000Z", 97, [" ", "a", "", None, "ж"][i % 5],
              i % 7 if i % 9 else None, i % 2, 100 + i) for i in range(60)]
     key_rows(spark, rows[:25]).coalesce(1).write.mode("append").parquet(src)
-    run_key_totals_stream(spark, src, None, f"{scratch}/work", max_files=1)
+    run_key_totals_stream(spark, src, f"{scratch}/work", max_files=1)
     key_rows(spark, rows[25:]).coalesce(1).write.mode("append").parquet(src)
-    result = run_key_totals_stream(spark, src, None, f"{scratch}/work", max_files=1)
+    result = run_key_totals_stream(spark, src, f"{scratch}/work", max_files=1)
     expected = key_totals(key_rows(spark, rows))
     assert not mismatches([tuple(r) for r in result.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_stream_jobs_take_tables_stored_as_part_files(spark, scratch):
+    from typewise import jobs
+
+    lesson_rows(spark, _lessons(0, 60)).repartition(3).write.parquet(f"{scratch}/lesson_log.parquet")
+    got = jobs.streaming_daily_lessons(spark, scratch).collect()
+    assert not mismatches([tuple(r) for r in got], [tuple(r) for r in jobs.daily_lessons(spark, scratch).collect()])
+    assert got
+
+
 def _export_file(root, user, export_id, day, stamps):
     at = f"2025-04-{day:02d}T00:00:00.000Z"
     lessons = [{"timeStamp": ts, "length": 10, "errors": 1, "speed": 200.0,

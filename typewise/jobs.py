@@ -20,6 +20,7 @@ from typewise.operators import daily as daily_ops
 from typewise.operators import ingest as ingest_ops
 from typewise.operators import keys as key_ops
 from typewise.operators import quality as quality_ops
+from typewise.operators import trends as trend_ops
 from typewise.plans import imports as import_plans
 from typewise.plans import reports as report_plans
 from typewise.session import run_folder
@@ -468,7 +469,7 @@ def refresh_changed_typists(spark: SparkSession, root: str) -> DataFrame:
     data = _data(spark, root)
     store, run = _store(spark, root, "refresh_changed_typists")
     state_parent, reports_parent = f"{run}/{import_plans.KEY_STATE}", f"{run}/{import_plans.KEY_REPORTS}"
-    import_plans.build_key_reports(store.keys(), state_parent, reports_parent)
+    import_plans.catch_up_key_reports(store, state_parent, reports_parent)
     _, written = import_plans.refresh_changed_typists(store, data.exports(), state_parent, reports_parent)
     if written is None:
         return spark.createDataFrame([], outputs.key_report_schema(TYPIST))
@@ -480,14 +481,37 @@ def refresh_daily_changed_typists(spark: SparkSession, root: str) -> DataFrame:
     data = _data(spark, root)
     store, run = _store(spark, root, "refresh_daily_changed_typists")
     parent = f"{run}/{import_plans.DAILY_REPORTS}"
-    full = daily_ops.daily_report(store.lessons(), store.keys(), TYPIST, sort=False)
-    import_plans.write_typist_version(full, parent, complete=True)
+    import_plans.catch_up_daily_reports(store, parent)
     _, written = import_plans.refresh_daily_changed_typists(store, data.exports(), parent)
     if written is None:
         return spark.createDataFrame([], outputs.daily_report_schema(TYPIST))
     return spark.read.schema(outputs.daily_report_schema(TYPIST)).parquet(written)
 
 
+def catch_up_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Stored reports brought up to date after an import and a backfill that no report run followed.
+
+    The reports are first built from the stored tables. Returns the key reports of all typists.
+    """
+    data = _data(spark, root)
+    store, run = _store(spark, root, "catch_up_reports")
+    import_plans.catch_up_reports(store, run)
+    import_plans.incremental_import(store, data.exports())
+    import_plans.backfill(store, data.lesson_csv(), data.key_csv())
+    import_plans.catch_up_reports(store, run)
+    return import_plans.read_key_reports(spark, f"{run}/{import_plans.KEY_REPORTS}")
+
+
+def weak_keys_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Each typist's weak keys as they stood at the end of every week they practised."""
+    return trend_ops.weak_keys_weekly(_data(spark, root).keys())
+
+
+def key_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Per typist and key: how latency and miss rate change from day to day."""
+    return trend_ops.key_trends(_data(spark, root).keys())
+
+
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of one refresh per typist with exports."""
     data = _data(spark, root)
@@ -537,13 +561,19 @@ def lessons_without_keystats(spark: SparkSession, root: str) -> DataFrame:
 # Streams ----------------------------------------------------------------------
 
 
+def _stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """The table's path as a pattern: file streams take a pattern that matches one file, but no plain file path."""
+    path = _data(spark, root).path(name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def streaming_daily_lessons(spark: SparkSession, root: str) -> DataFrame:
     """Daily lesson aggregates kept current over the lesson store read as a stream."""
     work = run_folder(spark, "streaming_daily_lessons")
-    return stream_aggs.run_daily_lessons_stream(spark, root, "lesson_log.parquet", work)
+    return stream_aggs.run_daily_lessons_stream(spark, _stream_path(spark, root, "lesson_log"), work)
 
 
 def streaming_key_totals(spark: SparkSession, root: str) -> DataFrame:
     """Key totals kept current over the key store read as a stream."""
     work = run_folder(spark, "streaming_key_totals")
-    return stream_aggs.run_key_totals_stream(spark, root, "key_log.parquet", work)
+    return stream_aggs.run_key_totals_stream(spark, _stream_path(spark, root, "key_log"), work)

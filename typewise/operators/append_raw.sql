@@ -22,28 +22,9 @@ new_lessons AS (
     SELECT user_id, "timeStamp", layout, "textType", length, time AS time_ms, errors, CASE WHEN isnan(speed) THEN NULL ELSE speed END AS speed
     FROM imported
 ),
-new_entries AS (
-    SELECT user_id, "timeStamp", unnest(histogram) AS h FROM imported
-),
-new_keys AS (
-    SELECT user_id, "timeStamp",
-           CASE WHEN regexp_full_match(h."codePoint", '[+-]?[0-9]+(\.0+)?') THEN TRY_CAST(regexp_replace(h."codePoint", '\.0+$', '') AS BIGINT) END AS "codePoint",
-           h."hitCount" AS "hitCount", h."missCount" AS "missCount", h."timeToType" AS "timeToType_ms"
-    FROM new_entries
-),
-new_keys_decoded AS (
-    SELECT user_id, "timeStamp", "codePoint", CASE WHEN "codePoint" BETWEEN 0 AND 1114111 AND NOT ("codePoint" BETWEEN 55296 AND 57343) THEN chr(CAST("codePoint" AS INTEGER)) END AS key,
-           "hitCount", "missCount", "timeToType_ms"
-    FROM new_keys
-),
 all_lessons AS (
     SELECT user_id, "timeStamp", layout, "textType", length, time_ms, errors, speed FROM lesson_log
     UNION ALL
     SELECT * FROM new_lessons
-),
-all_keys AS (
-    SELECT user_id, "timeStamp", "codePoint", key, "hitCount", "missCount", "timeToType_ms" FROM key_log
-    UNION ALL
-    SELECT * FROM new_keys_decoded
 )
 SELECT * FROM all_lessons

@@ -126,24 +126,20 @@ def newest_exports(exports: DataFrame) -> DataFrame:
 
 def newest_export_rows(exports: DataFrame) -> DataFrame:
     """The rows of each typist's newest export only."""
-    return exports.join(newest_exports(exports), ["user_id", "export_id"], "left_semi")
+    return join_small(exports, newest_exports(exports), ["user_id", "export_id"], "left_semi")
 
 
-def after_mark(
-    rows: DataFrame, marks: DataFrame, by: Sequence[str] = TYPIST, check_size: bool = False
-) -> DataFrame:
+def after_mark(rows: DataFrame, marks: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     """Rows strictly after their typist's mark as text; every row of a typist without a mark.
 
-    A NULL timestamp is kept only while the typist has no mark. With
-    `check_size` (for marks that are cheap to count, such as the store's mark
-    tables), the marks are broadcast when they are counted to be small.
+    A NULL timestamp is kept only while the typist has no mark.
     """
     by = list(by)
     if not by:
         # Pooled rows have one mark: a single aggregated value, used as a literal.
         mark = marks.first()["mark"]
         return rows if mark is None else rows.where(F.col("timeStamp") > F.lit(mark))
-    joined = join_small(rows, marks, by, "left") if check_size else rows.join(marks, by, "left")
+    joined = join_small(rows, marks, by, "left")
     return joined.where(F.col("mark").isNull() | (F.col("timeStamp") > F.col("mark"))).drop("mark")
 
 
@@ -160,7 +156,7 @@ def rows_to_import(exports: DataFrame, marks: DataFrame) -> DataFrame:
     Returns export rows (with histogram) so lesson and key rows can both be
     derived from them.
     """
-    return after_mark(newest_export_rows(exports), marks, check_size=True)
+    return after_mark(newest_export_rows(exports), marks)
 
 
 def dropped_late_lessons(exports: DataFrame, stored_lessons: DataFrame) -> DataFrame:
@@ -170,9 +166,9 @@ def dropped_late_lessons(exports: DataFrame, stored_lessons: DataFrame) -> DataF
     without a mark have none.
     """
     marks = high_water_mark(stored_lessons).where(F.col("mark").isNotNull())
+    stamps = exports.select("user_id", "export_id", "exported_at", "timeStamp")
     late = (
-        newest_export_rows(exports)
-        .join(marks, "user_id")
+        join_small(newest_export_rows(stamps), marks, "user_id")
         .where(F.col("timeStamp").isNotNull() & (F.col("timeStamp") <= F.col("mark")))
         .groupBy("user_id", "timeStamp")
         .agg(F.count(F.lit(1)).alias("export_rows"))
@@ -181,31 +177,55 @@ def dropped_late_lessons(exports: DataFrame, stored_lessons: DataFrame) -> DataF
     return late.join(stored.distinct(), ["user_id", "timeStamp"], "left_anti")
 
 
-def file_marks(files: DataFrame, stored_marks: DataFrame) -> DataFrame:
-    """The mark each export file is imported against when files are imported in order.
+def marks_without(stored_marks: DataFrame) -> DataFrame:
+    """Per typist: the greatest stored mark, the export that left it, and the greatest other mark."""
+    strongest = Window.partitionBy("user_id").orderBy(F.desc("mark"), F.desc("export_id"))
+    place = F.col("place")
+    return (
+        stored_marks.groupBy("user_id", "export_id")
+        .agg(F.max("mark").alias("mark"))
+        .withColumn("place", F.row_number().over(strongest))
+        .where(place <= 2)
+        .groupBy("user_id")
+        .agg(
+            F.max(F.when(place == 1, F.col("mark"))).alias("mark"),
+            F.max(F.when(place == 1, F.col("export_id"))).alias("left_by"),
+            F.max(F.when(place == 2, F.col("mark"))).alias("other_mark"),
+        )
+    )
+
 
-    `files` has one row per export file: user_id, export_id, exported_at and
-    max_ts, the file's greatest timestamp. A file's mark is the greatest of
-    the stored mark and the timestamps of the typist's earlier files (by
-    exported_at, then export_id): exactly the mark that importing the files
-    one after another would leave. The window holds one row per file.
+def file_marks(files: DataFrame, stored_marks: DataFrame) -> DataFrame:
+    """The mark each export is imported against when exports are imported in order.
+
+    `files` has one row per export: user_id, export_id, exported_at and
+    max_ts, its greatest timestamp. An export's mark is the greatest of the
+    stored marks and the timestamps of the typist's earlier exports (by
+    exported_at, then export_id): exactly the mark that importing them one
+    after another would leave. Marks left by other parts of the same export
+    don't count, so an export may arrive in several files. The window holds
+    one row per export.
     """
     earlier = (
         Window.partitionBy("user_id")
         .orderBy("exported_at", "export_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    own = F.col("left_by") == F.col("export_id")
+    stored = F.when(own, F.col("other_mark")).otherwise(F.col("mark"))
     return (
         files.withColumn("earlier_max", F.max("max_ts").over(earlier))
-        .join(stored_marks, "user_id", "left")
-        .select("user_id", "export_id", F.greatest("mark", "earlier_max").alias("mark"))
+        .join(marks_without(stored_marks), "user_id", "left")
+        .select("user_id", "export_id", F.greatest(stored, "earlier_max").alias("mark"))
     )
 
 
 def rows_after_file_marks(exports: DataFrame, stored_marks: DataFrame) -> DataFrame:
-    """Rows of every export file that an in-order import of the files appends.
+    """Rows of every export that an in-order import of the exports appends.
 
-    `stored_marks` has one row per typist with a stored lesson (user_id, mark).
+    `stored_marks` (user_id, export_id, mark) are the timestamps that earlier
+    imports left; export_id is NULL unless the mark comes from a part of an
+    export whose other parts may still arrive.
     """
     files = exports.groupBy("user_id", "export_id").agg(
         F.max("exported_at").alias("exported_at"), F.max("timeStamp").alias("max_ts")

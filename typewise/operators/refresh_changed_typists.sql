@@ -36,11 +36,6 @@ new_keys_decoded AS (
            "hitCount", "missCount", "timeToType_ms"
     FROM new_keys
 ),
-all_lessons AS (
-    SELECT user_id, "timeStamp", layout, "textType", length, time_ms, errors, speed FROM lesson_log
-    UNION ALL
-    SELECT * FROM new_lessons
-),
 all_keys AS (
     SELECT user_id, "timeStamp", "codePoint", key, "hitCount", "missCount", "timeToType_ms" FROM key_log
     UNION ALL

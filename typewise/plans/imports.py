@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,12 +20,12 @@ from typewise.operators.ingest import (
 )
 from typewise.operators.daily import daily_report
 from typewise.operators.joins import join_small
-from typewise.operators.keys import key_state, merge_key_states, report_from_state
+from typewise.operators.keys import key_state, merge_key_states, report_from_state, weak_keys
 from typewise.plans.reports import ReportOutputs, build_reports
 from typewise.sources import folders
 from typewise.sources.backfill import import_keystats_csv, import_lessons_csv
 from typewise.sources.reports import daily_report_schema, key_report_schema
-from typewise.sources.store import Batch, RawStore
+from typewise.sources.store import Batch, Origin, RawStore
 
 OWNER = ("user_id",)
 
@@ -36,14 +37,20 @@ class ImportResult:
     batch: Batch | None
 
 
-def append_export_rows(store: RawStore, rows: DataFrame) -> Batch:
+def append_export_rows(store: RawStore, rows: DataFrame, origin: Origin | None = None) -> Batch:
     """Append the lesson rows and key rows of export rows as one batch (key rows first).
 
     Histogram entries whose code point gives no key stay in the key rows with
-    a NULL key and are also written apart, to the batch's quarantine.
+    a NULL key and are also written apart, to the batch's quarantine. With
+    an `origin`, the batch's marks are kept for each export.
     """
+    marks = None
+    if origin:
+        dated = rows.where(F.col("timeStamp").isNotNull())
+        marks = dated.groupBy("user_id", "export_id").agg(F.max("timeStamp").alias("mark"))
+        marks = marks.withColumn("stream", F.lit(origin.stream))
     return store.append(
-        flatten_lessons(rows, OWNER), flatten_keystats(rows, OWNER), quarantine=invalid_code_points(rows)
+        flatten_lessons(rows, OWNER), flatten_keystats(rows, OWNER), invalid_code_points(rows), marks, origin
     )
 
 
@@ -87,28 +94,23 @@ def refresh(store: RawStore, exports: DataFrame, out_root: str) -> RefreshResult
     return RefreshResult(imported, outputs)
 
 
-def touched_typists(store: RawStore, batch: Batch | None) -> DataFrame:
-    """Typists with at least one lesson or key row in `batch`."""
-    spark = store.spark
-    if batch is None:
-        return spark.createDataFrame([], "user_id long")
-    return (
-        store.batch_lessons(batch)
-        .select("user_id")
-        .unionByName(store.batch_keys(batch).select("user_id"))
-        .distinct()
-    )
+def touched_typists(store: RawStore, batches: Sequence[Batch]) -> DataFrame:
+    """Typists with at least one lesson or key row in `batches`."""
+    lessons, keys = store.appended_lessons(batches), store.appended_keys(batches)
+    return lessons.select("user_id").unionByName(keys.select("user_id")).distinct()
 
 
-KEY_REPORTS = "key_reports"
 KEY_STATE = "key_state"
-VERSION = "version"
-
+KEY_REPORTS = "key_reports"
+WEAK_KEYS = "weak_keys"
+DAILY_REPORTS = "daily_reports"
 
+VERSION = "version"
 COMPLETE = "_COMPLETE"
+BATCH_DIGITS = 8
 
 
-def write_typist_version(rows: DataFrame, parent: str, complete: bool = False) -> str:
+def write_typist_version(rows: DataFrame, parent: str, complete: bool = False, merged: int = 0) -> str:
     """Write rows of some typists as a new version of a per-typist table; returns its folder.
 
     Each version holds the complete rows of the typists it contains; a
@@ -116,9 +118,11 @@ def write_typist_version(rows: DataFrame, parent: str, complete: bool = False) -
     so writing a version replaces exactly its typists' rows and leaves
     everyone else's untouched, without rewriting or deleting anything. A
     `complete` version holds every typist, so readers start from the newest
-    one and never look further back.
+    one and never look further back. `merged` is the number of the last store
+    batch that the table covers with this version; it is part of the folder's
+    name, so a version and what it covers are committed together.
     """
-    _, name = folders.next_name(rows.sparkSession, parent, VERSION)
+    _, name = folders.next_name(rows.sparkSession, parent, VERSION, f"{merged:0{BATCH_DIGITS}d}")
     path = f"{parent.rstrip('/')}/{name}"
     rows.write.mode("errorifexists").parquet(path)
     if complete:
@@ -126,6 +130,12 @@ def write_typist_version(rows: DataFrame, parent: str, complete: bool = False) -
     return path
 
 
+def merged_through(spark: SparkSession, parent: str) -> int | None:
+    """Number of the last store batch that a per-typist table covers; None before its first build."""
+    newest = folders.latest(spark, parent, VERSION)
+    return None if newest is None else int(newest.token[:BATCH_DIGITS])
+
+
 def read_typist_versions(spark: SparkSession, parent: str, schema) -> DataFrame:
     """Current rows of every typist: each typist's rows from the newest version containing them.
 
@@ -152,7 +162,8 @@ def read_typist_versions(spark: SparkSession, parent: str, schema) -> DataFrame:
 
 def compact_typist_versions(spark: SparkSession, parent: str, schema) -> str:
     """Write the current rows of every typist as one complete version."""
-    return write_typist_version(read_typist_versions(spark, parent, schema), parent, complete=True)
+    rows = read_typist_versions(spark, parent, schema)
+    return write_typist_version(rows, parent, complete=True, merged=merged_through(spark, parent) or 0)
 
 
 def read_key_reports(spark: SparkSession, parent: str) -> DataFrame:
@@ -160,66 +171,107 @@ def read_key_reports(spark: SparkSession, parent: str) -> DataFrame:
     return read_typist_versions(spark, parent, key_report_schema(OWNER))
 
 
-def build_key_reports(keys: DataFrame, state_parent: str, reports_parent: str) -> None:
-    """Full build: the key state and key reports of every typist, as new versions."""
-    state = key_state(keys, OWNER).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_typist_version(state, state_parent, complete=True)
-        write_typist_version(report_from_state(state, OWNER, sort=False), reports_parent, complete=True)
-    finally:
-        state.unpersist()
+def _catch_up(
+    store: RawStore,
+    batches: Sequence[Batch],
+    parent: str,
+    rows_of: Callable[[Sequence[Batch], DataFrame | None], DataFrame],
+) -> str | None:
+    """Bring a per-typist table up to the last of `batches`, the store's complete batches.
+
+    `rows_of(missing, typists)` gives the rows of the typists with rows in the
+    batches that the table lacks, or everyone's at its first build, when
+    `typists` is None. Returns the version written, or None if none was missing.
+    """
+    last = batches[-1].seq if batches else 0
+    merged = merged_through(store.spark, parent)
+    if merged is None:
+        return write_typist_version(rows_of(batches, None), parent, complete=True, merged=last)
+    missing = [b for b in batches if b.seq > merged]
+    if not missing:
+        return None
+    return write_typist_version(rows_of(missing, touched_typists(store, missing)), parent, merged=last)
+
+
+def _rows_of(rows: DataFrame, typists: DataFrame | None) -> DataFrame:
+    return rows if typists is None else join_small(rows, typists, OWNER, "left_semi")
+
+
+def catch_up_key_reports(store: RawStore, state_parent: str, reports_parent: str) -> str | None:
+    """Merge every store batch that the key reports lack; returns the report version written.
+
+    The typists' stored key state is merged with the state of the missing
+    batches' key rows alone, so older key rows are never read again; merging
+    sums, counts and extremes is exact, so the result equals a full rebuild.
+    State and reports each know the last batch they cover, so a run that
+    stopped at any point, or a batch that another job appended, is made good
+    by the next run.
+    """
+    spark, batches = store.spark, store.batches()
+
+    def state(missing: Sequence[Batch], typists: DataFrame | None) -> DataFrame:
+        if typists is None:
+            return key_state(store.keys(batches), OWNER)
+        stored = _rows_of(read_typist_versions(spark, state_parent, key_state_schema()), typists)
+        return merge_key_states([stored, key_state(store.appended_keys(missing), OWNER)], OWNER)
+
+    def report(missing: Sequence[Batch], typists: DataFrame | None) -> DataFrame:
+        current = _rows_of(read_typist_versions(spark, state_parent, key_state_schema()), typists)
+        return report_from_state(current, OWNER, sort=False)
+
+    _catch_up(store, batches, state_parent, state)
+    return _catch_up(store, batches, reports_parent, report)
+
+
+def catch_up_daily_reports(store: RawStore, reports_parent: str) -> str | None:
+    """Rebuild the daily reports of typists in store batches that the reports lack.
+
+    Their lesson and key rows are picked from the store with a semi-join
+    before any aggregation, so only their rows are shuffled; every rolling
+    mean is recomputed over their whole history, so the rows equal a full
+    rebuild. Returns the version written.
+    """
+    batches = store.batches()
+
+    def report(missing: Sequence[Batch], typists: DataFrame | None) -> DataFrame:
+        lessons, keys = _rows_of(store.lessons(batches), typists), _rows_of(store.keys(batches), typists)
+        return daily_report(lessons, keys, OWNER, sort=False)
+
+    return _catch_up(store, batches, reports_parent, report)
+
+
+def catch_up_reports(store: RawStore, root: str) -> None:
+    """Bring the key reports, weak-key lists and daily reports under `root` up to date with the store.
+
+    Builds them on the first run. Later runs merge each batch that a report
+    lacks exactly once, whichever job appended it; a repeat run writes nothing.
+    """
+    catch_up_key_reports(store, f"{root}/{KEY_STATE}", f"{root}/{KEY_REPORTS}")
+
+    def weak(missing: Sequence[Batch], typists: DataFrame | None) -> DataFrame:
+        return weak_keys(_rows_of(read_key_reports(store.spark, f"{root}/{KEY_REPORTS}"), typists), OWNER)
+
+    _catch_up(store, store.batches(), f"{root}/{WEAK_KEYS}", weak)
+    catch_up_daily_reports(store, f"{root}/{DAILY_REPORTS}")
 
 
 def refresh_changed_typists(
     store: RawStore, exports: DataFrame, state_parent: str, reports_parent: str
 ) -> tuple[ImportResult, str | None]:
-    """Import, then rebuild key reports only for the typists the import touched.
-
-    The touched typists' stored key state is merged with the state of the new
-    batch's key rows alone, so older key rows are never read again; merging
-    sums, counts and extremes is exact, so the result equals a full rebuild
-    for them. Their new state and reports are written as new versions that
-    replace only their rows. Returns the import and the written report
-    version (None when nothing was imported).
+    """Import, then rebuild key reports only for typists with rows the reports lack.
+
+    Returns the import and the written report version (None when nothing was missing).
     """
     imported = incremental_import(store, exports)
-    if imported.batch is None:
-        return imported, None
-    spark = store.spark
-    touched = touched_typists(store, imported.batch)
-    stored = join_small(read_typist_versions(spark, state_parent, key_state_schema()), touched, OWNER, "left_semi")
-    fresh = key_state(store.batch_keys(imported.batch), OWNER)
-    state = merge_key_states([stored, fresh], OWNER).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_typist_version(state, state_parent)
-        written = write_typist_version(report_from_state(state, OWNER, sort=False), reports_parent)
-    finally:
-        state.unpersist()
-    return imported, written
-
-
-DAILY_REPORTS = "daily_reports"
+    return imported, catch_up_key_reports(store, state_parent, reports_parent)
 
 
 def refresh_daily_changed_typists(
     store: RawStore, exports: DataFrame, reports_parent: str
 ) -> tuple[ImportResult, str | None]:
-    """Import, then rebuild the daily report only for the typists the import touched.
-
-    Their lesson and key rows are picked from the store with a semi-join
-    against the (small) touched set before any aggregation, so only their
-    rows are shuffled; every rolling mean is recomputed over their whole
-    history, so the rows equal a full rebuild for them. They are written as a
-    new version of the per-typist daily table, leaving other typists' rows.
-    """
+    """Import, then rebuild daily reports only for typists with rows the reports lack."""
     imported = incremental_import(store, exports)
-    if imported.batch is None:
-        return imported, None
-    touched = touched_typists(store, imported.batch)
-    lessons = join_small(store.lessons(), touched, OWNER, "left_semi")
-    keys = join_small(store.keys(), touched, OWNER, "left_semi")
-    report = daily_report(lessons, keys, OWNER, sort=False)
-    return imported, write_typist_version(report, reports_parent)
+    return imported, catch_up_daily_reports(store, reports_parent)
 
 
 def read_daily_reports(spark: SparkSession, parent: str) -> DataFrame:

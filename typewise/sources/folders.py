@@ -71,15 +71,6 @@ def _success_folders(spark: SparkSession, pattern: str) -> list[tuple[str, str]]
     return [(s.getPath().getParent().getName(), s.getPath().getParent().toString()) for s in fs.globStatus(jpattern) or []]
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a glob pattern, sorted."""
-    found = _jvm_fs(spark, pattern)
-    if found is None:
-        return sorted(glob.glob(_local(pattern)))
-    fs, jpattern = found
-    return sorted(s.getPath().toString() for s in fs.globStatus(jpattern) or [])
-
-
 def committed(spark: SparkSession, parent: str, prefix: str) -> list[Folder]:
     """Complete numbered folders under `parent`, oldest first."""
     found = []
@@ -111,8 +102,12 @@ def latest(spark: SparkSession, parent: str, prefix: str) -> Folder | None:
     return done[-1] if done else None
 
 
-def next_name(spark: SparkSession, parent: str, prefix: str) -> tuple[int, str]:
-    """Number and folder name of the next attempt: one past the newest complete folder."""
+def next_name(spark: SparkSession, parent: str, prefix: str, stem: str = "") -> tuple[int, str]:
+    """Number and folder name of the next attempt: one past the newest complete folder.
+
+    `stem` (hexadecimal digits) begins the folder's token. What it says about
+    the content is committed together with the folder.
+    """
     last = latest(spark, parent, prefix)
     seq = 1 if last is None else last.seq + 1
-    return seq, f"{prefix}={seq:06d}-{uuid.uuid4().hex[:12]}"
+    return seq, f"{prefix}={seq:06d}-{stem}{uuid.uuid4().hex[:12]}"

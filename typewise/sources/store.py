@@ -23,6 +23,7 @@ they are, as batch 0; they are never rewritten.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -39,7 +40,20 @@ MARKS = "mark_log"
 QUARANTINE = "invalid_code_points"
 BATCH = "batch"
 BASE = "base"
-MARK_SCHEMA = "user_id long, mark string"
+# export_id and stream are set by streaming imports only, which may see an export in several parts.
+MARK_SCHEMA = "user_id long, mark string, export_id long, stream string"
+
+
+@dataclass(frozen=True)
+class Origin:
+    """The micro-batch that a store batch comes from; a stream is known by its checkpoint folder."""
+
+    stream: str
+    epoch: int
+
+    @property
+    def stem(self) -> str:
+        return hashlib.sha256(f"{self.stream}\n{self.epoch}".encode()).hexdigest()[:16]
 
 
 @dataclass(frozen=True)
@@ -125,12 +139,23 @@ class RawStore:
         Taken over the base tables and the given (default: all complete)
         batches from their small per-batch mark tables.
         """
+        return self._marks(batches).groupBy("user_id").agg(F.max("mark").alias("mark"))
+
+    def export_marks(self, stream: str, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """Every mark of each typist, with the export that left it if `stream` imported it."""
+        own = F.when(F.col("stream") == stream, F.col("export_id"))
+        return self._marks(batches).select("user_id", own.alias("export_id"), "mark")
+
+    def _marks(self, batches: Sequence[Batch] | None) -> DataFrame:
         batches = self.batches() if batches is None else batches
         paths = self._base_marks() + [f"{self._table(MARKS)}/{b.name}" for b in batches]
         if not paths:
             return self.spark.createDataFrame([], MARK_SCHEMA)
-        per_batch = self.spark.read.schema(MARK_SCHEMA).parquet(*paths)
-        return per_batch.groupBy("user_id").agg(F.max("mark").alias("mark"))
+        return self.spark.read.schema(MARK_SCHEMA).parquet(*paths)
+
+    def has(self, origin: Origin) -> bool:
+        """Whether the micro-batch `origin` is already stored."""
+        return any(b.name.split("-")[-1].startswith(origin.stem) for b in self.batches())
 
     def quarantined(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """Histogram entries the given (default: all complete) batches set aside."""
@@ -139,20 +164,31 @@ class RawStore:
         paths = [p for p in paths if folders.exists(self.spark, p)]
         return self._read(schemas.INVALID_ENTRY, paths)
 
-    def append(self, lessons: DataFrame, keys: DataFrame, quarantine: DataFrame | None = None) -> Batch:
+    def append(
+        self,
+        lessons: DataFrame,
+        keys: DataFrame,
+        quarantine: DataFrame | None = None,
+        marks: DataFrame | None = None,
+        origin: Origin | None = None,
+    ) -> Batch:
         """Write one import batch: key rows, marks and quarantine first, then lesson rows,
         which commit it.
 
         The frames must be fixed before the call (computed from complete
         batches only), so that writing does not change what they contain.
+        `marks` replaces the marks taken from the lesson rows. `origin` is
+        committed with the batch (see `has`).
         """
-        seq, name = folders.next_name(self.spark, self._table(LESSONS), BATCH)
+        stem = origin.stem if origin else ""
+        seq, name = folders.next_name(self.spark, self._table(LESSONS), BATCH, stem)
         batch = Batch(seq, name, f"{self._table(LESSONS)}/{name}", f"{self._table(KEYS)}/{name}")
         rows = schemas.conform_columns(lessons, schemas.LESSON_ROW)
         key_rows = schemas.conform_columns(keys, schemas.KEY_ROW)
+        marks = _marks_of(rows) if marks is None else marks
         first = [
             lambda: key_rows.write.mode("errorifexists").parquet(batch.keys_path),
-            lambda: _marks_of(rows).write.mode("errorifexists").parquet(f"{self._table(MARKS)}/{name}"),
+            lambda: marks.write.mode("errorifexists").parquet(f"{self._table(MARKS)}/{name}"),
         ]
         if quarantine is not None:
             entries = schemas.conform_columns(quarantine, schemas.INVALID_ENTRY)

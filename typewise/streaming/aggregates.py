@@ -97,37 +97,33 @@ KEY_TOTALS = schemas.with_by(
 )
 
 
-def lesson_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+def lesson_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.LESSON_LOG).option("maxFileAge", "36500d")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 
-def key_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+def key_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schemas.KEY_LOG).option("maxFileAge", "36500d")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
 
 
 def run_daily_lessons_stream(
-    spark: SparkSession, folder: str, pattern: str | None, work: str, max_files: int | None = None
+    spark: SparkSession, folder: str, work: str, max_files: int | None = None
 ) -> DataFrame:
-    """Process the lesson files now in `folder` and return the current daily aggregates."""
+    """Process the lesson files now in `folder` (a path or pattern) and return the current daily aggregates."""
     out, checkpoint = f"{work}/daily_lessons", f"{work}/checkpoints/daily_lessons"
-    run_update_stream(daily_lessons(lesson_stream(spark, folder, pattern, max_files)), out, checkpoint)
+    run_update_stream(daily_lessons(lesson_stream(spark, folder, max_files)), out, checkpoint)
     return current_groups(spark, out, DAILY_LESSONS, ["user_id", "day"])
 
 
 def run_key_totals_stream(
-    spark: SparkSession, folder: str, pattern: str | None, work: str, max_files: int | None = None
+    spark: SparkSession, folder: str, work: str, max_files: int | None = None
 ) -> DataFrame:
-    """Process the key files now in `folder` and return the current key totals."""
+    """Process the key files now in `folder` (a path or pattern) and return the current key totals."""
     out, checkpoint = f"{work}/key_totals", f"{work}/checkpoints/key_totals"
-    run_update_stream(key_totals(key_stream(spark, folder, pattern, max_files)), out, checkpoint)
+    run_update_stream(key_totals(key_stream(spark, folder, max_files)), out, checkpoint)
     return current_groups(spark, out, KEY_TOTALS, ["user_id", "key"])
