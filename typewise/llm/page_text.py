@@ -26,6 +26,8 @@ from typewise.llm.staging import Stage
 
 # Hosts whose slots are sent to every task at once; beyond that the slots are joined by a shuffle.
 BROADCAST_HOSTS = 5_000
+# Groups in which the wrappers of a host's parts are joined first, so that no task gets those of all parts.
+WRAPPER_GROUPS = 1_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -195,7 +197,10 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     """host, wrapper and slots (paths of content) for every host of `pages` (url, html)."""
     host = host_and_path(F.col("url"))[0].alias("host")
     found = pages.select(host, "html").mapInArrow(_infer, "host string, wrapper array<string>")
-    return found.groupBy("host").applyInArrow(_join_wrappers, "host string, wrapper array<string>, slots array<string>")
+    joined = "host string, wrapper array<string>, slots array<string>"
+    part = F.expr(f"pmod(xxhash64(wrapper), {WRAPPER_GROUPS})")
+    found = found.groupBy("host", part.alias("part")).applyInArrow(_join_wrappers, joined)
+    return found.groupBy("host").applyInArrow(_join_wrappers, joined)
 
 
 def with_main_text(pages: DataFrame, stage: Stage) -> DataFrame:
