@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typewise.llm.rows import packed, row_schema
@@ -47,6 +47,32 @@ def _window_prefixes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, n
     return hashes, firsts, least[firsts]
 
 
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = False
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return new
+
+
+def _known_repeats(doc: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Which rows have the same keys as a row of an earlier document among them."""
+    order = np.lexsort((doc, *keys))
+    new = _changes(*(x[order] for x in keys))
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    known = np.zeros(len(doc), bool)
+    known[order] = doc[order] > doc[order][first]
+    return known
+
+
+def _spread(key: str) -> Column:
+    """Where a row meets the others of its key; known repeats have their answer and go anywhere.
+
+    So a passage that very many documents share sends few rows to one task.
+    """
+    return F.when(F.col("known"), F.xxhash64("doc_id", "start")).otherwise(F.col(key))
+
+
 def _regions(size: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,28 +86,22 @@ def _regions(size: int):
                 count = np.diff(np.append(at, len(firsts)))
                 owner = np.searchsorted(words.bounds, firsts[at], "right") - 1
                 region = run_hashes(hashes, firsts[at], firsts[at] + count + size - 1)
+                doc = ids[row + owner]
                 yield pa.record_batch(
                     [
                         pa.array(prefix[at].view(np.int64)),
                         pa.array(region.view(np.int64)),
-                        pa.array(ids[row + owner]),
+                        pa.array(doc),
                         pa.array((firsts[at] - words.bounds[owner]).astype(np.int32)),
                         pa.array(count.astype(np.int32)),
+                        pa.array(_known_repeats(doc, region, prefix[at])),
                     ],
-                    ["prefix", "region", "doc_id", "start", "count"],
+                    ["prefix", "region", "doc_id", "start", "count", "known"],
                 )
 
     return find
 
 
-def _changes(*keys: np.ndarray) -> np.ndarray:
-    new = np.ones(len(keys[0]), bool)
-    new[1:] = False
-    for key in keys:
-        new[1:] |= key[1:] != key[:-1]
-    return new
-
-
 def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From regions ordered by (prefix, region, doc_id): which repeat whole, and which stay open.
 
@@ -97,12 +117,12 @@ def _compare_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if held is not None:
             columns = [np.concatenate(x) for x in zip(held[0], columns, strict=True)]
             sent = np.concatenate([held[1], sent])
-        prefix, region, doc, start, count = columns
+        prefix, region, doc, start, count, known = columns
         if not len(prefix):
             continue
         new_prefix, new_region = _changes(prefix), _changes(prefix, region)
         first = np.flatnonzero(new_region)[np.cumsum(new_region) - 1]
-        repeats = doc > doc[first]
+        repeats = known | (doc > doc[first])
         group = np.cumsum(new_prefix) - 1
         many = np.bincount(group, new_region)[group] > 1
         is_open = many & ~repeats
@@ -129,15 +149,18 @@ def _open_windows(size: int):
                 count = mine & 0xFFFFFFFF
                 owner = np.repeat(np.arange(end - row), np.diff(span_bounds[row : end + 1]))
                 at = np.repeat(words.bounds[owner] + (mine >> 32) - np.cumsum(count) + count, count) + np.arange(count.sum())
-                owner = np.repeat(owner, count)
+                doc = ids[row + np.repeat(owner, count)]
+                first = words.bounds[np.repeat(owner, count)]
+                window, prefix = run_hashes(hashes, at, at + size), prefix[np.searchsorted(firsts, at)]
                 yield pa.record_batch(
                     [
-                        pa.array(run_hashes(hashes, at, at + size).view(np.int64)),
-                        pa.array(prefix[np.searchsorted(firsts, at)].view(np.int64)),
-                        pa.array(ids[row + owner]),
-                        pa.array((at - words.bounds[owner]).astype(np.int32)),
+                        pa.array(window.view(np.int64)),
+                        pa.array(prefix.view(np.int64)),
+                        pa.array(doc),
+                        pa.array((at - first).astype(np.int32)),
+                        pa.array(_known_repeats(doc, prefix, window)),
                     ],
-                    ["window", "prefix", "doc_id", "start"],
+                    ["window", "prefix", "doc_id", "start", "known"],
                 )
 
     return windows
@@ -147,15 +170,16 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """From windows ordered by (window, prefix, doc_id): those that an earlier document has too."""
     held = None
     for batch in batches:
-        window, prefix, doc, start = (np.asarray(x) for x in batch.columns)
+        columns = [np.asarray(x) for x in batch.columns]
         if held is not None:
-            window, prefix, doc, start = (np.append(x, y) for x, y in zip(held, (window, prefix, doc, start), strict=True))
+            columns = [np.append(x, y) for x, y in zip(held, columns, strict=True)]
+        window, prefix, doc, start, known = columns
         if not len(window):
             continue
         new = _changes(window, prefix)
         first = np.flatnonzero(new)[np.cumsum(new) - 1]
-        held = [x[first[-1] : first[-1] + 1] for x in (window, prefix, doc, start)]
-        later = doc > doc[first]
+        later = known | (doc > doc[first])
+        held = [*(x[first[-1] : first[-1] + 1] for x in columns[:-1]), np.zeros(1, bool)]
         yield pa.record_batch([pa.array(doc[later]), pa.array(start[later])], ["doc_id", "start"])
 
 
@@ -197,8 +221,8 @@ def without_repeated_passages(docs: DataFrame, stage: Stage, size: int = 50) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     order = ["prefix", "region", "doc_id", "start"]
     found = stage(
-        texts.mapInArrow(_regions(size), "prefix long, region long, doc_id long, start int, count int")
-        .repartition("prefix")
+        texts.mapInArrow(_regions(size), "prefix long, region long, doc_id long, start int, count int, known boolean")
+        .repartition(_spread("prefix"))
         .sortWithinPartitions(*order)
         .mapInArrow(_compare_regions, "doc_id long, start int, count int, open boolean")
     )
@@ -207,8 +231,8 @@ def without_repeated_passages(docs: DataFrame, stage: Stage, size: int = 50) ->
     later = stage(
         texts.join(still_open, "doc_id")
         .select("doc_id", "text", "spans")
-        .mapInArrow(_open_windows(size), "window long, prefix long, doc_id long, start int")
-        .repartition("window")
+        .mapInArrow(_open_windows(size), "window long, prefix long, doc_id long, start int, known boolean")
+        .repartition(_spread("window"))
         .sortWithinPartitions("window", "prefix", "doc_id")
         .mapInArrow(_later_windows, "doc_id long, start int")
     )
