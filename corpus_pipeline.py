@@ -13,6 +13,7 @@ from typewise.llm.benchmark_overlap import benchmark_overlap
 from typewise.llm.jobs import piece_model, table
 from typewise.llm.pieces import encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
+from typewise.llm.rows import with_keys
 from typewise.llm.similar_sets import similar_set_groups
 from typewise.llm.staging import stager
 from typewise.llm.toxicity import toxicity_scores
@@ -28,10 +29,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group that similar five-word shingles link (80 percent or more)."""
-    groups = similar_set_groups(docs, stager(spark, "near-copies"), words=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The first document of each group that similar five-word shingles link (80 percent or more).
+
+    Every row is a document of its own, also if its doc_id is null or repeated.
+    """
+    stage = stager(spark, "near-copies")
+    rows = with_keys(docs, stage)
+    groups = similar_set_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), stage, words=5, percent=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typewise.llm.rows import packed, row_schema
+from typewise.llm.rows import row_schema, with_keys
 from typewise.llm.staging import Stage
 from typewise.llm.words import NOT_SPACE, Words, list_rows, run_hashes, text_bytes, word_chunks
 
@@ -212,13 +212,15 @@ def _cut(size: int, place: int):
 def without_repeated_passages(docs: DataFrame, stage: Stage, size: int = 50) -> DataFrame:
     """Each row of `docs` as `row`, with its text without repeated passages as `kept`.
 
-    `docs` has doc_id (unique, not null), text and any other columns. Words are runs of characters
-    other than ASCII white space. A word goes if it lies in a run of `size` words that also stands
-    in a document with a smaller doc_id, as the texts came in; the first document keeps its passage,
-    and so does a document that only repeats itself. `kept` joins the other words by one space. n_words
+    `docs` has doc_id, text and any other columns. Words are runs of characters other than ASCII white
+    space. A word goes if it lies in a run of `size` words that also stands in an earlier document, as
+    the texts came in; the first document keeps its passage, and so does a document that only repeats
+    itself. Documents are in the order of doc_id, those without one last; each row is a document of its
+    own, also if its doc_id is repeated. `kept` joins the other words by one space. n_words
     and n_removed count words. A null, empty or shorter text loses nothing; null gives an empty `kept`.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = with_keys(docs, stage)
+    texts = rows.select(F.col("key").alias("doc_id"), "row.text")
     order = ["prefix", "region", "doc_id", "start"]
     found = stage(
         texts.mapInArrow(_regions(size), "prefix long, region long, doc_id long, start int, count int, known boolean")
@@ -243,8 +245,7 @@ def without_repeated_passages(docs: DataFrame, stage: Stage, size: int = 50) ->
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("spans"))
     )
-    rows = packed(docs)
-    cut_rows = rows.join(cuts, F.col("row.doc_id") == cuts.doc_id, "left").select(
+    cut_rows = rows.join(cuts, rows.key == cuts.doc_id, "left").select(
         "row", F.coalesce("spans", F.array().cast("array<long>")).alias("spans")
     )
     schema = row_schema(docs, "kept string, n_words long, n_removed long")

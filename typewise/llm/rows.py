@@ -9,12 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from typewise.llm.staging import Stage
+
 
 def packed(table: DataFrame) -> DataFrame:
     """`table` with each row as one struct column `row`, so that added columns can't clash."""
     return table.select(F.struct(*[F.col(f"`{name}`") for name in table.columns]).alias("row"))
 
 
+def with_keys(table: DataFrame, stage: Stage) -> DataFrame:
+    """Each row of `table` (doc_id and any other columns) as `row`, with a number of its own as `key`.
+
+    Keys are in the order of doc_id; rows without one come last. A doc_id that every row has for itself
+    is the key. Otherwise the rows are sorted and numbered, and written so that their numbers stay.
+    """
+    rows = packed(table)
+    counts = table.agg(F.count("*"), F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if len(set(counts)) == 1:
+        return rows.select("row", F.col("row.doc_id").cast("long").alias("key"))
+    # The place splits rows of one doc_id, or of none, over several tasks.
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("row.doc_id").asc_nulls_last(), "place")
+    return stage(ordered.select("row", F.monotonically_increasing_id().alias("key")))
+
+
 def row_schema(table: DataFrame, outputs: str) -> StructType:
     """The schema of `row` and the columns `outputs`, a DDL list."""
     return StructType([StructField("row", table.schema), *StructType.fromDDL(outputs)])
