@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from typewise.llm.host_reputation import judged_addresses
 from typewise.llm.neighbours import nearest_vectors
-from typewise.llm.page_text import aligned, folded, with_main_text
+from typewise.llm.page_text import aligned, content_slots, folded, main_text, page_slots, with_main_text
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -51,6 +52,25 @@ def test_main_text(spark, stage):
     assert with_main_text(table.limit(0), stage).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("before", "text"),
+    [
+        ("<button>Share", "article"),
+        ("<div><button>Share</div>", "article"),
+        ("<select><option>a<option>b", "article"),
+        ("<textarea>x", "article"),
+        ("<iframe src=x>", "article"),
+        ("<svg/>", "article"),
+        ("<button-bar>", "article"),
+        ("<button><div>Share</div></button><noscript><p>x</p></noscript>", "article"),
+        ("<figure><img><figcaption>caption</figcaption></figure>", "caption article"),
+    ],
+)
+def test_no_element_hides_the_text_after_it(before, text):
+    tokens, pieces = page_slots(f"<head><title>T</title><body>{before}<p>article</p>")
+    assert main_text(pieces, frozenset(content_slots(folded(tokens)))) == text
+
+
 def test_wrappers_get_repeated_and_optional_groups():
     one, two = folded(["<ul", "<li", "#li", "<li", "#li", "<p"]), folded(["<ul", "<li", "#li", "<h1", "<p"])
     assert one == ("<ul", "(<li #li)+", "<p")

@@ -31,18 +31,20 @@ WRAPPER_GROUPS = 1_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|xmp|noembed|noframes)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+# Elements that are left out whole.
+SKIPPED = frozenset("noscript template iframe svg select textarea button".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 HOLDERS = frozenset("ul ol dl table select".split())
-BOILERPLATE = frozenset("head title nav header footer aside form menu dialog figcaption".split())
+BOILERPLATE = frozenset("head title nav header footer aside form menu dialog noscript template iframe svg select textarea button".split())
 # Words in class, id and role names of elements that aren't part of an article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header login menu modal nav navbar navigation newsletter notice popup promo promoted related reply replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
@@ -50,12 +52,38 @@ BOILERPLATE_NAMES = frozenset(
 MAIN = frozenset(("article", "main"))
 
 
+def _skipped_ends(tags: list[re.Match[str]]) -> dict[int, int]:
+    """The places of the start tags of skipped elements, each with that of its end tag, or -1 without one."""
+    ends: dict[int, int] = {}
+    waiting: dict[str, list[int]] = {}
+    for at, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if name not in SKIPPED:
+            continue
+        if not tag[2]:
+            ends[at] = at if tag[4].endswith("/") else -1
+            if ends[at] < 0:
+                waiting.setdefault(name, []).append(at)
+        elif waiting.get(name):
+            ends[waiting[name].pop()] = at
+    return ends
+
+
 def page_slots(page: str) -> tuple[list[str], list[tuple[str, str]]]:
-    """The page's token stream, and its texts each with the path of its slot; breaks are texts of one space."""
+    """The page's token stream, and its texts each with the path of its slot; breaks are texts of one space.
+
+    A skipped element without an end tag ends where the next block begins, so that it can't hide an article.
+    """
     tokens, pieces = [], []
     names, paths = [], [""]
-    end = 0
-    for match in TOKEN.finditer(page):
+    end, skip_to = 0, -1
+    tags = list(TOKEN.finditer(page))
+    skipped = _skipped_ends(tags)
+    unclosed = None  # The depth of a skipped element without an end tag.
+    for at_tag, match in enumerate(tags):
+        if at_tag <= skip_to:
+            end = match.end()
+            continue
         if match.start() > end:
             text = page[end : match.start()]
             pieces.append((paths[-1], text))
@@ -68,6 +96,9 @@ def page_slots(page: str) -> tuple[list[str], list[tuple[str, str]]]:
         name = name.lower()
         if name in INLINE:
             continue
+        if skipped.get(at_tag, -1) >= 0:
+            skip_to = skipped[at_tag]
+            continue
         if name != "a":
             pieces.append((paths[-1], " "))
         if match[2]:
@@ -78,6 +109,15 @@ def page_slots(page: str) -> tuple[list[str], list[tuple[str, str]]]:
             continue
         if name in VOID:
             continue
+        if name in CLOSES_PARAGRAPH or name == "body":
+            if unclosed is not None and unclosed < len(names) and names[unclosed] in SKIPPED:
+                del names[unclosed:], paths[unclosed + 1 :]
+            unclosed = None
+            if "head" in names:
+                at = names.index("head")
+                del names[at:], paths[at + 1 :]
+        if at_tag in skipped and (unclosed is None or unclosed >= len(names)):
+            unclosed = len(names)
         if name in CLOSES_PARAGRAPH and "p" in names:
             at = len(names) - 1 - names[::-1].index("p")
             del names[at:], paths[at + 1 :]
