@@ -52,6 +52,18 @@ def test_main_text(spark, stage):
     assert with_main_text(table.limit(0), stage).collect() == []
 
 
+def test_text_on_all_pages_of_a_host_is_left_out(spark, stage):
+    def page(k: int) -> str:
+        return f"<body><div>Read <b>our</b> offers</div><div>text {k}<br>of {k} <i>and</i> more</div><div>All rights kept</div>"
+
+    # The pages of the second host are copies, and tell nothing about its template.
+    rows = [(k, "http://a.org/", page(k)) for k in range(4)] + [(4, "http://a.org/", None)] + [(k, "http://b.org/", page(5)) for k in range(5, 9)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    found = {x.row.page_id: x.text for x in with_main_text(table, stage).collect()}
+    whole = "Read our offers text 5 of 5 and more All rights kept"
+    assert found == {k: f"text {k} of {k} and more" for k in range(4)} | {4: ""} | {k: whole for k in range(5, 9)}
+
+
 @pytest.mark.parametrize(
     ("before", "text"),
     [

@@ -6,14 +6,16 @@ become repeated groups, and what only some pages have becomes an optional group.
 a host align in the same way, so every task infers its own first and only these meet.
 
 The wrapper tells which slots hold content: those outside of elements made for menus, notices and the
-like, and not in a repeated group of nothing but links.
+like, and not in a repeated group of nothing but links. A block of text that is the same on all pages of
+a host belongs to its template and is left out wherever it stands.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -28,6 +30,9 @@ from typewise.llm.staging import Stage
 BROADCAST_HOSTS = 5_000
 # Groups in which the wrappers of a host's parts are joined first, so that no task gets those of all parts.
 WRAPPER_GROUPS = 1_000
+# Pages with different texts that a host needs before what they share counts as its template; two may be copies.
+DIFFERENT_PAGES = 3
+BREAK = (None, " ")
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -69,8 +74,8 @@ def _skipped_ends(tags: list[re.Match[str]]) -> dict[int, int]:
     return ends
 
 
-def page_slots(page: str) -> tuple[list[str], list[tuple[str, str]]]:
-    """The page's token stream, and its texts each with the path of its slot; breaks are texts of one space.
+def page_slots(page: str) -> tuple[list[str], list[tuple[str | None, str]]]:
+    """The page's token stream, and its texts each with the path of its slot, with a BREAK between blocks.
 
     A skipped element without an end tag ends where the next block begins, so that it can't hide an article.
     """
@@ -100,7 +105,7 @@ def page_slots(page: str) -> tuple[list[str], list[tuple[str, str]]]:
             skip_to = skipped[at_tag]
             continue
         if name != "a":
-            pieces.append((paths[-1], " "))
+            pieces.append(BREAK)
         if match[2]:
             if name in names:
                 while names.pop() != name:
@@ -205,8 +210,36 @@ def content_slots(wrapper: tuple[str, ...]) -> list[str]:
     return sorted(path for path, good in slots.items() if good)
 
 
-def main_text(pieces: list[tuple[str, str]], slots: frozenset[str]) -> str:
-    """The texts in the given slots; if some lie in an article or main element, only those."""
+def text_blocks(pieces: list[tuple[str | None, str]]) -> list[tuple[int, list[tuple[str | None, str]]]]:
+    """The pieces of each block that has text, with a hash of its slot and text."""
+    found, block = [], []
+    for piece in [*pieces, BREAK]:
+        if piece is not BREAK:
+            block.append(piece)
+            continue
+        if text := " ".join("".join([x for _, x in block]).split()):
+            path = next(path for path, x in block if x.strip())
+            key = blake2b(f"{path} {text}".encode(errors="replace"), digest_size=8).digest()
+            found.append((int.from_bytes(key, signed=True), [*block, BREAK]))
+        block = []
+    return found
+
+
+def shared_blocks(pages: Iterable[tuple[Iterable[int], Iterable[int]]]) -> tuple[list[int], list[int]]:
+    """Marks of up to DIFFERENT_PAGES different pages, and the blocks that all have, from such pairs of parts."""
+    marks: set[int] = set()
+    shared: set[int] = set()
+    for more, blocks in pages:
+        if more:
+            shared = shared.intersection(blocks) if marks else set(blocks)
+            marks.update(more)
+    return sorted(marks)[:DIFFERENT_PAGES], sorted(shared)
+
+
+def main_text(pieces: list[tuple[str | None, str]], slots: frozenset[str], template: frozenset[int] = frozenset()) -> str:
+    """The texts in the given slots without the blocks of the template; if some lie in an article or main element, only those."""
+    if template:
+        pieces = [piece for key, block in text_blocks(pieces) if key not in template for piece in block]
     kept = [(path, text) for path, text in pieces if text == " " or path in slots]
     inside = [(path, text) for path, text in kept if text == " " or not MAIN.isdisjoint(path.split("/"))]
     if any(text.strip() for _, text in inside):
@@ -216,31 +249,52 @@ def main_text(pieces: list[tuple[str, str]], slots: frozenset[str]) -> str:
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, tuple[str, ...]] = {}
+    shared: dict[str, tuple[list[int], list[int]]] = {}
     seen: set[tuple[str, int]] = set()
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            stream = folded(page_slots(page or "")[0])
+            tokens, pieces = page_slots(page or "")
+            stream = folded(tokens)
             if (key := (host, hash(stream))) not in seen:
                 seen.add(key)
                 wrappers[host] = aligned(wrappers[host], stream) if host in wrappers else stream
-    yield pa.record_batch([pa.array(list(wrappers), pa.string()), pa.array([list(x) for x in wrappers.values()], pa.list_(pa.string()))], ["host", "wrapper"])
+            blocks = {key for key, _ in text_blocks(pieces)}
+            mark = [hash(frozenset(blocks))] if blocks else []
+            shared[host] = shared_blocks([shared.get(host, ([], [])), (mark, blocks)])
+    yield _wrapper_rows(list(wrappers), list(wrappers.values()), [shared[host] for host in wrappers])
+
+
+def _wrapper_rows(hosts: list[str], wrappers: list[tuple[str, ...]], shared: list[tuple[list[int], list[int]]]) -> pa.RecordBatch:
+    texts, numbers = pa.list_(pa.string()), pa.list_(pa.int64())
+    columns = [
+        pa.array(hosts, pa.string()),
+        pa.array([list(x) for x in wrappers], texts),
+        pa.array([marks for marks, _ in shared], numbers),
+        pa.array([blocks for _, blocks in shared], numbers),
+    ]
+    return pa.record_batch(columns, ["host", "wrapper", "marks", "shared"])
 
 
 def _join_wrappers(found: pa.Table) -> pa.Table:
     first, *rest = (tuple(x) for x in found.column("wrapper").to_pylist())
     for other in rest:
         first = aligned(first, other)
-    return pa.table({"host": found.column("host").slice(0, 1), "wrapper": pa.array([list(first)], pa.list_(pa.string())), "slots": pa.array([content_slots(first)], pa.list_(pa.string()))})
+    shared = shared_blocks(zip(found.column("marks").to_pylist(), found.column("shared").to_pylist(), strict=True))
+    joined = pa.Table.from_batches([_wrapper_rows(found.column("host").slice(0, 1).to_pylist(), [first], [shared])])
+    return joined.append_column("slots", pa.array([content_slots(first)], pa.list_(pa.string())))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """host, wrapper and slots (paths of content) for every host of `pages` (url, html)."""
+    """host, wrapper, slots (paths of content) and template (blocks on all pages) for every host of `pages` (url, html)."""
     host = host_and_path(F.col("url"))[0].alias("host")
-    found = pages.select(host, "html").mapInArrow(_infer, "host string, wrapper array<string>")
-    joined = "host string, wrapper array<string>, slots array<string>"
+    inferred = "host string, wrapper array<string>, marks array<long>, shared array<long>"
+    found = pages.select(host, "html").mapInArrow(_infer, inferred)
+    joined = f"{inferred}, slots array<string>"
     part = F.expr(f"pmod(xxhash64(wrapper), {WRAPPER_GROUPS})")
     found = found.groupBy("host", part.alias("part")).applyInArrow(_join_wrappers, joined)
-    return found.groupBy("host").applyInArrow(_join_wrappers, joined)
+    found = found.groupBy("host").applyInArrow(_join_wrappers, joined)
+    template = F.when(F.size("marks") >= DIFFERENT_PAGES, F.col("shared")).otherwise(F.array().cast("array<long>"))
+    return found.select("host", "wrapper", "slots", template.alias("template"))
 
 
 def with_main_text(pages: DataFrame, stage: Stage) -> DataFrame:
@@ -248,26 +302,26 @@ def with_main_text(pages: DataFrame, stage: Stage) -> DataFrame:
 
     Character references are decoded, white space is one space, blocks follow each other with one space
     between. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments of
-    readers are left out. A null or empty page has the text ''. Pages without a host share one wrapper.
+    readers are left out, and so is text that all pages of a host have in the same place. A null or empty page has the text ''. Pages without a host share one wrapper.
     """
-    slots = stage(host_wrappers(pages).select("host", "slots"))
+    slots = stage(host_wrappers(pages).select("host", "slots", "template"))
     if slots.count() <= BROADCAST_HOSTS:
         slots = F.broadcast(slots)
     rows = packed(pages)
-    joined = rows.join(slots, host_and_path(F.col("row.url"))[0] == slots.host, "left").select("row", "slots")
+    joined = rows.join(slots, host_and_path(F.col("row.url"))[0] == slots.host, "left").select("row", "slots", "template")
     place = pages.columns.index("html")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple[str, ...], frozenset[str]] = {}
+        known: dict[tuple, tuple[frozenset[str], frozenset[int]]] = {}
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
                 texts = []
-                for page, found in zip(part.column(0).field(place).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    key = tuple(found or ())
+                for page, *found in zip(part.column(0).field(place).to_pylist(), *(part.column(k).to_pylist() for k in (1, 2)), strict=True):
+                    key = tuple(tuple(x or ()) for x in found)
                     if key not in known:
-                        known[key] = frozenset(key)
-                    texts.append(main_text(page_slots(page or "")[1], known[key]))
+                        known[key] = frozenset(key[0]), frozenset(key[1])
+                    texts.append(main_text(page_slots(page or "")[1], *known[key]))
                 yield pa.record_batch([part.column(0), pa.array(texts, pa.string())], ["row", "text"])
 
     return joined.mapInArrow(extract, row_schema(pages, "text string"))
