@@ -12,7 +12,7 @@ from tests.llm.test_texts import SPACE, lower
 from typewise.llm.boosting import BoostedTrees
 from typewise.llm.language_id import predicted_languages
 from typewise.llm.language_model import SYMBOLS, fit_symbols, text_scores
-from typewise.llm.toxicity import toxicity_scores
+from typewise.llm.toxicity import insult_lexicon, toxicity_scores
 
 
 def test_toxicity_on_unseen_texts(spark, docs, rows):
@@ -28,6 +28,24 @@ def test_toxicity_on_unseen_texts(spark, docs, rows):
     assert len(odd) == len(rows) and all(0 <= x.score < 0.7 for x in odd)
 
 
+def test_every_insult_is_listed(spark):
+    # Made-up insults.
+    insults = [f"gronk{k}" for k in range(300)]
+    rows = [(f"{invented(k, 20)} {' '.join(insults) if k % 2 else ''}", k % 2) for k in range(80)]
+    assert set(insults) <= set(insult_lexicon(spark.createDataFrame(rows, "text string, toxic int")))
+
+
+def test_insults_too_rare_for_the_sample_count(spark):
+    # Made-up insults, each in ten of the labelled texts.
+    def text(k: int) -> str:
+        return f"{invented(k, 40)} you gronk{k // 4 % 30} {invented(k + 5000, 20)}" if k % 4 == 0 else invented(k, 60)
+
+    examples = spark.createDataFrame([(k, text(k), int(k % 4 == 0)) for k in range(1200)], "id long, text string, toxic int")
+    unseen = spark.createDataFrame([(k, text(k)) for k in range(6000, 6120)], "doc_id long, text string")
+    found = {x.row.doc_id: x.score for x in toxicity_scores(unseen, examples, most_examples=200).collect()}
+    assert all((score >= 0.7) == (k % 4 == 0) for k, score in found.items())
+
+
 def test_toxicity_without_examples(spark, docs):
     examples = spark.createDataFrame([], "id long, text string, toxic int")
     assert {x.score for x in toxicity_scores(docs, examples).collect()} == {0.0}

@@ -23,7 +23,6 @@ from typewise.llm.words import ALPHANUMERIC, word_chunks
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre ti tú usted ustedes vos".split()
 NEAR_WORDS = 5
-LEXICON_WORDS = 200
 LEAST_RATIO = 20
 
 
@@ -84,7 +83,7 @@ def _features(lexicon: np.ndarray, pronouns: np.ndarray):
 
 
 def insult_lexicon(examples: DataFrame) -> list[str]:
-    """The words that mark toxic rows of `examples` (text, toxic) most clearly, at most LEXICON_WORDS.
+    """The words that mark toxic rows of `examples` (text, toxic) clearly.
 
     A word counts once a text. It is listed if its share of toxic texts is ten times its share of the
     others or more, and if chance can't explain this: a likelihood ratio of LEAST_RATIO or more.
@@ -103,29 +102,27 @@ def insult_lexicon(examples: DataFrame) -> list[str]:
     ratio = F.expr(
         f"2 * (bad * ln(bad / ((bad + good) * {rate})) + good * ln(greatest(good, 1) / ((bad + good) * {1 - rate})))"
     )
-    top = counts.withColumn("odds", odds).where((F.col("odds") >= 10) & (ratio >= LEAST_RATIO)).orderBy(F.desc("odds"), F.desc("bad"), "word").limit(LEXICON_WORDS)
-    return [x.word for x in top.collect()]
+    return [x.word for x in counts.where((odds >= 10) & (ratio >= LEAST_RATIO)).select("word").collect()]
 
 
 def toxicity_scores(docs: DataFrame, examples: DataFrame, most_examples: int = 20_000) -> DataFrame:
     """Each row of `docs` (text and any other columns) as `row`, with the chance that it is toxic as `score`.
 
     `examples` (id, text, toxic) are the labelled texts to learn from; rows with a null text or label
-    are left out. At most about `most_examples` of them are used, chosen by a hash of the id. Null and
-    empty texts get the score of a text without any word. Without examples every score is 0.
+    are left out. All others teach the lexicon; the trees are fitted on about `most_examples` of them at
+    most, chosen by a hash of the id. Null and empty texts get the score of a text without any word.
+    Without examples every score is 0.
     """
     examples = examples.where("text is not null and toxic in (0, 1)")
+    features = _features(_hashes(insult_lexicon(examples)), _hashes(SECOND_PERSON))
     share = min(1.0, most_examples / max(examples.count(), 1))
     examples = examples.where(F.expr(f"pmod(xxhash64(id), 1000000) < {round(share * 1_000_000)}")).select("text", "toxic")
-    examples = examples.persist()
-    features = _features(_hashes(insult_lexicon(examples)), _hashes(SECOND_PERSON))
 
     def listed(column: pa.Array) -> Iterator[tuple[int, int, list[pa.Array]]]:
         for first, end, values in features(column):
             yield first, end, [pa.array(list(values), pa.list_(pa.float64()))]
 
     rows = beside_rows(examples, "text", "features array<double>", listed).select("features", "row.toxic").toPandas()
-    examples.unpersist()
     model = BoostedTrees()
     if len(rows):
         model.fit(np.stack(rows.features.to_numpy()), rows.toxic.to_numpy())
