@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from typewise.llm.benchmark_overlap import benchmark_overlap
 from typewise.llm.host_reputation import judged_addresses
+from typewise.llm.infilling import fill_in_middle, restored
 from typewise.llm.language_id import predicted_languages
 from typewise.llm.language_model import text_scores
 from typewise.llm.neighbours import nearest_vectors
@@ -130,3 +131,16 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), stager(spark, "similar-vectors"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in its middle, and that its text can be restored."""
+    return fill_in_middle(texts(spark, folder)).select(
+        "row.doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
