@@ -18,7 +18,9 @@ from typewise.llm.pieces import encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.similar_sets import similar_set_groups
 from typewise.llm.staging import stager
+from typewise.llm.token_files import read_token_files, write_token_files
 from typewise.llm.toxicity import toxicity_scores
+from typewise.session import run_folder
 
 ADDRESS_RULES = {
     "com/": "allow",
@@ -48,6 +50,12 @@ def piece_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def word_tokenizer(path: str | None = None) -> str:
+    """The text of a tokenizers file; by default that of lower-case words in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles overlap by 90 percent or more."""
     return similar_set_groups(texts(spark, folder), stager(spark, "similar-documents"), words=3, percent=90)
@@ -144,3 +152,12 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(), 256).alias("restored_sha256"),
     )
+
+
+def written_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the token ids of each document stand once all documents are written to token files, as read back."""
+    out, stage = f"{run_folder(spark, 'token-files')}/documents", stager(spark, "token-ids")
+    write_token_files(texts(spark, folder), word_tokenizer(), end_id=1, folder=out, stage=stage)
+    return read_token_files(spark, out).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
