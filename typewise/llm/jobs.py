@@ -17,6 +17,7 @@ from typewise.llm.page_text import with_main_text
 from typewise.llm.pieces import encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.similar_sets import similar_set_groups
+from typewise.llm.source_divergence import source_divergence
 from typewise.llm.staging import stager
 from typewise.llm.token_files import read_token_files, write_token_files
 from typewise.llm.toxicity import toxicity_scores
@@ -161,3 +162,9 @@ def written_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, out).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which terms set each source apart from its language, and how far it is from the other sources."""
+    docs = table(spark, folder, "documents").select("lang", "source", "text")
+    return source_divergence(docs, stager(spark, "source-divergence"))
