@@ -25,8 +25,7 @@ LEVELS = (4, 8, 16)
 # Marks for beginnings that pass: 8 MB.
 MARKS = 1 << 26
 # Entries that a task gathers before it passes them on.
-GATHERED = 1 << 19
-CHUNK = 4 << 20
+GATHERED = 1 << 18
 
 _BYTES = np.arange(256)
 LETTERS = ((LOWER_CASE >= 97) & (LOWER_CASE <= 122)) | (_BYTES >= 128)
@@ -124,7 +123,7 @@ def _term_counts(docs: DataFrame, marks: np.ndarray, length: int) -> DataFrame:
             width = max(len(source.dictionary), 1)
             cells = np.asarray(lang.indices).astype(np.int64) * width + np.asarray(source.indices)
             groups = np.asarray(batch["key"]).view(np.uint64)
-            for first, end, words in word_chunks(batch["text"], LETTERS, lower=True, limit=CHUNK):
+            for first, end, words in word_chunks(batch["text"], LETTERS, lower=True):
                 at = _passed(marks, words, groups[first:end], length)
                 rows, terms = np.repeat(np.arange(end - first), words.counts)[at], _chosen(words, at)
                 size = max(len(terms.dictionary), 1)
