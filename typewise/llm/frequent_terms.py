@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typewise.llm.words import LOWER_CASE, Words, mix, run_hashes, word_chunks
+from typewise.llm.words import LOWER_CASE, RunHashes, Words, mix, word_chunks
 
-# Lengths in bytes of the beginnings that are counted.
-LEVELS = (4, 8, 16)
+# Lengths in bytes of the beginnings that are counted. Shorter ones are nearly all frequent.
+LEVELS = (6, 12)
 # Marks for beginnings that pass: 8 MB.
 MARKS = 1 << 26
 # Entries that a task gathers before it passes them on.
@@ -31,18 +31,22 @@ _BYTES = np.arange(256)
 LETTERS = ((LOWER_CASE >= 97) & (LOWER_CASE <= 122)) | (_BYTES >= 128)
 
 
-def _beginnings(words: Words, groups: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the first `length` bytes of each word and its document's group."""
-    hashes = run_hashes(words.data.astype(np.uint64) + np.uint64(1), words.starts, np.minimum(words.starts + length, words.ends))
-    return mix(hashes ^ np.repeat(groups, words.counts))
+class _OpenWords:
+    """The words of some documents that have a marked beginning: their places `at` and documents `rows`."""
 
+    def __init__(self, words: Words, groups: np.ndarray, marks: np.ndarray | None, length: int):
+        self.words, self.groups = words, groups
+        self.hashes = RunHashes(words.data.astype(np.uint64) + np.uint64(1))
+        self.at, self.rows = np.arange(len(words.starts)), np.repeat(np.arange(len(groups)), words.counts)
+        if marks is not None:
+            slots = self.beginnings(length) % np.uint64(MARKS)
+            passed = np.flatnonzero(marks[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+            self.at, self.rows = self.at[passed], self.rows[passed]
 
-def _passed(marks: np.ndarray | None, words: Words, groups: np.ndarray, length: int) -> np.ndarray:
-    """The places of the words whose beginning of `length` bytes has a mark."""
-    if marks is None:
-        return np.arange(len(words.starts))
-    slots = _beginnings(words, groups, length) % np.uint64(MARKS)
-    return np.flatnonzero(marks[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+    def beginnings(self, length: int) -> np.ndarray:
+        """A hash of the first `length` bytes of each word and its document's group."""
+        starts, ends = self.words.starts[self.at], self.words.ends[self.at]
+        return mix(self.hashes(starts, np.minimum(starts + length, ends)) ^ self.groups[self.rows])
 
 
 def _tally(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,12 +60,12 @@ def _tally(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], docs, np.diff(first, append=len(keys))
 
 
-def _gathered(tables: Iterator[pa.Table], keys: list[str], sums: list[str]) -> Iterator[pa.RecordBatch]:
-    """The tables' rows with `sums` added up over equal `keys`, as far as they fit into memory together."""
+def _gathered(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The counts `n` of each `hash` added up, as far as they fit into memory together."""
 
     def added(parts: list[pa.Table]) -> pa.Table:
-        found = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([(x, "sum") for x in sums])
-        return found.select([*keys, *(f"{x}_sum" for x in sums)]).rename_columns([*keys, *sums])
+        found = pa.concat_tables(parts).group_by("hash", use_threads=False).aggregate([("n", "sum")])
+        return found.select(["hash", "n_sum"]).rename_columns(["hash", "n"])
 
     held, size = [], 0
     for table in tables:
@@ -84,13 +88,12 @@ def _beginning_counts(docs: DataFrame, length: int, marks: np.ndarray | None, be
         for batch in batches:
             groups = np.asarray(batch["key"]).view(np.uint64)
             for first, end, words in word_chunks(batch["text"], LETTERS, lower=True):
-                open_words = _passed(marks, words, groups[first:end], before)
-                rows = np.repeat(np.arange(end - first), words.counts)[open_words]
-                found, docs_with, _ = _tally(_beginnings(words, groups[first:end], length)[open_words], rows)
+                open_words = _OpenWords(words, groups[first:end], marks, before)
+                found, docs_with, _ = _tally(open_words.beginnings(length), open_words.rows)
                 yield pa.table({"hash": found.view(np.int64), "n": docs_with})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gathered(counts(batches), ["hash"], ["n"])
+        return _gathered(counts(batches))
 
     return docs.select("key", "text").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
@@ -117,15 +120,15 @@ def _chosen(words: Words, at: np.ndarray) -> pa.DictionaryArray:
 def _term_counts(docs: DataFrame, marks: np.ndarray, length: int) -> DataFrame:
     """Documents and occurrences of each complete term with a marked beginning, by lang and source."""
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang, source = (batch[x].dictionary_encode() for x in ("lang", "source"))
             width = max(len(source.dictionary), 1)
             cells = np.asarray(lang.indices).astype(np.int64) * width + np.asarray(source.indices)
             groups = np.asarray(batch["key"]).view(np.uint64)
             for first, end, words in word_chunks(batch["text"], LETTERS, lower=True):
-                at = _passed(marks, words, groups[first:end], length)
-                rows, terms = np.repeat(np.arange(end - first), words.counts)[at], _chosen(words, at)
+                open_words = _OpenWords(words, groups[first:end], marks, length)
+                rows, terms = open_words.rows, _chosen(words, open_words.at)
                 size = max(len(terms.dictionary), 1)
                 found, n_docs, n = _tally(cells[first:end][rows] * size + np.asarray(terms.indices), rows)
                 cell = found // size
@@ -134,10 +137,7 @@ def _term_counts(docs: DataFrame, marks: np.ndarray, length: int) -> DataFrame:
                     source.dictionary.take(pa.array(cell % width)),
                     terms.dictionary.take(pa.array(found % size)).cast(pa.string()),
                 ]
-                yield pa.table([*columns, pa.array(n_docs), pa.array(n)], ["lang", "source", "term", "docs", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _gathered(counts(batches), ["lang", "source", "term"], ["docs", "n"])
+                yield pa.record_batch([*columns, pa.array(n_docs), pa.array(n)], ["lang", "source", "term", "docs", "n"])
 
     found = docs.select("lang", "source", "key", "text").mapInArrow(run, "lang string, source string, term string, docs long, n long")
     return found.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))

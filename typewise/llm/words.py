@@ -47,12 +47,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+class RunHashes:
+    """Hashes of runs values[start:end], equal for equal runs wherever they stand."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self.inverses = _power_tables(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[: len(values)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run values[start:end], equal for equal runs wherever they stand."""
-    powers, inverses = _power_tables(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    return RunHashes(values)(starts, ends)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
