@@ -90,10 +90,11 @@ def test_join_beyond_the_bound_spreads_one_typist_over_tasks(spark):
 
 
 def test_import_filters_exports_without_shuffling_histograms(data):
-    from typewise.operators.ingest import high_water_mark, rows_to_import
+    from typewise.operators.ingest import high_water_mark, newest_exports, rows_to_import
 
     plan = plan_of(rows_to_import(data.exports(), high_water_mark(data.lessons())))
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "BroadcastHashJoin" in plan
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan + plan_of(newest_exports(data.exports())))
     assert shuffled and not any("histogram" in columns for columns in shuffled)
 
 

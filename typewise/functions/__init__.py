@@ -13,6 +13,7 @@ from typewise.functions.lessons import (
     calendar_date,
     error_rate,
     lesson_day,
+    moment,
     nan_to_null,
     words_per_minute,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "keystrokes",
     "lesson_day",
     "miss_rate",
+    "moment",
     "nan_to_null",
     "rarity_penalty",
     "whole_number",

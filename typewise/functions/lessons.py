@@ -22,6 +22,17 @@ def lesson_day(ts: str | Column = "timeStamp") -> Column:
     return F.substring(_col(ts), 1, 10)
 
 
+# A date and a time of day, with a zone offset or none.
+_MOMENT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+
+
+def moment(ts: str | Column = "timeStamp") -> Column:
+    """The moment a timestamp names, in UTC unless it has a zone offset; NULL if there is no such moment."""
+    ts = _col(ts)
+    zoned = F.when(ts.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), ts).otherwise(F.concat(ts, F.lit("Z")))
+    return F.when(ts.rlike(_MOMENT_TEXT), F.try_to_timestamp(zoned))
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes NULL so that means skip it instead of turning NaN."""
     c = _col(c)

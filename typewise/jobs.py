@@ -19,9 +19,12 @@ from typewise.functions import words_per_minute as wpm_of
 from typewise.operators import daily as daily_ops
 from typewise.operators import ingest as ingest_ops
 from typewise.operators import keys as key_ops
+from typewise.operators import peers as peer_ops
 from typewise.operators import quality as quality_ops
+from typewise.operators import sittings as sitting_ops
 from typewise.operators import trends as trend_ops
 from typewise.plans import imports as import_plans
+from typewise.plans import repair as repair_plans
 from typewise.plans import reports as report_plans
 from typewise.session import run_folder
 from typewise.sources import backfill as csv_backfill
@@ -512,6 +515,26 @@ def key_trends(spark: SparkSession, root: str) -> DataFrame:
     return trend_ops.key_trends(_data(spark, root).keys())
 
 
+def practice_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each typist's lessons grouped into sittings, with their length, errors and speed."""
+    return sitting_ops.practice_sessions(_data(spark, root).lessons())
+
+
+def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Typists with lessons that ran at the same time."""
+    return sitting_ops.shared_accounts(_data(spark, root).lessons())
+
+
+def peer_key_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Each practised key's misses and latency ranked among all typists who practised it."""
+    return peer_ops.peer_key_ranks(key_ops.key_report(_data(spark, root).keys(), TYPIST, sort=False))
+
+
+def cohort_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Retention and gain in speed by the month in which typists began."""
+    return peer_ops.cohort_progress(_data(spark, root).lessons())
+
+
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of one refresh per typist with exports."""
     data = _data(spark, root)
@@ -558,6 +581,13 @@ def lessons_without_keystats(spark: SparkSession, root: str) -> DataFrame:
     return quality_ops.lessons_without_keystats(data.lessons(), data.keys())
 
 
+def repair_store(spark: SparkSession, root: str) -> DataFrame:
+    """The daily report over stores with lost rows restored and repeated rows removed."""
+    store, run = _store(spark, root, "repair_store")
+    repaired = repair_plans.repair_store(store, _data(spark, root).exports(), f"{run}/repaired")
+    return daily_ops.daily_report(repaired.lessons(), repaired.keys(), TYPIST)
+
+
 # Streams ----------------------------------------------------------------------
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from typewise.session import shared_folder
+
 # Largest per-typist table broadcast to every task (rows of a few columns each).
 BROADCAST_ROWS = 1_000_000
 # Tasks that share one typist's rows when the small side is too large to broadcast.
@@ -32,8 +34,10 @@ def join_small(
     """`large.join(small, on, how)`, broadcasting `small` when it has at most `max_rows` rows.
 
     `how` is inner, left, left_semi or left_anti: joins that keep no row of
-    `small` by itself.
+    `small` by itself. `small` is computed once: its rows are written to the checkpoint folder and counted there.
     """
+    shared_folder(small.sparkSession)
+    small = small.checkpoint()
     keys = [on] if isinstance(on, str) else list(on)
     if small.count() <= max_rows:
         return large.join(F.broadcast(small), keys, how)
