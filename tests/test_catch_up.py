@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import glob
+import os
 
 import pytest
 
@@ -11,14 +13,13 @@ from tests.compare import mismatches
 from typewise import schemas
 from typewise.operators.daily import daily_report
 from typewise.operators.keys import key_report, weak_keys
-from typewise.plans import imports
-from typewise.sources import folders
-from typewise.sources.reports import key_report_schema
+from typewise.plans import catch_up, imports
 from typewise.sources.store import Origin, RawStore
+from typewise.sources.typist_tables import replace_buckets
 from typewise.streaming.imports import import_micro_batch
 
 T0 = datetime.datetime(2025, 4, 1)
-TYPIST = ("user_id",)
+TABLES = (catch_up.KEY_STATE, catch_up.KEY_REPORTS, catch_up.WEAK_KEYS, catch_up.DAILY_REPORTS)
 
 
 def exports(spark, export_id, user, stamps):
@@ -41,48 +42,65 @@ def backfill(spark, store):
     imports.backfill(store, lines, keys)
 
 
+def files(root):
+    return {path: os.path.getmtime(path) for path in glob.glob(f"{root}/**/*.parquet", recursive=True)}
+
+
 def problems(spark, store, root):
     full = key_report(store.keys(), sort=False)
-    weak = imports.read_typist_versions(spark, f"{root}/{imports.WEAK_KEYS}", key_report_schema(TYPIST))
     pairs = [
-        (imports.read_key_reports(spark, f"{root}/{imports.KEY_REPORTS}"), full),
-        (weak, weak_keys(full)),
-        (imports.read_daily_reports(spark, f"{root}/{imports.DAILY_REPORTS}"), daily_report(store.lessons(), store.keys(), sort=False)),
+        (catch_up.read_key_reports(spark, root), full),
+        (catch_up.read_weak_keys(spark, root), weak_keys(full)),
+        (catch_up.read_daily_reports(spark, root), daily_report(store.lessons(), store.keys(), sort=False)),
     ]
     return [x for got, want in pairs for x in mismatches([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])]
 
 
 def test_batches_of_every_job_reach_the_reports_once(spark, scratch, store):
     root = f"{scratch}/reports"
-    imports.catch_up_reports(store, root)
+    catch_up.catch_up_reports(store, root)
     assert not problems(spark, store, root)
     imports.incremental_import(store, exports(spark, 1, 1, ["2025-03-11T00:00:00.000Z"]))
     backfill(spark, store)
     import_micro_batch(store, exports(spark, 2, 2, ["2025-03-12T00:00:00.000Z"]), Origin("s", 0))
-    imports.catch_up_reports(store, root)
+    catch_up.catch_up_reports(store, root)
     assert not problems(spark, store, root)
-    tables = (imports.KEY_STATE, imports.KEY_REPORTS, imports.WEAK_KEYS, imports.DAILY_REPORTS)
-    versions = [len(folders.committed(spark, f"{root}/{t}", "version")) for t in tables]
-    imports.catch_up_reports(store, root)
-    assert versions == [len(folders.committed(spark, f"{root}/{t}", "version")) for t in tables] == [2] * 4
+    before = files(root)
+    catch_up.catch_up_reports(store, root)
+    assert files(root) == before
 
 
 def test_run_that_stopped_between_state_and_reports_is_made_good(spark, scratch, store, monkeypatch):
     root = f"{scratch}/reports"
-    imports.catch_up_reports(store, root)
+    catch_up.catch_up_reports(store, root)
     new = exports(spark, 1, 1, ["2025-03-11T00:00:00.000Z"])
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped for the test")
 
-    with monkeypatch.context() as patch:
-        patch.setattr(imports, "report_from_state", stop)
-        with pytest.raises(RuntimeError, match="stopped"):
-            imports.refresh_changed_typists(store, new, f"{root}/{imports.KEY_STATE}", f"{root}/{imports.KEY_REPORTS}")
+    for step in ("report_from_state", "weak_keys", "daily_report"):
+        with monkeypatch.context() as patch:
+            patch.setattr(catch_up, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                imports.incremental_import(store, new)
+                catch_up.catch_up_reports(store, root)
     backfill(spark, store)
-    result, written = imports.refresh_changed_typists(store, new, f"{root}/{imports.KEY_STATE}", f"{root}/{imports.KEY_REPORTS}")
-    assert result.batch is None and {r.user_id for r in spark.read.parquet(written).collect()} == {1, 3}
-    imports.catch_up_reports(store, root)
+    catch_up.catch_up_reports(store, root)
+    assert not problems(spark, store, root)
+
+
+def test_buckets_of_different_age_catch_up_once(spark, scratch, store):
+    """As after a run that stopped while Spark replaced the partitions: typist 1 is old, typist 2 is new."""
+    root = f"{scratch}/reports"
+    catch_up.catch_up_reports(store, root)
+    old = {name: spark.read.parquet(f"{root}/{name}").where("user_id = 1").drop("bucket").toArrow() for name in TABLES}
+    imports.incremental_import(store, exports(spark, 1, 1, ["2025-03-11T00:00:00.000Z"]))
+    imports.incremental_import(store, exports(spark, 2, 2, ["2025-03-12T00:00:00.000Z"]))
+    catch_up.catch_up_reports(store, root)
+    for name, rows in old.items():
+        replace_buckets(spark.createDataFrame(rows), f"{root}/{name}")
+    assert problems(spark, store, root)
+    catch_up.catch_up_reports(store, root)
     assert not problems(spark, store, root)
 
 

@@ -36,6 +36,3 @@ def test_committed_lists_complete_folders_in_order(spark, scratch, session):
     assert [(f.seq, f.token) for f in found] == [(1, "aaaa"), (2, "bbbb")]
     seq, name = folders.next_name(s, scratch, "batch")
     assert seq == 3 and name.startswith("batch=000003-")
-    folders.mark(s, found[0].path, "_COMPLETE")
-    assert folders.has_mark(s, found[0].path, "_COMPLETE")
-    assert not folders.has_mark(s, found[1].path, "_COMPLETE")

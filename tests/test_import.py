@@ -126,7 +126,7 @@ def test_changed_typists_refresh_equals_full_rebuild_and_keeps_others(spark, scr
     from tests.builders import key_rows
     from tests.compare import mismatches
     from typewise.operators.keys import key_report
-    from typewise.plans.imports import catch_up_key_reports, read_key_reports, refresh_changed_typists
+    from typewise.plans.catch_up import catch_up_key_reports, read_key_reports, refresh_changed_typists
 
     base_l, base_k = f"{scratch}/base_l", f"{scratch}/base_k"
     lesson_rows(spark, [
@@ -139,15 +139,14 @@ def test_changed_typists_refresh_equals_full_rebuild_and_keeps_others(spark, scr
         (3, 2, "2025-03-10T00:00:00.000Z", 97, "a", 50, 5, 90),
     ]).write.parquet(base_k)
     store = RawStore(spark, f"{scratch}/store", [base_l], [base_k])
-    state, reports = f"{scratch}/state", f"{scratch}/reports"
-    catch_up_key_reports(store, state, reports)
+    reports = f"{scratch}/reports"
+    catch_up_key_reports(store, reports)
     before = [tuple(r) for r in read_key_reports(spark, reports).where("user_id = 2").collect()]
     exports = export_rows(spark, export(5, 1, T0, [
         ("2025-03-11T00:00:00.000Z", [("97", 10, 2, 80), ("99", 1, 1, 0)]),
         ("2025-03-12T00:00:00.000Z", [("98", 5, 1, 300)]),
     ]))
-    _, written = refresh_changed_typists(store, exports, state, reports)
-    assert {r.user_id for r in spark.read.parquet(written).collect()} == {1}
+    assert {r.user_id for r in refresh_changed_typists(store, exports, reports).collect()} == {1}
     current = [tuple(r) for r in read_key_reports(spark, reports).collect()]
     full = [tuple(r) for r in key_report(store.keys(), sort=False).collect()]
     assert not mismatches(current, full)
@@ -170,7 +169,7 @@ def test_changed_typists_daily_refresh_equals_full_rebuild_and_keeps_others(spar
     from tests.builders import key_rows
     from tests.compare import mismatches
     from typewise.operators.daily import daily_report
-    from typewise.plans.imports import read_daily_reports, refresh_daily_changed_typists, write_typist_version
+    from typewise.plans.catch_up import catch_up_daily_reports, read_daily_reports, refresh_daily_changed_typists
 
     base_l, base_k = f"{scratch}/base_l", f"{scratch}/base_k"
     lesson_rows(spark, [
@@ -180,23 +179,16 @@ def test_changed_typists_daily_refresh_equals_full_rebuild_and_keeps_others(spar
     key_rows(spark, [(1, 1, "2025-03-10T00:00:00.000Z", 97, "a", 30, 3, 150)]).write.parquet(base_k)
     store = RawStore(spark, f"{scratch}/store", [base_l], [base_k])
     parent = f"{scratch}/daily"
-    write_typist_version(daily_report(store.lessons(), store.keys(), sort=False), parent)
+    catch_up_daily_reports(store, parent)
     before = [tuple(r) for r in read_daily_reports(spark, parent).where("user_id = 2").collect()]
     exports = export_rows(spark, export(5, 1, T0, [
         ("2025-03-11T00:00:00.000Z", [("97", 10, 2, 80)]), ("2025-03-13T00:00:00.000Z", None),
     ]))
-    _, written = refresh_daily_changed_typists(store, exports, parent)
-    assert {r.user_id for r in spark.read.parquet(written).collect()} == {1}
+    assert {r.user_id for r in refresh_daily_changed_typists(store, exports, parent).collect()} == {1}
     current = [tuple(r) for r in read_daily_reports(spark, parent).collect()]
     full = [tuple(r) for r in daily_report(store.lessons(), store.keys(), sort=False).collect()]
     assert not mismatches(current, full)
     assert [tuple(r) for r in read_daily_reports(spark, parent).where("user_id = 2").collect()] == before
-    # Compacting writes one complete version that reads back the same rows.
-    from typewise.plans.imports import compact_typist_versions
-    from typewise.sources.reports import daily_report_schema
-
-    compact_typist_versions(spark, parent, daily_report_schema(("user_id",)))
-    assert not mismatches([tuple(r) for r in read_daily_reports(spark, parent).collect()], full)
 
 
 def test_store_marks_equal_marks_of_all_stored_lessons(spark, scratch):

@@ -23,6 +23,7 @@ from typewise.operators import peers as peer_ops
 from typewise.operators import quality as quality_ops
 from typewise.operators import sittings as sitting_ops
 from typewise.operators import trends as trend_ops
+from typewise.plans import catch_up as catch_up_plans
 from typewise.plans import imports as import_plans
 from typewise.plans import repair as repair_plans
 from typewise.plans import reports as report_plans
@@ -464,31 +465,20 @@ def refresh_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_changed_typists(spark: SparkSession, root: str) -> DataFrame:
-    """Key reports rebuilt only for the typists the import touched.
+    """Key reports updated after an import; the rows of the typists it touched.
 
-    A full build of key state and reports comes first (standing in for the
-    previous refresh); the incremental refresh then rewrites touched typists only.
+    The reports are first built from the stored tables, as an earlier refresh would have.
     """
-    data = _data(spark, root)
     store, run = _store(spark, root, "refresh_changed_typists")
-    state_parent, reports_parent = f"{run}/{import_plans.KEY_STATE}", f"{run}/{import_plans.KEY_REPORTS}"
-    import_plans.catch_up_key_reports(store, state_parent, reports_parent)
-    _, written = import_plans.refresh_changed_typists(store, data.exports(), state_parent, reports_parent)
-    if written is None:
-        return spark.createDataFrame([], outputs.key_report_schema(TYPIST))
-    return spark.read.schema(outputs.key_report_schema(TYPIST)).parquet(written)
+    catch_up_plans.catch_up_key_reports(store, run)
+    return catch_up_plans.refresh_changed_typists(store, _data(spark, root).exports(), run)
 
 
 def refresh_daily_changed_typists(spark: SparkSession, root: str) -> DataFrame:
-    """Daily reports rebuilt only for the typists the import touched."""
-    data = _data(spark, root)
+    """Daily reports updated after an import; the rows of the typists it touched."""
     store, run = _store(spark, root, "refresh_daily_changed_typists")
-    parent = f"{run}/{import_plans.DAILY_REPORTS}"
-    import_plans.catch_up_daily_reports(store, parent)
-    _, written = import_plans.refresh_daily_changed_typists(store, data.exports(), parent)
-    if written is None:
-        return spark.createDataFrame([], outputs.daily_report_schema(TYPIST))
-    return spark.read.schema(outputs.daily_report_schema(TYPIST)).parquet(written)
+    catch_up_plans.catch_up_daily_reports(store, run)
+    return catch_up_plans.refresh_daily_changed_typists(store, _data(spark, root).exports(), run)
 
 
 def catch_up_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -498,11 +488,11 @@ def catch_up_reports(spark: SparkSession, root: str) -> DataFrame:
     """
     data = _data(spark, root)
     store, run = _store(spark, root, "catch_up_reports")
-    import_plans.catch_up_reports(store, run)
+    catch_up_plans.catch_up_reports(store, run)
     import_plans.incremental_import(store, data.exports())
     import_plans.backfill(store, data.lesson_csv(), data.key_csv())
-    import_plans.catch_up_reports(store, run)
-    return import_plans.read_key_reports(spark, f"{run}/{import_plans.KEY_REPORTS}")
+    catch_up_plans.catch_up_reports(store, run)
+    return catch_up_plans.read_key_reports(spark, run)
 
 
 def weak_keys_weekly(spark: SparkSession, root: str) -> DataFrame:

@@ -81,22 +81,6 @@ def committed(spark: SparkSession, parent: str, prefix: str) -> list[Folder]:
     return sorted(found)
 
 
-def mark(spark: SparkSession, folder: str, name: str) -> None:
-    """Create an empty marker file `name` in `folder`."""
-    target = f"{folder.rstrip('/')}/{name}"
-    found = _jvm_fs(spark, target)
-    if found is None:
-        with open(_local(target), "w", encoding="utf-8"):
-            pass
-        return
-    fs, jpath = found
-    fs.create(jpath, True).close()
-
-
-def has_mark(spark: SparkSession, folder: str, name: str) -> bool:
-    return exists(spark, f"{folder.rstrip('/')}/{name}")
-
-
 def latest(spark: SparkSession, parent: str, prefix: str) -> Folder | None:
     done = committed(spark, parent, prefix)
     return done[-1] if done else None
