@@ -27,11 +27,11 @@ def replace_buckets(rows: DataFrame, path: str) -> None:
     """Write `rows` (user_id, covers and others) in place of the buckets they belong to.
 
     `rows` holds all typists of those buckets. It may be derived from the table itself: Spark replaces the
-    old files once the new ones are complete.
+    old files once the new ones are complete. Tasks are sized by the rows, not by bucket.
     """
     (
         rows.withColumn("bucket", bucket_of())
-        .repartitionByRange("bucket", "user_id")
+        .hint("rebalance", F.col("bucket"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
