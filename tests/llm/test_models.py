@@ -12,7 +12,7 @@ from tests.llm.test_texts import SPACE, lower
 from typewise.llm.boosting import BoostedTrees
 from typewise.llm.language_id import predicted_languages
 from typewise.llm.language_model import SYMBOLS, fit_symbols, text_scores
-from typewise.llm.toxicity import insult_lexicon, toxicity_scores
+from typewise.llm.toxicity import insult_lexicon, labelled_texts, toxicity_scores
 
 
 def test_toxicity_on_unseen_texts(spark, docs, rows):
@@ -96,3 +96,28 @@ def test_base_scores(docs, rows, stage):
         base = sum(math.log10((counts[x] + 1) / (total + size + 1)) for x in tokens(text))
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(tokens(text)), sum(counts[x] > 0 for x in tokens(text)), total)
         assert math.isclose(found[i].base_score, base, rel_tol=1e-9) and found[i].score < 0
+
+
+def test_insults_beside_typographic_signs_and_in_capitals_count(spark):
+    # Made-up insults.
+    def text(k: int) -> str:
+        return f"{invented(k, 40)} you ärgronk {invented(k + 500, 20)}" if k % 4 == 0 else invented(k, 60)
+
+    examples = spark.createDataFrame([(k, text(k), int(k % 4 == 0)) for k in range(600)], "id long, text string, toxic int")
+    said = [f"{invented(k, 30)} you {insult} {invented(k + 900, 20)}" for k, insult in enumerate(["“ärgronk”", "ärgronk…", "Ärgronk", "—ärgronk—"])]
+    unseen = spark.createDataFrame([(k, x) for k, x in enumerate(said)], "doc_id long, text string")
+    assert all(x.score >= 0.7 for x in toxicity_scores(unseen, examples).collect())
+
+
+def test_labelled_texts_are_bounded(spark, docs, rows):
+    labels = spark.createDataFrame([(i, k % 2) for k, (i, _) in enumerate(rows)] + [(None, 1), (1, None)], "id long, toxic int")
+    assert {x.id for x in labelled_texts(docs, labels).collect()} == {i for i, _ in rows}
+    assert labelled_texts(docs, labels, most=4).count() < len(rows)
+
+
+def test_flags_are_no_letters(spark):
+    # A flag made of tag characters, which lie beyond all letters.
+    flag = "\U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f"
+    examples = spark.createDataFrame([("some text", "en"), ("ein Text", "de")], "text string, lang string")
+    found = predicted_languages(spark.createDataFrame([(1, flag), (2, "𠀀")], "doc_id long, text string"), examples).collect()
+    assert {x.row.doc_id: x.lang_pred == "und" for x in found} == {1: True, 2: False}

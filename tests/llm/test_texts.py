@@ -106,3 +106,19 @@ def test_empty_tables(spark, no_docs, stage):
 def test_nothing_matches_an_empty_benchmark(spark, docs, rows):
     nothing = spark.createDataFrame([], "item_id string, text string")
     assert [x.n_hit for x in benchmark_overlap(docs, nothing).collect()] == [0] * len(rows)
+
+
+def test_large_groups_of_near_copies_with_outsiders(spark, stage):
+    # Made-up copies with one edit each, more than are compared at once, and one too far from most of them.
+    words = invented(11, 150).split(" ")
+    rows = [(k, " ".join([*words[: k % 140], f"edit{k}", *words[k % 140 + 1 :]])) for k in range(2600)]
+    far = [f"far{k}" if k % 19 == 0 else x for k, x in enumerate(words)]
+    rows += [(5000, " ".join(far)), (5001, " ".join([*far[:70], "again", *far[71:]]))]
+    found = similar_set_groups(spark.createDataFrame(rows, "doc_id long, text string"), stage, 3, 90).collect()
+    assert {x.component_id for x in found if x.doc_id < 5000} == {0}
+    assert {x.component_id for x in found if x.doc_id >= 5000} == {5000}
+
+
+def test_a_benchmark_without_words_matches_nothing(spark, docs, rows):
+    wordless = spark.createDataFrame([("a", "!!!"), ("b", " ")], "item_id string, text string")
+    assert [x.n_hit for x in benchmark_overlap(docs, wordless).collect()] == [0] * len(rows)

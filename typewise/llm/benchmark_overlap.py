@@ -52,6 +52,8 @@ def _keys(ranks: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
 
 def _matches(words: Words, hashes: np.ndarray, block: _Block) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """(length, document word, benchmark word, item) of all matches of windows of each length."""
+    if not len(block.vocabulary):
+        return
     rank = np.minimum(np.searchsorted(block.vocabulary, hashes), len(block.vocabulary) - 1)
     known = block.vocabulary[rank] == hashes
     so_far = np.concatenate([[0], np.cumsum(known)])

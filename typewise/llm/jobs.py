@@ -20,7 +20,7 @@ from typewise.llm.similar_sets import similar_set_groups
 from typewise.llm.source_divergence import source_divergence
 from typewise.llm.staging import stager
 from typewise.llm.token_files import read_token_files, write_token_files
-from typewise.llm.toxicity import toxicity_scores
+from typewise.llm.toxicity import labelled_texts, toxicity_scores
 from typewise.session import run_folder
 
 ADDRESS_RULES = {
@@ -97,8 +97,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is toxic, learned from two thirds of the labelled ones."""
     docs = texts(spark, folder)
     labels = table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic").where(fold(3, "id") != 1)
-    examples = docs.join(labels, docs.doc_id == labels.id).select("id", "text", "toxic")
-    scored = toxicity_scores(docs, examples).select("row.doc_id", "score")
+    scored = toxicity_scores(docs, labelled_texts(docs, labels)).select("row.doc_id", "score")
     return scored.select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", F.expr("int(score >= 0.7)").alias("predicted")
     )

@@ -26,8 +26,11 @@ UNKNOWN = "und"
 
 @cache
 def _letters() -> np.ndarray:
-    """The symbol of each character up to U+1FFFF: 0 for all but letters, the same for both cases."""
-    table = np.zeros(0x20000, np.int32)
+    """The symbol of each character up to U+3FFFF: 0 for all but letters, the same for both cases.
+
+    There are no letters beyond, so the last entry stands for all other characters.
+    """
+    table = np.zeros(0x40000, np.int32)
     for code in range(len(table)):
         if (char := chr(code)).isalpha():
             table[code] = 1 + ord(char.lower()[0]) % (SYMBOLS - 1)
@@ -50,8 +53,7 @@ def _runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
         part = data[bounds[first] : bounds[end]]
         codes = np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32)
         starts = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])[bounds[first : end + 1] - bounds[first]]
-        symbols = _letters()[np.minimum(codes, 0x1FFFF)]
-        symbols[codes >= 0x20000] = 1 + codes[codes >= 0x20000] % (SYMBOLS - 1)
+        symbols = _letters()[np.minimum(codes, len(_letters()) - 1)]
         letters = np.diff(np.concatenate([[0], np.cumsum(symbols > 0)])[starts])
         rows = np.repeat(np.arange(end - first), np.diff(starts))
         # Each text begins and ends with a space; all else but letters is one space.

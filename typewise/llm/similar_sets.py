@@ -213,6 +213,8 @@ def _links_beside_leader(ids, sizes, linked, gaps, percent: int) -> tuple[np.nda
     Two sets differ exactly where their differences from the leader differ. Returned is a
     spanning set of the links: each member with the smallest one it is connected to.
     """
+    if linked.all():
+        return ids[:0], ids[:0]
     lengths = np.array([len(x) for x in gaps])
     order = np.argsort(lengths, kind="stable")
     ids, sizes, linked, lengths = ids[order], sizes[order], linked[order], lengths[order]

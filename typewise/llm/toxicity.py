@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from typewise.llm.words import ALPHANUMERIC, word_chunks
 # Digits and signs that stand for letters in disguised words.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre ti tú usted ustedes vos".split()
+# Characters beyond ASCII that are no part of a word, such as typographic quotes, for RE2.
+OTHER_SIGNS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
 NEAR_WORDS = 5
 LEAST_RATIO = 20
 
@@ -45,10 +48,10 @@ def _features(lexicon: np.ndarray, pronouns: np.ndarray):
         return np.diff(np.concatenate([[0], np.cumsum(flags)])[rows])
 
     def compute(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
-        plain = word_chunks(column, ALPHANUMERIC, lower=True)
-        signs = word_chunks(column, with_signs, lower=True)
-        original = word_chunks(column, ALPHANUMERIC)
-        for (first, end, words), (_, _, disguised), (_, _, cased) in zip(plain, signs, original, strict=True):
+        for first, end, cased in word_chunks(column, ALPHANUMERIC):
+            lowered = pc.utf8_lower(pc.replace_substring_regex(column.slice(first, end - first), OTHER_SIGNS, " "))
+            ((_, _, words),) = word_chunks(lowered, ALPHANUMERIC, limit=1 << 40)
+            ((_, _, disguised),) = word_chunks(lowered, with_signs, limit=1 << 40)
             hashes = words.hashes()
             insult = np.isin(hashes, lexicon)
             near = np.concatenate([[0], np.cumsum(np.isin(hashes, pronouns))])
@@ -88,7 +91,7 @@ def insult_lexicon(examples: DataFrame) -> list[str]:
     A word counts once a text. It is listed if its share of toxic texts is ten times its share of the
     others or more, and if chance can't explain this: a likelihood ratio of LEAST_RATIO or more.
     """
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))).alias("word")
     counts = (
         examples.select(words, "toxic")
         .where("word <> ''")
@@ -105,6 +108,18 @@ def insult_lexicon(examples: DataFrame) -> list[str]:
     return [x.word for x in counts.where((odds >= 10) & (ratio >= LEAST_RATIO)).select("word").collect()]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 50_000) -> DataFrame:
+    """The texts to learn from: id, text and toxic of about `most` labelled rows of `docs` (doc_id, text).
+
+    `labels` has id and toxic. The rows are chosen by a hash of the id before any text is read, so only this
+    short list travels, never the texts. All are taken if there are no more than `most`.
+    """
+    labels = labels.where("id is not null and toxic in (0, 1)").select("id", "toxic")
+    share = min(1.0, most / max(labels.count(), 1))
+    chosen = labels.where(F.expr(f"pmod(xxhash64(id, 'labelled'), 1000000) < {round(share * 1_000_000)}"))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("id", "text", "toxic")
+
+
 def toxicity_scores(docs: DataFrame, examples: DataFrame, most_examples: int = 20_000) -> DataFrame:
     """Each row of `docs` (text and any other columns) as `row`, with the chance that it is toxic as `score`.
 
