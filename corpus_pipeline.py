@@ -16,7 +16,7 @@ from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.rows import with_keys
 from typewise.llm.similar_sets import similar_set_groups
 from typewise.llm.staging import stager
-from typewise.llm.toxicity import toxicity_scores
+from typewise.llm.toxicity import labelled_texts, toxicity_scores
 
 TOXIC_FROM = 0.7
 
@@ -24,8 +24,7 @@ TOXIC_FROM = 0.7
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents whose toxicity score is 0.7 or more; the labels of `folder` teach the score."""
     labels = table(spark, folder, "labels").select(F.col("doc_id").alias("id"), "toxic")
-    examples = docs.select("doc_id", "text").join(labels, F.col("doc_id") == F.col("id")).select("id", "text", "toxic")
-    return toxicity_scores(docs, examples).where(F.col("score") < TOXIC_FROM).select("row.*")
+    return toxicity_scores(docs, labelled_texts(docs, labels)).where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Passages of 50 words stay only in the first document that has them; other texts stay as they are."""
     cut = without_repeated_passages(docs, stager(spark, "passages"))
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
-    kept = cut.select("row.*", text.alias("_cut"))
-    return kept.withColumns({"text": F.col("_cut"), "n_chars": F.length("_cut").cast("long")}).select(*docs.columns)
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*(changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,8 +53,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their token ids, and the text that these decode to as `decoded`."""
-    return encode_pieces(docs, piece_model()).select("row.*", "ids", "decoded")
+    """The documents with their token ids as `ids`, and the text that these decode to as `decoded`.
+
+    Earlier columns of these names are replaced.
+    """
+    kept = [F.col(f"row.`{name}`") for name in docs.columns if name.lower() not in ("ids", "decoded")]
+    return encode_pieces(docs, piece_model()).select(*kept, "ids", "decoded")
 
 
 STAGES = [
