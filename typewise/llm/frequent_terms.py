@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typewise.llm.words import LOWER_CASE, RunHashes, Words, mix, word_chunks
+from typewise.llm.words import CHUNK_BYTES, LOWER_CASE, RunHashes, Words, mix, word_chunks
 
 # Lengths in bytes of the beginnings that are counted. Shorter ones are nearly all frequent.
 LEVELS = (6, 12)
@@ -126,7 +126,7 @@ def _term_counts(docs: DataFrame, marks: np.ndarray, length: int) -> DataFrame:
             width = max(len(source.dictionary), 1)
             cells = np.asarray(lang.indices).astype(np.int64) * width + np.asarray(source.indices)
             groups = np.asarray(batch["key"]).view(np.uint64)
-            for first, end, words in word_chunks(batch["text"], LETTERS, lower=True):
+            for first, end, words in word_chunks(batch["text"], LETTERS, lower=True, limit=2 * CHUNK_BYTES):
                 open_words = _OpenWords(words, groups[first:end], marks, length)
                 rows, terms = open_words.rows, _chosen(words, open_words.at)
                 size = max(len(terms.dictionary), 1)
