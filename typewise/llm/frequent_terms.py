@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from typewise.llm.marks import is_marked, marks_of
 from typewise.llm.words import CHUNK_BYTES, LOWER_CASE, RunHashes, Words, mix, word_chunks
 
 # Lengths in bytes of the beginnings that are counted. Shorter ones are nearly all frequent.
 LEVELS = (6, 12)
-# Marks for beginnings that pass: 8 MB.
-MARKS = 1 << 26
 # Entries that a task gathers before it passes them on.
 GATHERED = 1 << 18
 
@@ -39,8 +38,7 @@ class _OpenWords:
         self.hashes = RunHashes(words.data.astype(np.uint64) + np.uint64(1))
         self.at, self.rows = np.arange(len(words.starts)), np.repeat(np.arange(len(groups)), words.counts)
         if marks is not None:
-            slots = self.beginnings(length) % np.uint64(MARKS)
-            passed = np.flatnonzero(marks[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+            passed = is_marked(marks, self.beginnings(length))
             self.at, self.rows = self.at[passed], self.rows[passed]
 
     def beginnings(self, length: int) -> np.ndarray:
@@ -98,16 +96,6 @@ def _beginning_counts(docs: DataFrame, length: int, marks: np.ndarray | None, be
     return docs.select("key", "text").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _marks(passing: DataFrame) -> np.ndarray:
-    """A bit for the hash of each row; the driver gets MARKS bits at most, however many rows there are."""
-    slot = passing.select(F.expr(f"hash & {MARKS - 1}L").alias("slot"))
-    word = F.expr("bit_or(shiftleft(1L, int(slot & 63)))")
-    found = slot.groupBy(F.expr("slot div 64").alias("place")).agg(word.alias("bits")).toArrow()
-    marks = np.zeros(MARKS // 64, np.uint64)
-    marks[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return marks
-
-
 def _chosen(words: Words, at: np.ndarray) -> pa.DictionaryArray:
     """The words with the numbers `at` as strings."""
     lengths = words.ends[at] - words.starts[at]
@@ -153,6 +141,6 @@ def frequent_term_counts(docs: DataFrame, least: int) -> DataFrame:
     docs = docs.select("lang", "source", "text", F.xxhash64("lang").alias("key"))
     marks, before = None, 0
     for length in LEVELS:
-        marks = _marks(_beginning_counts(docs, length, marks, before).where(F.col("n") >= least))
+        marks = marks_of(_beginning_counts(docs, length, marks, before).where(F.col("n") >= least))
         before = length
     return _term_counts(docs, marks, before)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typewise.llm.components import connected_components
+from typewise.llm.marks import is_marked, marks_of
 from typewise.llm.staging import Stage
 from typewise.llm.words import NOT_SPACE, Words, list_column, list_rows, mix, run_hashes, word_chunks
 
@@ -125,9 +126,12 @@ def _summaries(size: int, percent: int):
     return summarise
 
 
-def _whole_sets(size: int):
+def _whole_sets(size: int, marks: np.ndarray):
+    """From (doc_id, text, hash of the id): the sets of the documents with a mark."""
+
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(is_marked(marks, np.asarray(batch.column(2)).view(np.uint64))))
             for row, end, words in word_chunks(batch.column(1), NOT_SPACE, lower=True):
                 sets = _shingle_sets(words, size)
                 values = list_column(np.concatenate(sets).view(np.int64), np.array([len(x) for x in sets]))
@@ -328,8 +332,9 @@ def similar_set_groups(docs: DataFrame, stage: Stage, words: int = 3, percent: i
     cell = F.expr(f"pmod(xxhash64(root, pmod(xxhash64(member), parts)), {cells})").alias("cell")
     placed = stage(rooted.join(parts, "root").select("leader", "member", "led", cell))
     needed = stage(placed.select("cell", "member").union(placed.select("cell", "leader")).distinct().toDF("cell", "id"))
-    ids = needed.select(F.col("id").alias("doc_id")).distinct()
-    sets = docs.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_whole_sets(words), "id long, shingles array<long>")
+    # The join with `needed` drops the few other documents that share a mark; no text is shuffled.
+    marks = marks_of(needed.select(F.xxhash64("id").alias("hash")))
+    sets = docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(_whole_sets(words, marks), "id long, shingles array<long>")
     compared = stage(
         placed.groupBy("cell")
         .cogroup(needed.join(sets, "id").select("cell", "id", "shingles").groupBy("cell"))
