@@ -122,3 +122,11 @@ def test_large_groups_of_near_copies_with_outsiders(spark, stage):
 def test_a_benchmark_without_words_matches_nothing(spark, docs, rows):
     wordless = spark.createDataFrame([("a", "!!!"), ("b", " ")], "item_id string, text string")
     assert [x.n_hit for x in benchmark_overlap(docs, wordless).collect()] == [0] * len(rows)
+
+
+def test_only_the_freed_table_goes(spark, stage):
+    kept, freed = stage(spark.range(3)), stage(spark.range(5))
+    files = freed.inputFiles()
+    stage.free(freed)
+    assert kept.count() == 3
+    assert not any(os.path.exists(x.removeprefix("file://")) for x in files)

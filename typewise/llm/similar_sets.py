@@ -322,6 +322,9 @@ def similar_set_groups(docs: DataFrame, stage: Stage, words: int = 3, percent: i
         .where("led or shared >= need")
         .select("leader", "member", "led")
     )
+    # The lists' keys are by far the largest table and have served their purpose.
+    numbered = stage(summary.select("doc_id", *same))
+    stage.free(summary)
 
     # Leaders that are members of the same list mostly share their members. They are dealt to the same
     # cell, to which each set travels once; groups of any size are spread over many cells.
@@ -367,7 +370,6 @@ def similar_set_groups(docs: DataFrame, stage: Stage, words: int = 3, percent: i
         )
     )
     return (
-        summary.select("doc_id", *same)
-        .join(named, same, "left")
+        numbered.join(named, same, "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )

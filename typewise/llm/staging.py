@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from typewise.session import run_folder
 
-Stage = Callable[[DataFrame], DataFrame]
 
-
-def stager(spark: SparkSession, job: str) -> Stage:
-    """A function that writes a table under a fresh folder of this run and reads it back.
+class Stage:
+    """Writes tables under a fresh folder of one run and reads them back.
 
     The tables stay there for the lazily evaluated result; the folder of `spark.checkpoint.dir`
-    is cleaned by whoever runs the cluster.
+    is cleaned by whoever runs the cluster. Large ones can be freed before.
     """
-    folder, number = run_folder(spark, job), count()
 
-    def stage(table: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(number):03d}"
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder, self.number = spark, run_folder(spark, job), count()
+        self.written: list[tuple[DataFrame, str]] = []
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{next(self.number):03d}"
         table.write.parquet(path)
-        return spark.read.schema(table.schema).parquet(path)
+        staged = self.spark.read.schema(table.schema).parquet(path)
+        self.written.append((staged, path))
+        return staged
 
-    return stage
+    def free(self, staged: DataFrame) -> None:
+        """Remove the files of a table that this object wrote, once all that reads them is staged itself."""
+        (path,) = (path for table, path in self.written if table is staged)
+        context = self.spark.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stager(spark: SparkSession, job: str) -> Stage:
+    return Stage(spark, job)
