@@ -140,6 +140,16 @@ def _whole_sets(size: int, marks: np.ndarray):
     return sets_of
 
 
+def _marked_lists(marks: np.ndarray):
+    """From (hash of the id, doc_id, keys, needs): the last three for the documents with a mark."""
+
+    def lists_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(marks, np.asarray(batch.column(0)).view(np.uint64)))).select([1, 2, 3])
+
+    return lists_of
+
+
 def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (key, doc_id, need) in that order: all pairs of each short list, with the lists they have to share.
 
@@ -307,9 +317,11 @@ def similar_set_groups(docs: DataFrame, stage: Stage, words: int = 3, percent: i
     )
     same = ["n_shingles", "sum_a", "sum_b"]
     distinct = stage(summary.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("set_id")))
+    # One document stands for each set. A few others share its mark; they are linked with it like any similar set.
+    marks = marks_of(distinct.select(F.xxhash64("set_id").alias("hash")))
     lists = (
-        summary.select("doc_id", "keys", "needs")
-        .join(distinct.select(F.col("set_id").alias("doc_id")), "doc_id", "left_semi")
+        summary.select(F.xxhash64("doc_id"), "doc_id", "keys", "needs")
+        .mapInArrow(_marked_lists(marks), "doc_id long, keys array<long>, needs array<tinyint>")
         .select(F.explode(F.arrays_zip("keys", "needs")).alias("x"), "doc_id")
         .select(F.col("x.keys").alias("key"), "doc_id", F.col("x.needs").alias("need"))
         .repartition("key")
