@@ -83,6 +83,36 @@ def test_no_element_hides_the_text_after_it(before, text):
     assert main_text(pieces, frozenset(content_slots(folded(tokens)))) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<body class='has-sidebar'><p>article</p>", "article"),
+        ("<article class='post newsletter-archive'><p>article</p></article>", "article"),
+        ("<form><div class='with sidebar'><article><p>article</p></article></div></form>", "article"),
+        ("<div class='comments-open'><main><p>article</p><div class=share>Share</div></main></div>", "article"),
+        ("<main><ul><li><a href=/1>one</a></li><li><a href=/2>two</a></li></ul></main>", "one two"),
+        ("<p title=don't>it isn't</p><p title='a > b'>lost</p>", "it isn't lost"),
+        ("<article><p>article</p></article><div class=comments><article><p>Nice</p></article></div>", "article"),
+        ("<article><p>article</p></article><aside><article><p>Teaser</p></article></aside>", "article"),
+        ("<div class=sidebar><p>more</p></div><p>article</p>", "article"),
+    ],
+)
+def test_names_and_lists_do_not_hide_articles(page, text):
+    tokens, pieces = page_slots(page)
+    assert main_text(pieces, frozenset(content_slots(folded(tokens)))) == text
+
+
+def test_lines_that_articles_share_stay(spark, stage):
+    rows = [(f"http://a.org/{k}", f"<div>Our paper</div><article><h1>Summary</h1><p>By our staff<p>text {k}</article>") for k in range(4)]
+    found = with_main_text(spark.createDataFrame(rows, "url string, html string"), stage).collect()
+    assert {x.text for x in found} == {f"Summary By our staff text {k}" for k in range(4)}
+
+
+def test_tags_with_many_open_quotes_take_no_longer():
+    page = "<p " + "a='b' " * 5000
+    assert page_slots(page)[1] == [("", page)]
+
+
 def test_wrappers_get_repeated_and_optional_groups():
     one, two = folded(["<ul", "<li", "#li", "<li", "#li", "<p"]), folded(["<ul", "<li", "#li", "<h1", "<p"])
     assert one == ("<ul", "(<li #li)+", "<p")

@@ -7,7 +7,8 @@ a host align in the same way, so every task infers its own first and only these
 
 The wrapper tells which slots hold content: those outside of elements made for menus, notices and the
 like, and not in a repeated group of nothing but links. A block of text that is the same on all pages of
-a host belongs to its template and is left out wherever it stands.
+a host belongs to its template and is left out. Text in an article or main element is never taken for a
+template, nor are links there for a menu.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ BREAK = (None, " ")
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|xmp|noembed|noframes)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -54,7 +55,39 @@ BOILERPLATE = frozenset("head title nav header footer aside form menu dialog nos
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer header login menu modal nav navbar navigation newsletter notice popup promo promoted related reply replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those that also rule out articles: readers' comments, and teasers of other pages.
+OTHER_ARTICLES = frozenset("comment comments promo promoted related reply replies sponsored".split())
 MAIN = frozenset(("article", "main"))
+# Elements whose class says how a page is laid out, not what they are.
+WHOLE_PAGE = frozenset(("html", "body", "main"))
+
+
+def _mark(name: str, attributes: str) -> str:
+    """What the names of an element say: `!!` if it holds other articles, `!` if it's no part of an article."""
+    if not attributes or name in WHOLE_PAGE:
+        return ""
+    words = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(found).lower())}
+    if not words.isdisjoint(OTHER_ARTICLES):
+        return "!!"
+    return "" if name == "article" or words.isdisjoint(BOILERPLATE_NAMES) else "!"
+
+
+def _in_article(path: str) -> bool:
+    return not MAIN.isdisjoint(path.split("/"))
+
+
+def _is_boilerplate(path: str) -> bool:
+    """Whether a slot lies in a part that isn't content.
+
+    What holds the main element doesn't count. Nor does a form that holds an article, or an element with a name
+    like `has-sidebar` that does.
+    """
+    parts = path.split("/")
+    if "main" in parts:
+        parts = parts[len(parts) - parts[::-1].index("main") :]
+    inner = len(parts) - parts[::-1].index("article") if "article" in parts else 0
+    around = any(x.endswith("!!") or (x.rstrip("!") in BOILERPLATE and x.rstrip("!") != "form") for x in parts[:inner])
+    return around or any(x.endswith("!") or x in BOILERPLATE for x in parts[inner:])
 
 
 def _skipped_ends(tags: list[re.Match[str]]) -> dict[int, int]:
@@ -133,11 +166,8 @@ def page_slots(page: str) -> tuple[list[str], list[tuple[str | None, str]]]:
                 if names[at] in SIBLINGS[name]:
                     del names[at:], paths[at + 1 :]
                     break
-        marked = any(
-            word in BOILERPLATE_NAMES for found in NAMES.findall(match[4]) for word in re.split(r"[^a-z]+", "".join(found).lower())
-        ) if match[4] else False
         names.append(name)
-        paths.append(f"{paths[-1]}/{name}{'!' if marked else ''}")
+        paths.append(f"{paths[-1]}/{name}{_mark(name, match[4])}")
         tokens.append("<" + paths[-1])
     if end < len(page):
         pieces.append((paths[-1], page[end:]))
@@ -204,9 +234,8 @@ def content_slots(wrapper: tuple[str, ...]) -> list[str]:
         paths = [x[1:] for x in _core(item).split(" ") if x.startswith("#")]
         links = ")+" in item and all("/a/" in f"{x}/" for x in paths)
         for path in paths:
-            parts = path.split("/")
-            bad = "!" in path or any(x in BOILERPLATE for x in parts)
-            slots[path] = slots.get(path, False) or not (bad or links)
+            menu = links and not _in_article(path)
+            slots[path] = slots.get(path, False) or not (menu or _is_boilerplate(path))
     return sorted(path for path, good in slots.items() if good)
 
 
@@ -241,7 +270,7 @@ def main_text(pieces: list[tuple[str | None, str]], slots: frozenset[str], templ
     if template:
         pieces = [piece for key, block in text_blocks(pieces) if key not in template for piece in block]
     kept = [(path, text) for path, text in pieces if text == " " or path in slots]
-    inside = [(path, text) for path, text in kept if text == " " or not MAIN.isdisjoint(path.split("/"))]
+    inside = [(path, text) for path, text in kept if text == " " or _in_article(path)]
     if any(text.strip() for _, text in inside):
         kept = inside
     return " ".join(unescape("".join([text for _, text in kept])).split())
@@ -258,9 +287,10 @@ def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (key := (host, hash(stream))) not in seen:
                 seen.add(key)
                 wrappers[host] = aligned(wrappers[host], stream) if host in wrappers else stream
-            blocks = {key for key, _ in text_blocks(pieces)}
-            mark = [hash(frozenset(blocks))] if blocks else []
-            shared[host] = shared_blocks([shared.get(host, ([], [])), (mark, blocks)])
+            blocks = text_blocks(pieces)
+            mark = [hash(frozenset(key for key, _ in blocks))] if blocks else []
+            outside = {key for key, block in blocks if not any(path and _in_article(path) for path, _ in block)}
+            shared[host] = shared_blocks([shared.get(host, ([], [])), (mark, outside)])
     yield _wrapper_rows(list(wrappers), list(wrappers.values()), [shared[host] for host in wrappers])
 
 
@@ -302,7 +332,7 @@ def with_main_text(pages: DataFrame, stage: Stage) -> DataFrame:
 
     Character references are decoded, white space is one space, blocks follow each other with one space
     between. Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments of
-    readers are left out, and so is text that all pages of a host have in the same place. A null or empty page has the text ''. Pages without a host share one wrapper.
+    readers are left out, and so is text outside of articles that all pages of a host have in the same place. A null or empty page has the text ''. Pages without a host share one wrapper.
     """
     slots = stage(host_wrappers(pages).select("host", "slots", "template"))
     if slots.count() <= BROADCAST_HOSTS:
