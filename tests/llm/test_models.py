@@ -77,6 +77,14 @@ def test_languages(spark, docs, rows):
     assert {x.lang_pred for x in predicted_languages(docs, table.limit(0)).collect()} == {"und"}
 
 
+def test_accented_letters_tell_languages_apart(spark):
+    # Made-up languages that differ in one letter.
+    examples = [(" ".join(f"{a}{letter}{b}" for a in "abc" for b in "abc"), letter) for letter in "éjñr"]
+    table = spark.createDataFrame(examples, "text string, lang string")
+    found = predicted_languages(table, table).collect()
+    assert all(x.lang_pred == x.row.lang and x.score > 0.99 for x in found)
+
+
 def test_symbol_chances_add_up_and_follow_pairs():
     pairs = np.zeros((SYMBOLS, SYMBOLS))
     pairs[0, 1] = pairs[1, 0] = pairs[2, 3] = pairs[3, 2] = 1000

@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a random vector of ones and minus ones. A run of three letters is the product of
+Every letter has a vector of ones and minus ones, drawn by a hash of its code point. A run of three letters is the product of
 their vectors, each rotated by its place, so that order matters. The sum of a text's runs is its
 profile; the sum over all texts of a language is the language's prototype. A text gets the language
 whose prototype has the largest cosine with its profile.
@@ -17,31 +17,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typewise.llm.rows import beside_rows
-from typewise.llm.words import CHUNK_BYTES, text_bytes
+from typewise.llm.words import CHUNK_BYTES, mix, text_bytes
 
 SIZE = 512
-SYMBOLS = 128
+SYMBOLS = 0x40000
 UNKNOWN = "und"
 
 
 @cache
 def _letters() -> np.ndarray:
-    """The symbol of each character up to U+3FFFF: 0 for all but letters, the same for both cases.
+    """The symbol of each character up to U+3FFFF: the code point of a letter in lower case, 0 for all else.
 
     There are no letters beyond, so the last entry stands for all other characters.
     """
-    table = np.zeros(0x40000, np.int32)
+    table = np.zeros(SYMBOLS, np.int32)
     for code in range(len(table)):
         if (char := chr(code)).isalpha():
-            table[code] = 1 + ord(char.lower()[0]) % (SYMBOLS - 1)
+            table[code] = ord(char.lower()[0])
     return table
 
 
-@cache
-def _vectors() -> np.ndarray:
-    """The vectors of the symbols in each of the three places."""
-    symbols = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (SYMBOLS, SIZE))
-    return np.stack([np.roll(symbols, 2 - place, axis=1) for place in range(3)])
+def _run_vectors(runs: np.ndarray) -> np.ndarray:
+    """The vector of each run: the product of its symbols' vectors, each rotated by its place."""
+    places = np.stack([runs // SYMBOLS**2, runs // SYMBOLS % SYMBOLS, runs % SYMBOLS])
+    symbols, at = np.unique(places, return_inverse=True)
+    first, second, third = at.reshape(places.shape)
+    words = SIZE // 64
+    bits = mix((1 + symbols[:, None] * words + np.arange(words)).astype(np.uint64))
+    vectors = np.unpackbits(bits.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+    return np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
 
 
 def _runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -75,11 +79,8 @@ def _profiles(groups: np.ndarray, runs: np.ndarray, count: int) -> np.ndarray:
     known, place = np.unique(runs, return_inverse=True)
     total = np.zeros((count, SIZE), np.float32)
     table = np.bincount(groups * len(known) + place, minlength=count * len(known)).reshape(count, -1).astype(np.float32)
-    first, second, third = _vectors()
     for at in range(0, len(known), 8192):
-        part = known[at : at + 8192]
-        vectors = first[part // SYMBOLS**2] * second[part // SYMBOLS % SYMBOLS] * third[part % SYMBOLS]
-        total += table[:, at : at + 8192] @ vectors
+        total += table[:, at : at + 8192] @ _run_vectors(known[at : at + 8192])
     return total
 
 
