@@ -13,6 +13,7 @@ from typewise.llm.benchmark_overlap import benchmark_overlap
 from typewise.llm.pieces import decode_pieces, encode_pieces
 from typewise.llm.repeated_passages import without_repeated_passages
 from typewise.llm.similar_sets import similar_set_groups
+from typewise.llm.staging import stager
 
 SPACE = re.compile("[ \t-\r]+")
 
@@ -119,6 +120,28 @@ def test_large_groups_of_near_copies_with_outsiders(spark, stage):
     assert {x.component_id for x in found if x.doc_id >= 5000} == {5000}
 
 
+def test_sets_that_share_only_a_passage_are_not_compared(spark):
+    # Made-up texts with a passage in common.
+    stage, passage = stager(spark, "llm-passages"), invented(40, 80)
+    rows = [(k, f"{invented(100 + k, 220)} {passage} {invented(200 + k, 220)}") for k in range(40)]
+    found = similar_set_groups(spark.createDataFrame(rows, "doc_id long, text string"), stage, 5, 80).collect()
+    assert {x.doc_id: x.component_id for x in found} == {k: k for k, _ in rows}
+    (compared,) = (path for table, path in stage.written if "gap" in table.columns)
+    assert spark.read.parquet(compared).count() == 0
+
+
+def test_near_copies_that_also_share_a_passage(spark, stage):
+    # Made-up groups of edited copies; all texts have a passage in common.
+    passage, rows = invented(41, 60).split(" "), []
+    for group in range(3):
+        words = [*invented(300 + group, 80).split(" "), *passage, *invented(310 + group, 80).split(" ")]
+        for k in range(12):
+            edits = {(37 * k + 53 * n) % 220: f"edit{k}x{n}" for n in range(k % 6)}
+            rows.append((3 * k + group, " ".join(edits.get(at, word) for at, word in enumerate(words))))
+    found = similar_set_groups(spark.createDataFrame(rows, "doc_id long, text string"), stage, 5, 80).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == plain_groups(rows, 5, 80)
+
+
 def test_a_benchmark_without_words_matches_nothing(spark, docs, rows):
     wordless = spark.createDataFrame([("a", "!!!"), ("b", " ")], "item_id string, text string")
     assert [x.n_hit for x in benchmark_overlap(docs, wordless).collect()] == [0] * len(rows)

@@ -7,8 +7,10 @@ How the join stays exact without comparing all pairs:
    shingles than there are parts, so at least one part is equal. Index lists keyed by whole parts
    therefore bring every similar pair together, while a phrase that many documents share doesn't
    make a long list: the rest of a part would have to be equal as well.
-3. Similar sets share several lists. Two sets that only meet in short lists are compared if they meet
-   often enough.
+3. Similar sets share several lists. A set that meets others in fewer lists than that, such as one that
+   has only a passage in common with them, is similar to none and leaves all lists. Pairs that share half
+   of the lists they need as short ones are compared. All other similar pairs share so many long lists that
+   each set can leave its longest ones and still meet the other in the shortest that they share.
 4. In each long list the set of the smallest document is the leader. Only the leader is compared with the
    whole sets of the others; what remains is derived from these answers. Sets linked with the leader are linked
    through it. For the others it is enough to compare their differences from the leader, which are
@@ -24,7 +26,7 @@ from math import ceil, exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typewise.llm.components import connected_components
@@ -140,8 +142,8 @@ def _whole_sets(size: int, marks: np.ndarray):
     return sets_of
 
 
-def _marked_lists(marks: np.ndarray):
-    """From (hash of the id, doc_id, keys, needs): the last three for the documents with a mark."""
+def _marked(marks: np.ndarray):
+    """From rows of a hash and three more columns: these three where the hash has a mark."""
 
     def lists_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,6 +152,45 @@ def _marked_lists(marks: np.ndarray):
     return lists_of
 
 
+def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (key, doc_id, need) in that order: the rows of the lists that hold two sets or more."""
+    last, shared = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if last:
+            batch = pa.concat_batches([last, batch])
+        keys = np.asarray(batch.column(0))
+        same = keys[1:] == keys[:-1]
+        with_earlier = np.concatenate([[shared], same])
+        yield batch.slice(0, len(same)).filter(pa.array(with_earlier[:-1] | same))
+        last, shared = batch.slice(len(same)), bool(with_earlier[-1])
+    if shared:
+        yield last
+
+
+def _in_list_order(lists: DataFrame) -> DataFrame:
+    return lists.repartition("key").sortWithinPartitions("key", "doc_id")
+
+
+def _without_longest_lists(lists: DataFrame) -> DataFrame:
+    """Rows (key, doc_id, need) without the longest long lists of each set, half as many as its need.
+
+    The other half remains as the need of short lists. One long list in common is enough for a pair,
+    also if the list becomes short. Ties go by key, so that all sets agree which of two lists is longer.
+    """
+    length = F.count("*").over(Window.partitionBy("key"))
+    longest_first = Window.partitionBy("doc_id", "need").orderBy(F.desc("length"), F.desc("key"))
+    is_long = F.col("length") > SHORT_LIST
+    need = F.when(is_long, 1).otherwise(F.ceil(F.col("need") / 2)).cast("tinyint")
+    return (
+        lists.withColumn("length", length)
+        .withColumn("place", F.row_number().over(longest_first))
+        .where(~is_long | (F.col("place") > F.floor(F.col("need") / 2)))
+        .select("key", "doc_id", need.alias("need"))
+    )
+
+
 def _list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (key, doc_id, need) in that order: all pairs of each short list, with the lists they have to share.
 
@@ -321,22 +362,29 @@ def similar_set_groups(docs: DataFrame, stage: Stage, words: int = 3, percent: i
     marks = marks_of(distinct.select(F.xxhash64("set_id").alias("hash")))
     lists = (
         summary.select(F.xxhash64("doc_id"), "doc_id", "keys", "needs")
-        .mapInArrow(_marked_lists(marks), "doc_id long, keys array<long>, needs array<tinyint>")
+        .mapInArrow(_marked(marks), "doc_id long, keys array<long>, needs array<tinyint>")
         .select(F.explode(F.arrays_zip("keys", "needs")).alias("x"), "doc_id")
         .select(F.col("x.keys").alias("key"), "doc_id", F.col("x.needs").alias("need"))
-        .repartition("key")
-        .sortWithinPartitions("key", "doc_id")
     )
+    list_schema = "key long, doc_id long, need tinyint"
+    shared = stage(_in_list_order(lists).mapInArrow(_shared_lists, list_schema))
+    # The lists' keys are by far the largest table and have served their purpose.
+    numbered = stage(summary.select("doc_id", *same))
+    stage.free(summary)
+    # A set has one need in each class of sizes; where both are equal, its lists count together, which keeps more.
+    often = stage(shared.groupBy("doc_id", "need").agg(F.count("*").alias("met")).where("met >= need"))
+    member = F.xxhash64("doc_id", "need")
+    marks = marks_of(often.select(member.alias("hash")))
+    lists = shared.select(member, "key", "doc_id", "need").mapInArrow(_marked(marks), list_schema)
     pairs = stage(
-        lists.mapInArrow(_list_pairs, "leader long, member long, need tinyint, led boolean")
+        _in_list_order(_without_longest_lists(lists))
+        .mapInArrow(_list_pairs, "leader long, member long, need tinyint, led boolean")
         .groupBy("leader", "member")
         .agg(F.count_if(~F.col("led")).alias("shared"), F.min("need").alias("need"), F.bool_or("led").alias("led"))
         .where("led or shared >= need")
         .select("leader", "member", "led")
     )
-    # The lists' keys are by far the largest table and have served their purpose.
-    numbered = stage(summary.select("doc_id", *same))
-    stage.free(summary)
+    stage.free(shared)
 
     # Leaders that are members of the same list mostly share their members. They are dealt to the same
     # cell, to which each set travels once; groups of any size are spread over many cells.
