@@ -11,7 +11,7 @@ from tests.builders import export_rows, key_rows, lesson_rows
 from tests.compare import mismatches
 from typewise import schemas
 from typewise.operators.daily import daily_report
-from typewise.operators.keys import key_report, weak_keys
+from typewise.operators.keys import key_report, key_state, weak_keys
 from typewise.plans.imports import incremental_import
 from typewise.plans.reports import build_reports, read_daily_csv, read_weak_keys_csv
 from typewise.sources.store import RawStore
@@ -156,3 +156,12 @@ def test_growing_exports_equal_importing_the_last(spark, scratch):
     incremental_import(last, export_rows(spark, export(3, 12)))
     assert sorted(r.timeStamp for r in growing.lessons().collect()) == sorted(r.timeStamp for r in last.lessons().collect())
     assert growing.keys().count() == last.keys().count() == 12
+
+
+def test_last_timestamp_is_the_greatest_text_of_any_form(spark):
+    usual, zone, line = "2021-01-02T14:04:40.000Z", "2021-01-02T14:04:40.000+1", "2021-01-02T14:04:40.000Z\n"
+    stamps = {"a": [usual, "2020-12-31T23:59:59.999Z", None], "b": [usual, zone], "c": [usual, line], "d": [None], "e": ["", "0007-01-01T00:00:00.001Z"]}
+    rows = [(1, t, k, 1, 0, 5) for k, times in stamps.items() for t in times]
+    keys = spark.createDataFrame(rows, "user_id long, timeStamp string, key string, hitCount long, missCount long, timeToType_ms long")
+    found = {x.key: x.last_timestamp for x in key_state(keys).collect()}
+    assert found == {k: max((t for t in times if t is not None), default=None) for k, times in stamps.items()}

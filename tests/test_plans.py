@@ -109,3 +109,13 @@ def test_reports_shuffle_only_aggregated_rows(data):
     keys = exchanges(plan_of(key_report(data.keys())))
     # Keys, then one range exchange for the per-typist windows and the order.
     assert keys == ["hashpartitioning", "rangepartitioning"]
+
+
+def assert_rows_are_not_sorted_by_key(plan: str):
+    """The first aggregation, over the key rows themselves, works with a hash table."""
+    first = re.findall(r"^\(\d+\) (\w*Aggregate)\b.*$", plan, re.M)[0]
+    assert first == "HashAggregate"
+
+
+def test_pooled_key_report_needs_no_sorted_key_rows(data):
+    assert_rows_are_not_sorted_by_key(plan_of(key_report(data.keys(), ())))

@@ -26,6 +26,10 @@ RARITY_WEIGHT = 0.1
 # Percentile of the imputed latencies that scales latency into [0, 1].
 LATENCY_SCALE_PERCENTILE = 0.95
 
+# Timestamps as imports store them, such as 2021-01-02T14:04:40.000Z: their order is that of their digits.
+USUAL_TIMESTAMP = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+TIMESTAMP_DIGITS = r"(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)(\d{3})"
+
 # Defaults of the weak-key list.
 MIN_ATTEMPTS = 200
 TOP_N = 20
@@ -69,20 +73,31 @@ def key_state(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
     last_timestamp, ttke. Two states of disjoint key rows merge exactly with
     `merge_key_states`, so a stored state can absorb a new import batch
     without rereading older rows.
+
+    Spark sorts the rows of a task to find the greatest text, but not the greatest number. Usual
+    timestamps are therefore compared as numbers; rows with any other one have groups of
+    their own at first, and merging the groups compares the few remaining timestamps as texts.
     """
     missed = F.col("missCount") > 0
-    return (
+    time = F.col("timeStamp")
+    usual = F.coalesce(time.rlike(USUAL_TIMESTAMP), F.lit(False))
+    digits = F.when(usual, F.translate(time, "-T:.Z", "").cast("long"))
+    text = F.regexp_replace(F.lpad(F.col("digits").cast("string"), 17, "0"), TIMESTAMP_DIGITS, "$1-$2-$3T$4:$5:$6.$7Z")
+    groups = (
         valid_keys(keys)
-        .groupBy(*by, "key")
+        .groupBy(*by, "key", F.when(~usual, time).alias("other_timestamp"))
         .agg(
             F.sum(keystrokes()).alias("attempts"),
             F.sum("missCount").alias("errors"),
             F.sum("timeToType_ms").alias("latency_sum"),
             F.count("timeToType_ms").alias("latency_count"),
-            F.max("timeStamp").alias("last_timestamp"),
+            F.max(digits).alias("digits"),
             F.min(F.when(missed, F.col("timeToType_ms"))).alias("ttke"),
         )
+        .withColumn("last_timestamp", F.coalesce("other_timestamp", text))
+        .drop("other_timestamp", "digits")
     )
+    return merge_key_states([groups], by)
 
 
 def merge_key_states(states: Sequence[DataFrame], by: Sequence[str] = TYPIST) -> DataFrame:
