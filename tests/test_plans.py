@@ -119,3 +119,7 @@ def assert_rows_are_not_sorted_by_key(plan: str):
 
 def test_pooled_key_report_needs_no_sorted_key_rows(data):
     assert_rows_are_not_sorted_by_key(plan_of(key_report(data.keys(), ())))
+
+
+def test_pooled_weak_keys_need_no_sorted_key_rows(data):
+    assert_rows_are_not_sorted_by_key(plan_of(weak_keys(key_report(data.keys(), (), sort=False), ())))
