@@ -10,6 +10,7 @@ import pytest
 
 from typewise.operators.daily import daily_report
 from typewise.operators.keys import key_report, weak_keys
+from typewise.operators.trends import weak_keys_weekly
 from typewise.sources.tables import Dataset
 
 
@@ -123,3 +124,7 @@ def test_pooled_key_report_needs_no_sorted_key_rows(data):
 
 def test_pooled_weak_keys_need_no_sorted_key_rows(data):
     assert_rows_are_not_sorted_by_key(plan_of(weak_keys(key_report(data.keys(), (), sort=False), ())))
+
+
+def test_weekly_weak_keys_need_no_sorted_key_rows(data):
+    assert_rows_are_not_sorted_by_key(plan_of(weak_keys_weekly(data.keys())))
