@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import export_rows, key_rows, lesson_rows
+from typewise.operators.repair import without_repeats
 from typewise.plans.imports import incremental_import
 from typewise.plans.repair import repair_store
 from typewise.sources.store import RawStore
@@ -75,3 +77,20 @@ def test_a_batch_stored_twice_gives_the_same(store, exports, scratch):
     batch = incremental_import(store, exports).batch
     store.append(store.batch_lessons(batch), store.batch_keys(batch))
     check(repair_store(store, exports, f"{scratch}/repaired"))
+
+
+def test_rows_of_a_lesson_stay_together(spark):
+    """Scattered over the repaired table, they would take several times the space there and in each later shuffle."""
+    stamps = [f"2025-03-01T00:00:{second:02}.000Z" for second in range(20)]
+    rows = [(n, 1, stamps[n % 20], 97 + n // 20, chr(97 + n // 20), 3, 1, 90) for n in range(400)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        kept = without_repeats(key_rows(spark, rows + [(n + 400, *row) for n, *row in rows]))
+        places = kept.withColumn("place", F.spark_partition_id()).select("id", "timeStamp", "place").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(x.id for x in places) == list(range(400))
+    assert len({(x.timeStamp, x.place) for x in places}) == 20
+    assert len({x.place for x in places}) > 1

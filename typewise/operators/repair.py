@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typewise.operators.joins import join_small
@@ -31,6 +31,19 @@ def lost_rows(exports: DataFrame, lessons: DataFrame, keys: DataFrame) -> DataFr
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
-    """One of all rows that are equal in every column but `id`, NULLs being equal: the one with the least id."""
+    """One of all rows that are equal in every column but `id`, NULLs being equal: the one with the least id.
+
+    Rows are dealt out by lesson. A lesson's rows then stay together, which makes the tables written from the result
+    and whatever groups them by lesson much smaller. Rows without a timestamp are dealt out by their content, as a
+    typist may have any number of them.
+    """
     content = [name for name in rows.columns if name != "id"]
-    return rows.groupBy(*content).agg(F.min("id").alias("id")).select(*rows.columns)
+    undated = F.when(F.isnull("timeStamp"), F.xxhash64(*content))
+    equal = Window.partitionBy(*content, "_undated").orderBy(F.asc_nulls_last("id"))
+    return (
+        rows.withColumn("_undated", undated)
+        .repartition(*LESSON_IDENTITY, "_undated")
+        .withColumn("_copy", F.row_number().over(equal))
+        .where(F.col("_copy") == 1)
+        .select(*rows.columns)
+    )
