@@ -76,10 +76,23 @@ def key_state(keys: DataFrame, by: Sequence[str] = TYPIST) -> DataFrame:
 
     Spark sorts the rows of a task to find the greatest text, but not the greatest number. Usual
     timestamps are therefore compared as numbers; rows with any other one have groups of
-    their own at first, and merging the groups compares the few remaining timestamps as texts.
+    their own at first, and merging the groups compares the few remaining timestamps as texts. A stream
+    can be grouped only once, so there each row is a state of its own and the states are merged.
     """
     missed = F.col("missCount") > 0
     time = F.col("timeStamp")
+    if keys.isStreaming:
+        rows = valid_keys(keys).select(
+            *by,
+            "key",
+            keystrokes().alias("attempts"),
+            F.col("missCount").alias("errors"),
+            F.col("timeToType_ms").alias("latency_sum"),
+            F.isnotnull("timeToType_ms").cast("long").alias("latency_count"),
+            time.alias("last_timestamp"),
+            F.when(missed, F.col("timeToType_ms")).alias("ttke"),
+        )
+        return merge_key_states([rows], by)
     usual = F.coalesce(time.rlike(USUAL_TIMESTAMP), F.lit(False))
     digits = F.when(usual, F.translate(time, "-T:.Z", "").cast("long"))
     text = F.regexp_replace(F.lpad(F.col("digits").cast("string"), 17, "0"), TIMESTAMP_DIGITS, "$1-$2-$3T$4:$5:$6.$7Z")
