@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from typewise.llm import neighbours
 from typewise.llm.host_reputation import judged_addresses
 from typewise.llm.neighbours import nearest_vectors
 from typewise.llm.page_text import aligned, content_slots, folded, main_text, page_slots, with_main_text
@@ -139,3 +141,23 @@ def test_nearest_vectors(spark, stage):
     assert len(found) == 20 and hits >= 190
     assert [k for k, _ in found[0]] == list(range(100, 110))
     assert nearest_vectors(table.limit(0), table.limit(0), stage).collect() == []
+
+
+def test_vectors_travel_once_a_round(spark, stage, monkeypatch):
+    """However many cells hold a node's neighbours, its vector goes to one of them."""
+    sent, compare = [], PandasCogroupedOps.applyInArrow
+
+    def counted(groups, *how):
+        sides = [x._df for x in (groups._gd1, groups._gd2)]
+        sent.append(sum(x.count() for x in sides if "vector" in x.columns))
+        return compare(groups, *how)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", counted)
+    monkeypatch.setattr(neighbours, "CELL_NODES", 32)
+    vectors = np.random.default_rng(4).normal(size=(1000, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "node long, vector array<float>")
+    edges = neighbours.neighbour_graph(stage(nodes), stage, rounds=2).collect()
+    assert len(sent) == 2
+    assert max(sent) <= 3 * len(vectors)  # the visitors, and the residents once for each party of visitors
+    assert {x.node for x in edges} == set(range(len(vectors)))
+    assert all(x.node != x.other for x in edges)

@@ -1,9 +1,10 @@
 """Approximate nearest neighbours through a neighbour graph.
 
-NN-descent builds the graph: a neighbour of a neighbour is likely a neighbour. In each round Spark
-joins every node with those that it has as neighbours or that have it, and all of these are compared
-with each other. The nodes are dealt out in cells of bounded size, so that a vector travels once to
-each cell that needs it. The first neighbours are the best ones within a node's own cells.
+NN-descent builds the graph: a neighbour of a neighbour is likely a neighbour. The nodes are dealt
+out in cells of bounded size, and the first neighbours are the best ones within a node's own cells. In
+each round every node visits one more cell, the one where most of its neighbours and of those that
+have it as a neighbour live. All who meet there are compared, so neighbours of one node meet each
+other, while a vector travels once a round however many cells and neighbours there are.
 
 A query walks the graph greedily: it looks at the neighbours of the best nodes found so far until
 these have all been visited. Equal vectors are one node.
@@ -25,7 +26,6 @@ from typewise.llm.words import list_rows
 
 DEGREE = 24
 CELL_NODES = 4096
-JOINED_NODES = 64
 DEALINGS = 3
 EDGES = "node long, other long, distance double"
 
@@ -58,51 +58,35 @@ def _edge_table(node: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa
     return pa.table({"node": pa.array(node, pa.int64()), "other": pa.array(other, pa.int64()), "distance": pa.array(distance, pa.float64())})
 
 
-def _first_edges(nodes: pa.Table) -> pa.Table:
-    ids, vectors = np.asarray(nodes.column("node")), _matrix(nodes.column("vector")).astype(np.float32)
-    found = []
-    for start in range(0, len(ids), 512):
-        apart = _distances(vectors[start : start + 512], vectors)
-        apart[np.arange(len(apart)), np.arange(start, start + len(apart))] = np.inf
-        most = min(DEGREE, len(ids) - 1)
-        if most:
-            near = np.argpartition(apart, most - 1, axis=1)[:, :most]
-            found.append((np.repeat(ids[start : start + 512], most), ids[near].ravel(), np.take_along_axis(apart, near, 1).ravel()))
-    if not found:
-        return _edge_table(ids[:0], ids[:0], np.zeros(0))
+def _near(ids: np.ndarray, vectors: np.ndarray, others: np.ndarray, other_vectors: np.ndarray) -> pa.Table:
+    """Edges from each of `ids` to the nearest of `others`."""
+    most = min(DEGREE, len(others))
+    found = [(ids[:0], others[:0], np.zeros(0))]
+    for start in range(0, len(ids) if most else 0, 512):
+        node = ids[start : start + 512, None]
+        apart = _distances(vectors[start : start + 512], other_vectors)
+        apart[node == others] = np.inf
+        near = np.argpartition(apart, most - 1, axis=1)[:, :most]
+        different = others[near] != node
+        found.append((np.broadcast_to(node, near.shape)[different], others[near][different], np.take_along_axis(apart, near, 1)[different]))
     return _edge_table(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
 
-def _compare_neighbours(links: pa.Table, nodes: pa.Table) -> pa.Table:
-    """From (centre, member) and the members' vectors: members that are nearer than their worst edge."""
-    ids = np.asarray(nodes.column("member"))
-    order = np.argsort(ids)
-    ids, vectors = ids[order], _matrix(nodes.column("vector")).astype(np.float32)[order]
-    worst = np.asarray(nodes.column("worst"))[order]
-    centre, member = np.asarray(links.column("centre")), np.searchsorted(ids, np.asarray(links.column("member")))
-    # Centres with many members take several rows; a shuffle decides who meets whom.
-    order = np.lexsort((np.random.default_rng(len(centre)).random(len(centre)), centre))
-    centre, member = centre[order], member[order]
-    first = np.flatnonzero(np.concatenate([[True], centre[1:] != centre[:-1]])) if len(centre) else np.zeros(0, int)
-    rank = np.arange(len(centre)) - np.repeat(first, np.diff(np.append(first, len(centre))))
-    row = np.cumsum(rank % JOINED_NODES == 0) - 1
-    table = np.full((row[-1] + 1 if len(row) else 0, JOINED_NODES), -1)
-    table[row, rank % JOINED_NODES] = member
-    held = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
-    for start in range(0, len(table), 256):
-        part = table[start : start + 256]
-        apart = _distances(vectors[part], vectors[part])
-        good = (part[:, :, None] >= 0) & (part[:, None, :] >= 0) & (part[:, :, None] != part[:, None, :])
-        good &= apart < worst[part][:, :, None]
-        group, a, b = np.nonzero(good)
-        held.append((part[group, a], part[group, b], apart[group, a, b].astype(float)))
-        if start // 256 % 8 == 7:
-            node, other, distance = (np.concatenate(x) for x in zip(*held, strict=True))
-            best = _best(node, other, distance, DEGREE)
-            held = [(node[best], other[best], distance[best])]
-    node, other, distance = (np.concatenate(x) for x in zip(*held, strict=True))
-    best = _best(node, other, distance, DEGREE)
-    return _edge_table(ids[node[best]], ids[other[best]], distance[best])
+def _nodes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.asarray(table.column("node")), _matrix(table.column("vector")).astype(np.float32)
+
+
+def _first_edges(nodes: pa.Table) -> pa.Table:
+    return _near(*_nodes(nodes), *_nodes(nodes))
+
+
+def _visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+    """Edges between the visitors of a cell and all others there, in both directions."""
+    if not visitors.num_rows or not residents.num_rows:
+        return _edge_table([], [], [])
+    (ids, vectors), (others, other_vectors) = _nodes(visitors), _nodes(residents)
+    everyone = np.concatenate([ids, others]), np.concatenate([vectors, other_vectors])
+    return pa.concat_tables([_near(ids, vectors, *everyone), _near(others, other_vectors, ids, vectors)])
 
 
 def _nearest(edges: DataFrame, most: int = DEGREE) -> DataFrame:
@@ -139,18 +123,31 @@ def neighbour_graph(nodes: DataFrame, stage: Stage, rounds: int = 6, still: floa
     dealings = [in_cells(x) for x in range(DEALINGS if bits else 1)]
     found = [x.groupBy("cell").applyInArrow(_first_edges, EDGES) for x in dealings]
     edges, nodes = stage(_nearest(reduce(DataFrame.union, found))), dealings[0]
+    homes = nodes.select(F.col("node").alias("other"), "cell")
+    met = nodes.select("node", F.array("cell").alias("met"))
+    liveliest = F.expr("array_max(filter(cells, x -> not array_contains(met, x.cell))).cell")
     for _ in range(rounds):
-        both = edges.select(F.col("node").alias("centre"), F.col("other").alias("member")).union(edges.select("other", "node"))
-        links = stage(both.distinct().join(nodes.select(F.col("node").alias("centre"), "cell"), "centre"))
-        worst = edges.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.max("distance")).otherwise(float("inf")).alias("worst"))
-        needed = (
-            links.select("cell", "member")
-            .distinct()
-            .join(nodes.select(F.col("node").alias("member"), "vector").join(worst.withColumnRenamed("node", "member"), "member", "left"), "member")
-            .select("cell", "member", "vector", F.coalesce("worst", F.lit(float("inf"))).alias("worst"))
-            .toDF("cell", "member", "vector", "worst")  # own column identities, as both sides come from one table
+        both = edges.select("node", "other").union(edges.select("other", "node"))
+        lively = both.join(homes, "other").groupBy("node", "cell").count()
+        lively = lively.groupBy("node").agg(F.collect_list(F.struct("count", "cell")).alias("cells"))
+        planned = stage(met.join(lively, "node").select("node", "met", liveliest.alias("cell")))
+        visits = planned.where("cell is not null").select("node", "cell")
+        if visits.isEmpty():
+            break
+        met = planned.select("node", F.array_compact(F.array_append("met", F.col("cell"))).alias("met"))
+        # The visitors of a popular cell come in several parties, each of which meets all residents.
+        parties = visits.groupBy("cell").agg(F.ceil(F.count("*") / CELL_NODES).alias("parties"))
+        visitors = (
+            visits.join(parties, "cell")
+            .join(nodes.select("node", "vector"), "node")
+            .select("cell", F.expr("pmod(xxhash64(node, cell), parties)").alias("party"), "node", "vector")
+        )
+        residents = (
+            nodes.join(parties, "cell")
+            .select("cell", F.explode(F.expr("sequence(0L, parties - 1)")).alias("party"), "node", "vector")
+            .toDF("cell", "party", "node", "vector")  # own column identities, as both sides come from one table
         )
-        found = links.groupBy("cell").cogroup(needed.groupBy("cell")).applyInArrow(_compare_neighbours, EDGES)
+        found = visitors.groupBy("cell", "party").cogroup(residents.groupBy("cell", "party")).applyInArrow(_visit, EDGES)
         better = stage(_nearest(edges.union(found)))
         changed = better.join(edges, ["node", "other"], "left_anti").count()
         edges = better
