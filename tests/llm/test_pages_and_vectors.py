@@ -161,3 +161,22 @@ def test_vectors_travel_once_a_round(spark, stage, monkeypatch):
     assert max(sent) <= 3 * len(vectors)  # the visitors, and the residents once for each party of visitors
     assert {x.node for x in edges} == set(range(len(vectors)))
     assert all(x.node != x.other for x in edges)
+
+
+def test_rounds_count_only_new_neighbours(spark, stage, monkeypatch):
+    """More rounds don't mean that all neighbours are gone through again."""
+    vectors = np.random.default_rng(4).normal(size=(1000, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(vectors)], "node long, vector array<float>")
+    counted, group = [], type(nodes).groupBy
+
+    def grouped(table, *columns):
+        if columns == ("node", "cell"):
+            counted.append(table.count())
+        return group(table, *columns)
+
+    monkeypatch.setattr(type(nodes), "groupBy", grouped)
+    monkeypatch.setattr(neighbours, "CELL_NODES", 64)
+    neighbours.neighbour_graph(stage(nodes), stage, rounds=4, still=0)
+    assert len(counted) == 4
+    assert counted[0] == 2 * neighbours.DEGREE * len(vectors)
+    assert sum(counted[1:]) < counted[0]

@@ -4,7 +4,8 @@ NN-descent builds the graph: a neighbour of a neighbour is likely a neighbour. T
 out in cells of bounded size, and the first neighbours are the best ones within a node's own cells. In
 each round every node visits one more cell, the one where most of its neighbours and of those that
 have it as a neighbour live. All who meet there are compared, so neighbours of one node meet each
-other, while a vector travels once a round however many cells and neighbours there are.
+other, while a vector travels once a round however many cells and neighbours there are. Only newly
+found neighbours are counted, so later rounds, which find few, count few.
 
 A query walks the graph greedily: it looks at the neighbours of the best nodes found so far until
 these have all been visited. Equal vectors are one node.
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from typewise.llm.staging import Stage
 from typewise.llm.words import list_rows
@@ -27,7 +29,10 @@ from typewise.llm.words import list_rows
 DEGREE = 24
 CELL_NODES = 4096
 DEALINGS = 3
-EDGES = "node long, other long, distance double"
+NEAR = "near array<struct<other: long, other_home: long, distance: double>>"
+CELLS = "array<struct<count: long, cell: long>>"
+FOUND = f"node long, home long, {NEAR}"
+Nodes = tuple[np.ndarray, np.ndarray, np.ndarray]  # ids, home cells and vectors
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -54,45 +59,62 @@ def _best(node: np.ndarray, other: np.ndarray, distance: np.ndarray, most: int)
     return order[rank < most]
 
 
-def _edge_table(node: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.Table:
-    return pa.table({"node": pa.array(node, pa.int64()), "other": pa.array(other, pa.int64()), "distance": pa.array(distance, pa.float64())})
+def _lists(other: np.ndarray, other_home: np.ndarray, distance: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive neighbours cut into lists of these lengths."""
+    arrays = [pa.array(other, pa.int64()), pa.array(other_home, pa.int64()), pa.array(distance, pa.float64())]
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(arrays, ["other", "other_home", "distance"]))
 
 
-def _near(ids: np.ndarray, vectors: np.ndarray, others: np.ndarray, other_vectors: np.ndarray) -> pa.Table:
-    """Edges from each of `ids` to the nearest of `others`."""
-    most = min(DEGREE, len(others))
-    found = [(ids[:0], others[:0], np.zeros(0))]
-    for start in range(0, len(ids) if most else 0, 512):
+def _near(nodes: Nodes, others: Nodes) -> pa.Table:
+    """Each of `nodes` with the nearest of `others`."""
+    (ids, homes, vectors), (other_ids, other_homes, other_vectors) = nodes, others
+    most = min(DEGREE, len(other_ids))
+    found = []
+    for start in range(0, len(ids), 512):
         node = ids[start : start + 512, None]
         apart = _distances(vectors[start : start + 512], other_vectors)
-        apart[node == others] = np.inf
+        apart[node == other_ids] = np.inf
         near = np.argpartition(apart, most - 1, axis=1)[:, :most]
-        different = others[near] != node
-        found.append((np.broadcast_to(node, near.shape)[different], others[near][different], np.take_along_axis(apart, near, 1)[different]))
-    return _edge_table(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        different = other_ids[near] != node
+        places = near[different]
+        found.append((other_ids[places], other_homes[places], np.take_along_axis(apart, near, 1)[different], different.sum(axis=1)))
+    return pa.table({"node": ids, "home": homes, "near": _lists(*(np.concatenate(x) for x in zip(*found, strict=True)))})
 
 
-def _nodes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.asarray(table.column("node")), _matrix(table.column("vector")).astype(np.float32)
+def _nodes(table: pa.Table) -> Nodes:
+    return np.asarray(table.column("node")), np.asarray(table.column("home")), _matrix(table.column("vector")).astype(np.float32)
 
 
-def _first_edges(nodes: pa.Table) -> pa.Table:
-    return _near(*_nodes(nodes), *_nodes(nodes))
+def _first_neighbours(nodes: pa.Table) -> pa.Table:
+    return _near(_nodes(nodes), _nodes(nodes))
 
 
 def _visit(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-    """Edges between the visitors of a cell and all others there, in both directions."""
+    """What the visitors of a cell and its residents find: visitors look at all there, residents at the visitors."""
     if not visitors.num_rows or not residents.num_rows:
-        return _edge_table([], [], [])
-    (ids, vectors), (others, other_vectors) = _nodes(visitors), _nodes(residents)
-    everyone = np.concatenate([ids, others]), np.concatenate([vectors, other_vectors])
-    return pa.concat_tables([_near(ids, vectors, *everyone), _near(others, other_vectors, ids, vectors)])
+        return pa.table({"node": pa.array([], pa.int64()), "home": pa.array([], pa.int64()), "near": _lists([], [], [], [])})
+    guests, hosts = _nodes(visitors), _nodes(residents)
+    everyone = tuple(np.concatenate(x) for x in zip(guests, hosts, strict=True))
+    return pa.concat_tables([_near(guests, everyone), _near(hosts, guests)])
 
 
-def _nearest(edges: DataFrame, most: int = DEGREE) -> DataFrame:
-    near = Window.partitionBy("node").orderBy("distance", "other")
-    edges = edges.groupBy("node", "other").agg(F.min("distance").alias("distance"))
-    return edges.withColumn("rank", F.row_number().over(near)).where(F.col("rank") <= most).drop("rank")
+def _nearest(found: DataFrame) -> DataFrame:
+    """One list for each node, of the nearest in all its lists; `before` is kept from the row that has it."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, near = batch.column("near"), batch.column("near").flatten()
+            row = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
+            other, other_home, distance = (np.asarray(near.field(x)) for x in ("other", "other_home", "distance"))
+            best = _best(row, other, distance, DEGREE)
+            short = _lists(other[best], other_home[best], distance[best], np.bincount(row[best], minlength=len(lists)))
+            yield pa.record_batch([*batch.columns[:3], short], ["node", "home", "before", "near"])
+
+    gathered = found.groupBy("node", "home").agg(
+        F.first("before", ignorenulls=True).alias("before"), F.flatten(F.collect_list("near")).alias("near")
+    )
+    return gathered.mapInArrow(shorten, f"node long, home long, before array<long>, {NEAR}")
 
 
 def neighbour_graph(nodes: DataFrame, stage: Stage, rounds: int = 6, still: float = 0.05) -> DataFrame:
@@ -104,56 +126,63 @@ def neighbour_graph(nodes: DataFrame, stage: Stage, rounds: int = 6, still: floa
     bits = max(0, ceil(log2(count / CELL_NODES)))
     size = nodes.select(F.size("vector")).first()
 
-    def in_cells(dealing: int) -> DataFrame:
+    def in_cells(nodes: DataFrame, dealing: int) -> DataFrame:
         """The nodes with the cell that some random planes put them in."""
         planes = np.random.default_rng(dealing).normal(size=(bits, size[0] if size else 1))
 
         def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    sides = _matrix(batch.column(1)) @ planes.T > 0
-                    yield pa.record_batch([*batch.columns, pa.array(sides @ (1 << np.arange(bits)))], ["node", "vector", "code"])
+                    sides = _matrix(batch.column("vector")) @ planes.T > 0
+                    yield batch.append_column("code", pa.array(sides @ (1 << np.arange(bits)), pa.int64()))
 
-        coded = stage(nodes.select("node", "vector").mapInArrow(codes, "node long, vector array<float>, code long"))
+        coded = stage(nodes.mapInArrow(codes, StructType([*nodes.schema.fields, StructField("code", LongType())])))
         parts = coded.groupBy("code").agg(F.ceil(F.count("*") / CELL_NODES).alias("parts"))
         cell = F.expr("code * 1000000 + pmod(xxhash64(node), parts)").alias("cell")
-        return stage(coded.join(parts, "code").select("node", "vector", cell))
+        return stage(coded.join(parts, "code").select(*nodes.columns, cell))
 
+    nodes = in_cells(nodes.select("node", "vector"), 0).withColumnRenamed("cell", "home")
     # Cells of several dealings overlap, which ties the graph together.
-    dealings = [in_cells(x) for x in range(DEALINGS if bits else 1)]
-    found = [x.groupBy("cell").applyInArrow(_first_edges, EDGES) for x in dealings]
-    edges, nodes = stage(_nearest(reduce(DataFrame.union, found))), dealings[0]
-    homes = nodes.select(F.col("node").alias("other"), "cell")
-    met = nodes.select("node", F.array("cell").alias("met"))
-    liveliest = F.expr("array_max(filter(cells, x -> not array_contains(met, x.cell))).cell")
+    dealings = [nodes.withColumn("cell", F.col("home")), *(in_cells(nodes, x) for x in range(1, DEALINGS if bits else 1))]
+    found = reduce(DataFrame.union, [x.groupBy("cell").applyInArrow(_first_neighbours, FOUND) for x in dealings])
+    no_list = F.lit(None).cast("array<long>").alias("before")
+    lists = stage(_nearest(found.select("*", no_list)))
+    plans = nodes.selectExpr("node", "array(home) as met", f"cast(array() as {CELLS}) as waiting", "cast(null as long) as cell")
+    new = "filter(near, x -> before is null or not array_contains(before, x.other))"
     for _ in range(rounds):
-        both = edges.select("node", "other").union(edges.select("other", "node"))
-        lively = both.join(homes, "other").groupBy("node", "cell").count()
+        # Each neighbour is counted once, when it is new. The cells that it names wait until they are visited.
+        pairs = lists.select("node", "home", F.expr(f"inline({new})"))
+        both = pairs.select("node", F.col("other_home").alias("cell")).union(pairs.select("other", "home"))
+        lively = both.groupBy("node", "cell").count()
         lively = lively.groupBy("node").agg(F.collect_list(F.struct("count", "cell")).alias("cells"))
-        planned = stage(met.join(lively, "node").select("node", "met", liveliest.alias("cell")))
-        visits = planned.where("cell is not null").select("node", "cell")
+        plans = stage(
+            plans.select("node", "waiting", F.array_compact(F.array_append("met", F.col("cell"))).alias("met"))
+            .join(lively, "node", "left")
+            .withColumn("waiting", F.expr("filter(concat(waiting, ifnull(cells, array())), x -> not array_contains(met, x.cell))"))
+            .select("node", "met", "waiting", F.expr("array_max(waiting).cell").alias("cell"))
+        )
+        visits = plans.where("cell is not null").select("node", "cell")
         if visits.isEmpty():
             break
-        met = planned.select("node", F.array_compact(F.array_append("met", F.col("cell"))).alias("met"))
         # The visitors of a popular cell come in several parties, each of which meets all residents.
         parties = visits.groupBy("cell").agg(F.ceil(F.count("*") / CELL_NODES).alias("parties"))
         visitors = (
             visits.join(parties, "cell")
-            .join(nodes.select("node", "vector"), "node")
-            .select("cell", F.expr("pmod(xxhash64(node, cell), parties)").alias("party"), "node", "vector")
+            .join(nodes, "node")
+            .select("cell", F.expr("pmod(xxhash64(node, cell), parties)").alias("party"), "node", "home", "vector")
         )
         residents = (
-            nodes.join(parties, "cell")
-            .select("cell", F.explode(F.expr("sequence(0L, parties - 1)")).alias("party"), "node", "vector")
-            .toDF("cell", "party", "node", "vector")  # own column identities, as both sides come from one table
+            nodes.join(parties, nodes.home == parties.cell)
+            .select("cell", F.explode(F.expr("sequence(0L, parties - 1)")).alias("party"), "node", "home", "vector")
+            .toDF("cell", "party", "node", "home", "vector")  # own column identities, as both sides come from one table
         )
-        found = visitors.groupBy("cell", "party").cogroup(residents.groupBy("cell", "party")).applyInArrow(_visit, EDGES)
-        better = stage(_nearest(edges.union(found)))
-        changed = better.join(edges, ["node", "other"], "left_anti").count()
-        edges = better
+        found = visitors.groupBy("cell", "party").cogroup(residents.groupBy("cell", "party")).applyInArrow(_visit, FOUND)
+        before = lists.select("node", "home", "near", F.col("near.other").alias("before"))
+        lists = stage(_nearest(before.union(found.select("*", no_list))))
+        changed = lists.agg(F.sum(F.expr(f"size({new})"))).first()[0]
         if changed <= still * count * DEGREE:
             break
-    return edges
+    return lists.select("node", F.inline("near")).drop("other_home")
 
 
 def _measured(pairs: DataFrame) -> DataFrame:
